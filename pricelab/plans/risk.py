@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.numeric import round_half_even
-from pricelab.operators.distribution import moment_columns
+from pricelab.operators.distribution import moment_columns, return_quantiles
 from pricelab.operators.drawdown import episode_aggregates, with_trough
 from pricelab.operators.returns import SYMBOL, annual_columns, series_window, with_returns, with_running
 from pricelab.operators.volatility import window_volatility, with_rolling_sums
@@ -73,7 +73,6 @@ def risk_summary(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
         F.sum(k * k).alias("s2"),
         F.min("daily_return").alias("lo"),
         F.max("daily_return").alias("hi"),
-        F.percentile("daily_return", F.array(F.lit(0.01), F.lit(0.99))).alias("q"),
         *episode_aggregates(),
         F.max(F.when(rn == 21, F.col("vol_20"))).alias("v20"),
         F.max(F.when(rn == 101, F.col("vol_100"))).alias("v100"),
@@ -92,6 +91,4 @@ def risk_summary(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
         round_half_even(F.col("v100"), 5).alias("daily_vol_100"),
         moments[0],
         moments[1],
-        F.col("q")[0].alias("q01"),
-        F.col("q")[1].alias("q99"),
-    )
+    ).join(return_quantiles(df, keys), list(keys), "left")

@@ -47,12 +47,11 @@ def first_arrival(bars: DataFrame) -> DataFrame:
     )
 
 
-def clean_raw_bars(raw_bars: DataFrame) -> DataFrame:
-    """A batch of flattened bars ready to append: symbols trimmed and
-    upper-cased, dates kept only as exact real YYYY-MM-DD (trimmed first),
-    delivered copies once, and the first arrival per key.  Prices and volume
-    are copied unchanged."""
-    typed = raw_bars.select(
+def clean_raw_bars_rows(raw_bars: DataFrame) -> DataFrame:
+    """Flattened bars with symbols trimmed and upper-cased and dates kept only
+    as exact real YYYY-MM-DD (trimmed first); other rows are dropped.  Prices
+    and volume are copied unchanged, NaN and negatives included."""
+    return raw_bars.select(
         "payload_seq",
         "pos",
         clean_symbol("symbol").alias("symbol"),
@@ -63,7 +62,12 @@ def clean_raw_bars(raw_bars: DataFrame) -> DataFrame:
         "close",
         "volume",
     ).where(F.col("trade_date").isNotNull())
-    return first_arrival(typed)
+
+
+def clean_raw_bars(raw_bars: DataFrame) -> DataFrame:
+    """A batch of flattened bars ready to append: cleaned rows, delivered
+    copies once and the first arrival per (trade_date, symbol)."""
+    return first_arrival(clean_raw_bars_rows(raw_bars))
 
 
 def append_prices(batch: DataFrame, target: str | object, storage=StorageLevel.MEMORY_AND_DISK) -> LoadReport:

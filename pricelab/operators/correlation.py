@@ -102,8 +102,10 @@ def return_correlation(returns: DataFrame, pool: Sequence[str] = (), block_days:
     va = n * F.col("saa") - sa * sa
     vb = n * F.col("sbb") - sb * sb
     usable = (n >= 2) & (va > 0) & (vb > 0)
-    corr = F.when(usable, cov.cast("double") / F.sqrt(va.cast("double")) / F.sqrt(vb.cast("double")))
-    corr = F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
+    ratio = cov.cast("double") / F.sqrt(va.cast("double")) / F.sqrt(vb.cast("double"))
+    # Clamp rounding noise into [-1, 1]; greatest/least skip NULLs, so the
+    # clamp goes inside the condition.
+    corr = F.when(usable, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
     upper = sums.select(*pk, "symbol_a", "symbol_b", corr.alias("correlation"))
     lower = upper.where(F.col("symbol_a") != F.col("symbol_b")).select(
         *pk, F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "correlation"

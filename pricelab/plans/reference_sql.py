@@ -74,7 +74,7 @@ def _running(keys: str = "symbol") -> str:
 
 def _half_even_ratio(p: str, q: str) -> str:
     """round(p / q) half to even for integers p and q > 0, exactly."""
-    r = f"((({p}) % ({q})) + ({q})) % ({q})"
+    r = f"(((({p}) % ({q})) + ({q})) % ({q}))"
     base = f"((({p}) - {r}) // ({q}))"
     return (
         f"({base} + CASE WHEN 2 * {r} > ({q}) THEN 1 "
@@ -347,7 +347,7 @@ pool_range AS (
 ranged AS (SELECT *, (hi - lo) / 50.0 AS w FROM pool_range),
 binned AS (
     SELECT {"v." + pool + ", " if pool else ""}v.symbol,
-           len(list_filter(range(1, 50), j -> v.x >= r.lo + j * r.w)) AS bin
+           len(list_filter(range(1, 50), lambda j: v.x >= r.lo + j * r.w)) AS bin
     FROM valid v JOIN ranged r {join_pool}
 ),
 counts AS (SELECT {pk}symbol, bin, count(*) AS n FROM binned GROUP BY ALL),

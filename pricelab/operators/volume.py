@@ -9,8 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelab.operators.returns import SYMBOL
 
@@ -49,48 +51,62 @@ def monthly_mean_volume(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFr
     return df.groupBy(*names).agg(F.avg("volume").alias("mean_volume"))
 
 
-def _uniform(*cols: Column) -> Column:
-    """A repeatable uniform draw in (0, 1) from a 64-bit hash of the columns."""
-    bits = F.pmod(F.xxhash64(*cols), F.lit(1 << 53))
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+def _poisson_cdf(lam: float) -> np.ndarray:
+    """Cumulative Poisson(``lam``) probabilities for k = 0 .. lam + 12 sqrt(lam) + 12."""
+    top = int(lam + 12.0 * math.sqrt(lam) + 12.0)
+    ks = np.arange(top + 1, dtype=np.float64)
+    log_p = ks * math.log(lam) - lam - np.array([math.lgamma(k + 1.0) for k in ks])
+    return np.cumsum(np.exp(log_p))
 
 
-def _poisson_one_cdf() -> list[float]:
-    """Cumulative probabilities of a Poisson(1) variable for k = 0..17."""
-    out, p, acc = [], math.exp(-1.0), 0.0
-    for k in range(18):
-        if k:
-            p /= k
-        acc += p
-        out.append(acc)
-    return out
-
-
-def poisson_draw(lam: Column, u: Column, u2: Column) -> Column:
-    """Inverse-CDF Poisson(``lam``) draw from uniforms ``u`` (and ``u2``).
-
-    ``lam`` is a small whole number of identical stored rows: 1 uses fixed
-    thresholds, up to 50 walks the CDF, larger values use the normal
-    approximation.
-    """
-    one = None
-    for k, c in enumerate(_poisson_one_cdf()):
-        one = F.when(u <= F.lit(c), F.lit(k)) if one is None else one.when(u <= F.lit(c), F.lit(k))
-    one = one.otherwise(F.lit(18))
-    lam_d = lam.cast("double")
-    p0 = F.exp(-lam_d)
-    start = F.struct(F.lit(0).alias("k"), p0.alias("p"), p0.alias("cdf"))
-
-    def step(acc: Column, i: Column) -> Column:
-        p = acc["p"] * lam_d / i.cast("double")
-        nxt = F.struct(i.alias("k"), p.alias("p"), (acc["cdf"] + p).alias("cdf"))
-        return F.when(acc["cdf"] < u, nxt).otherwise(acc)
-
-    limit = (lam_d + F.lit(12.0) * F.sqrt(lam_d) + F.lit(12.0)).cast("int")
-    walk = F.aggregate(F.sequence(F.lit(1), limit), start, step, lambda acc: acc["k"])
-    z = F.sqrt(F.lit(-2.0) * F.log(u)) * F.cos(F.lit(2.0 * math.pi) * u2)
-    normal = F.greatest(F.lit(0), F.rint(lam_d + F.sqrt(lam_d) * z).cast("int"))
-    return F.when(lam == 1, one).when(lam <= 50, walk).otherwise(normal)
+def _uniforms(row_hash: np.ndarray, resamples: int) -> np.ndarray:
+    """A rows x resamples matrix of repeatable uniforms in (0, 1): a SplitMix64
+    finaliser over each row's hash and the resample number."""
+    x = row_hash.astype(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64)[None, :] * np.uint64(
+        0x9E3779B97F4A7C15
+    )
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x = x ^ (x >> np.uint64(31))
+    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _poisson_weights(copies: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """Poisson(copies) draws by inverse CDF, one row of ``u`` per stored row."""
+    w = np.empty(u.shape, dtype=np.int32)
+    for lam in np.unique(copies):
+        rows = copies == lam
+        w[rows] = np.searchsorted(_poisson_cdf(float(lam)), u[rows], side="left")
+    return w
+
+
+def _resample_sums(names: list[str], resamples: int, chunk_rows: int = 2048):
+    """Per batch of collapsed rows: the weighted volume and weight sums of
+    every resample, per group present in the batch."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.sort_values(names, kind="stable").reset_index(drop=True)
+            for lo in range(0, len(pdf), chunk_rows):
+                part = pdf.iloc[lo : lo + chunk_rows]
+                u = _uniforms(part["row_hash"].to_numpy(dtype=np.int64).view(np.uint64), resamples)
+                w = _poisson_weights(part["copies"].to_numpy(dtype=np.int64), u).astype(np.float64)
+                vol = part["volume"].to_numpy(dtype=np.float64)
+                starts = np.flatnonzero(
+                    np.r_[True, (part[names].iloc[1:].to_numpy() != part[names].iloc[:-1].to_numpy()).any(axis=1)]
+                )
+                wv = np.add.reduceat(w * vol[:, None], starts, axis=0)
+                ws = np.add.reduceat(w, starts, axis=0)
+                heads = part[names].iloc[starts].reset_index(drop=True)
+                out = heads.loc[heads.index.repeat(resamples)].reset_index(drop=True)
+                out["b"] = np.tile(np.arange(1, resamples + 1, dtype=np.int32), len(starts))
+                out["wv"] = wv.ravel()
+                out["ws"] = ws.ravel()
+                yield out
+
+    return run
 
 
 def monthly_volume_ci(
@@ -105,9 +121,15 @@ def monthly_volume_ci(
 
     Uses the Poisson bootstrap: in each resample every stored row is drawn a
     Poisson(1) number of times, independently, so resamples need no join to a
-    drawn row and aggregate map-side.  Identical stored rows are collapsed
-    first and drawn together as Poisson(copies).  Draws hash the seed, the row
-    and the resample number, so results do not depend on partitioning.
+    drawn row.  Identical stored rows are collapsed first and drawn together as
+    Poisson(copies).  Draws come from a hash of the seed, the row and the
+    resample number, so results do not depend on partitioning.
+
+    The resample weights are generated in NumPy, one matrix per chunk of an
+    input partition, and reduced there to per-group sums for each resample;
+    only those sums (groups x resamples per partition) are shuffled, then
+    combined per group and resample.  A hot symbol spreads over all input
+    partitions like any other.
     """
     names = [*keys, "month"]
     base = rows.select(*keys, "trade_date", "volume").withColumn("month", F.month("trade_date"))
@@ -115,13 +137,15 @@ def monthly_volume_ci(
     means = collapsed.groupBy(*names).agg(
         (F.sum(F.col("volume") * F.col("copies")) / F.sum("copies")).alias("mean_volume")
     )
-    draws = collapsed.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    ident = [F.lit(seed), *[F.col(k) for k in keys], F.col("trade_date"), F.col("volume"), F.col("b")]
-    w = poisson_draw(F.col("copies"), _uniform(*ident), _uniform(F.lit(seed + 1), *ident[1:]))
-    draws = draws.withColumn("w", w)
-    boot = draws.groupBy(*names, "b").agg(
-        F.sum(F.col("w") * F.col("volume")).alias("wv"), F.sum("w").alias("ws")
+    ident = [F.lit(seed), *[F.col(k) for k in keys], F.col("trade_date"), F.col("volume")]
+    hashed = collapsed.select(*names, "volume", "copies", F.xxhash64(*ident).alias("row_hash"))
+    key_fields = [hashed.schema[n] for n in names]
+    schema = T.StructType(
+        [*key_fields, T.StructField("b", T.IntegerType()), T.StructField("wv", T.DoubleType()),
+         T.StructField("ws", T.DoubleType())]
     )
+    partial = hashed.mapInPandas(_resample_sums(names, resamples), schema)
+    boot = partial.groupBy(*names, "b").agg(F.sum("wv").alias("wv"), F.sum("ws").alias("ws"))
     boot = boot.where(F.col("ws") > 0).withColumn("m", F.col("wv") / F.col("ws"))
     tail = (1.0 - confidence) / 2.0
     ci = boot.groupBy(*names).agg(F.percentile("m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("q"))

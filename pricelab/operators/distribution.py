@@ -1,8 +1,10 @@
 """The distribution of daily returns: moments, quantiles, histogram and KDE.
 
-Pooled ranges (histogram, KDE) are one row per pool; they reach the rows by a
-broadcast join on the pool's keys, the only data that is broadcast, and its
-size is the number of pools.
+Pooled ranges (histogram, KDE) are one row per pool and reach the rows by a
+join on the pool's keys.  The join is left to the planner: with adaptive
+execution it is broadcast when the measured range table is under
+``spark.sql.autoBroadcastJoinThreshold`` (one pool, or a few thousand watchlist
+requests) and shuffled on the pool keys when there are more pools than that.
 """
 
 from __future__ import annotations
@@ -139,7 +141,6 @@ def return_histogram(
         F.when(widen, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(widen, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    rng = F.broadcast(rng)
     x, lo, w = F.col("daily_return"), F.col("lo"), F.col("w")
     in_bin = F.size(F.filter(F.sequence(F.lit(1), F.lit(bins - 1)), lambda j: x >= lo + j * w))
     counts = valid.join(rng, pk).groupBy(*keys, in_bin.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
@@ -175,7 +176,7 @@ def return_kde(
     so the kernel sum runs over distinct values, not rows.
     """
     valid, pk = _pool_keys(_valid(returns), pool)
-    rng = F.broadcast(_pooled_range(valid, pk))
+    rng = _pooled_range(valid, pk)
     values = valid.groupBy(*pk, *[k for k in keys if k not in pk], "k", "daily_return").agg(
         F.count(F.lit(1)).alias("c")
     )

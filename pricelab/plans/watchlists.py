@@ -64,10 +64,21 @@ def accepted_snapshot_requests(requests: DataFrame, min_days: int = MIN_RANGE_DA
     return requests.where(F.col("end_date").isNull() | (span >= min_days))
 
 
-def rows_in_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
+def last_stored_year(prices: DataFrame) -> int | None:
+    """The year of the latest stored date: one small job that reads only the
+    date column."""
+    return prices.select(F.max(F.year("trade_date"))).scalar()
+
+
+def rows_in_requests(requests: DataFrame, rows: DataFrame, last_year: int | None = None) -> DataFrame:
     """Each row of ``rows`` (``trade_date, symbol, ...``) once per request that
-    names its symbol and covers its date, with ``list_id`` added."""
-    last_year = rows.select(F.max(F.year("trade_date"))).scalar()
+    names its symbol and covers its date, with ``list_id`` added.
+
+    Open-ended requests run to ``last_year`` (default: the latest year in
+    ``rows``; callers pass it from the stored table to avoid computing
+    ``rows`` twice)."""
+    if last_year is None:
+        last_year = last_stored_year(rows)
     first_y = F.year("start_date")
     last_y = F.least(F.coalesce(F.year("end_date"), last_year), last_year)
     years = F.when(first_y <= last_y, F.sequence(first_y, last_y)).otherwise(F.array().cast("array<int>"))
@@ -84,7 +95,7 @@ def request_bars(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Deduplicated bars of each request's symbols within its range."""
     wanted = requests.select("symbol").distinct()
     bars = dedup_bars(prices.join(wanted, "symbol", "left_semi"))
-    return rows_in_requests(requests, bars)
+    return rows_in_requests(requests, bars, last_stored_year(prices))
 
 
 def request_volume_rows(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -96,4 +107,4 @@ def request_volume_rows(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("trade_date", "symbol")
         .agg(F.sum("volume").alias("volume"))
     )
-    return rows_in_requests(requests, daily)
+    return rows_in_requests(requests, daily, last_stored_year(prices))

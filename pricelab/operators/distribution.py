@@ -65,36 +65,24 @@ def return_stats(returns: DataFrame, keys: Sequence[str] = SYMBOL, requested: Da
     return requested.join(stats, list(keys), "left")
 
 
-def exact_quantiles(values: DataFrame, value: str, keys: Sequence[str], quantiles=QUANTILES) -> DataFrame:
-    """Exact quantiles of ``value`` per group, linearly interpolated between
-    the order statistics at ``floor(h)`` and ``floor(h) + 1``, h = (n - 1) q.
-
-    Values are counted per distinct value first (map-side), then a running
-    count in value order gives the rank span of each distinct value, so no
-    group's rows are ever sorted or held together; only its distinct values
-    are, which for returns in whole hundredths are a few hundred.
+def quantile_aggregate(value: str, quantiles=QUANTILES) -> Column:
+    """Exact quantiles of ``value`` as one aggregate, linearly interpolated
+    between the order statistics at ``floor(h)`` and ``ceil(h)``,
+    h = (n - 1) q, NULLs ignored.
+
+    Spark's ``percentile`` keeps a count per distinct value and merges
+    partial counts map-side, so no group's rows are sorted or held together;
+    returns in whole hundredths have a few hundred distinct values per
+    series, however long it is.
     """
-    counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = (
-        counted.withColumn("_hi", F.sum("_c").over(ordered))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-    )
-    v, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
-    aggs = [F.max("_n").alias("_n")]
-    for i, q in enumerate(quantiles):
-        h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(q))
-        f = F.floor(h)
-        aggs.append(F.max(F.when((lo <= f) & (f < hi), v)).alias(f"_x{i}"))
-        aggs.append(F.max(F.when((lo <= f + 1) & (f + 1 < hi), v)).alias(f"_y{i}"))
-    agg = spans.groupBy(*keys).agg(*aggs)
-    out = []
-    for i, q in enumerate(quantiles):
-        h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(q))
-        x, y = F.col(f"_x{i}"), F.coalesce(F.col(f"_y{i}"), F.col(f"_x{i}"))
-        out.append((x + (h - F.floor(h)) * (y - x)).alias(f"_q{i}"))
-    return agg.select(*keys, *out)
+    return F.percentile(F.col(value), F.array(*[F.lit(float(q)) for q in quantiles]))
+
+
+def exact_quantiles(values: DataFrame, value: str, keys: Sequence[str], quantiles=QUANTILES) -> DataFrame:
+    """``keys, _q0, _q1, ...``: exact quantiles of ``value`` per group with at
+    least one non-NULL value (see :func:`quantile_aggregate`)."""
+    agg = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(quantile_aggregate(value, quantiles).alias("_q"))
+    return agg.select(*keys, *[F.col("_q")[i].alias(f"_q{i}") for i in range(len(quantiles))])
 
 
 def return_quantiles(returns: DataFrame, keys: Sequence[str] = SYMBOL, quantiles=QUANTILES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.numeric import round_half_even
-from pricelab.operators.distribution import moment_columns, return_quantiles
+from pricelab.operators.distribution import moment_columns, quantile_aggregate
 from pricelab.operators.drawdown import episode_aggregates, with_trough
 from pricelab.operators.returns import SYMBOL, annual_columns, series_window, with_returns, with_running
 from pricelab.operators.volatility import window_volatility, with_rolling_sums
@@ -61,7 +61,8 @@ def risk_table(bars: DataFrame, keys: Sequence[str] = SYMBOL, row_index: bool =
 def risk_summary(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """One row per series: bar count, annual figures, the maximum drawdown
     episode's dates and depth, first-window 20- and 100-bar volatilities,
-    return mean and deviation, and the 1% and 99% quantiles."""
+    return mean and deviation, and the 1% and 99% quantiles, all from one
+    aggregate over the windowed series (no second pass over the bars)."""
     df = with_rolling_sums(with_trough(with_running(with_returns(bars, keys), keys), keys), keys)
     df = df.withColumn("vol_20", window_volatility(20, keys)).withColumn("vol_100", window_volatility(100, keys))
     k = F.col("k")
@@ -76,6 +77,7 @@ def risk_summary(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
         *episode_aggregates(),
         F.max(F.when(rn == 21, F.col("vol_20"))).alias("v20"),
         F.max(F.when(rn == 101, F.col("vol_100"))).alias("v100"),
+        quantile_aggregate("daily_return").alias("q"),
     )
     n, s1, s2 = F.col("n"), F.col("s1"), F.col("s2")
     moments = moment_columns(n, s1, s2, F.col("lo"), F.col("hi"))
@@ -91,4 +93,6 @@ def risk_summary(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
         round_half_even(F.col("v100"), 5).alias("daily_vol_100"),
         moments[0],
         moments[1],
-    ).join(return_quantiles(df, keys), list(keys), "left")
+        F.col("q")[0].alias("q01"),
+        F.col("q")[1].alias("q99"),
+    )

@@ -2,11 +2,14 @@
 
 A pair's correlation needs sums over the dates where both series have a
 return.  Instead of joining every series to every other on each date, the
-returns are cut into blocks of consecutive dates; each block becomes a dense
-date x symbol matrix inside one task and yields its partial Gram sums for
-the pairs present in it (NumPy matrix products).  The partial sums then
-aggregate per pair, map-side first.  Returns are whole hundredths, so every
-sum is an exact integer.
+work is a blocked matrix product: dates are cut into blocks of consecutive
+days and each pool's sorted symbols into tiles; every (date block, tile a,
+tile b) becomes dense date x symbol matrices inside one task and yields the
+partial Gram sums of its pairs (NumPy matrix products).  A row is copied once
+per tile of its pool, so a task never holds more than two tiles of one date
+block, however many symbols there are.  The partial sums then aggregate per
+pair, map-side first.  Returns are whole hundredths, so every sum is an exact
+integer.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_DAYS = 256
+TILE_SYMBOLS = 512
 PAIR_SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
 POOL = "_pool"
 
@@ -31,50 +35,76 @@ def _gram_schema(pool_fields: list[T.StructField]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _dense(part: pd.DataFrame, day_idx: np.ndarray, n_days: int):
+    syms, sym_idx = np.unique(part["symbol"].to_numpy(), return_inverse=True)
+    val = np.zeros((n_days, len(syms)))
+    has = np.zeros((n_days, len(syms)))
+    val[day_idx, sym_idx] = part["k"].to_numpy(dtype=np.float64)
+    has[day_idx, sym_idx] = 1.0
+    return syms, val, has
+
+
 def _block_gram(pool: list[str]):
-    """Partial pair sums of one block of dates, for pairs with a ≤ b."""
+    """Partial pair sums of one date block and tile pair: for a tile with
+    itself the pairs a <= b, otherwise every a of tile ``_ta`` with every b
+    of tile ``_tb`` (names sort across tiles, so a < b there too)."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        syms, sym_idx = np.unique(pdf["symbol"].to_numpy(), return_inverse=True)
         _, day_idx = np.unique(pdf["trade_date"].to_numpy(), return_inverse=True)
-        n_days, n_syms = int(day_idx.max()) + 1, len(syms)
-        val = np.zeros((n_days, n_syms))
-        has = np.zeros((n_days, n_syms))
-        val[day_idx, sym_idx] = pdf["k"].to_numpy(dtype=np.float64)
-        has[day_idx, sym_idx] = 1.0
-        shared = has.T @ has
-        s_a = val.T @ has
-        s_aa = (val * val).T @ has
-        s_ab = val.T @ val
-        a, b = np.triu_indices(n_syms)
+        n_days = int(day_idx.max()) + 1
+        ta, tb = int(pdf["_ta"].iloc[0]), int(pdf["_tb"].iloc[0])
+        on_a = (pdf["_tile"] == ta).to_numpy()
+        on_b = (pdf["_tile"] == tb).to_numpy()
+        syms_a, val_a, has_a = _dense(pdf[on_a], day_idx[on_a], n_days)
+        syms_b, val_b, has_b = _dense(pdf[on_b], day_idx[on_b], n_days)
+        shared = has_a.T @ has_b
+        if ta == tb:
+            a, b = np.triu_indices(len(syms_a))
+        else:
+            a, b = (x.ravel() for x in np.indices((len(syms_a), len(syms_b))))
         keep = shared[a, b] > 0
         a, b = a[keep], b[keep]
         out = {c: np.repeat(pdf[c].iloc[0], len(a)) for c in pool}
         out.update(
-            symbol_a=syms[a],
-            symbol_b=syms[b],
+            symbol_a=syms_a[a],
+            symbol_b=syms_b[b],
             n=shared[a, b].astype(np.int64),
-            sa=s_a[a, b].astype(np.int64),
-            sb=s_a[b, a].astype(np.int64),
-            saa=s_aa[a, b].astype(np.int64),
-            sbb=s_aa[b, a].astype(np.int64),
-            sab=s_ab[a, b].astype(np.int64),
+            sa=(val_a.T @ has_b)[a, b].astype(np.int64),
+            sb=(has_a.T @ val_b)[a, b].astype(np.int64),
+            saa=((val_a * val_a).T @ has_b)[a, b].astype(np.int64),
+            sbb=(has_a.T @ (val_b * val_b))[a, b].astype(np.int64),
+            sab=(val_a.T @ val_b)[a, b].astype(np.int64),
         )
         return pd.DataFrame(out, columns=[*pool, "symbol_a", "symbol_b", *PAIR_SUMS])
 
     return run
 
 
-def pair_sums(returns: DataFrame, pool: Sequence[str] = (), block_days: int = BLOCK_DAYS) -> DataFrame:
-    """Per pool and pair (a ≤ b), count and sums over their shared return dates."""
+def pair_sums(
+    returns: DataFrame, pool: Sequence[str] = (), block_days: int = BLOCK_DAYS, tile_symbols: int = TILE_SYMBOLS
+) -> DataFrame:
+    """Per pool and pair (a <= b), count and sums over their shared return dates."""
     pk = list(pool) if pool else [POOL]
     valid = returns.where(F.col("k").isNotNull())
     if not pool:
         valid = valid.withColumn(POOL, F.lit(0))
+    tiles = _series_index(valid, pk).select(
+        *pk,
+        "symbol",
+        F.floor(F.col("idx") / F.lit(tile_symbols)).cast("int").alias("_tile"),
+        F.ceil(F.col("cnt") / F.lit(tile_symbols)).cast("int").alias("_tiles"),
+    )
     day = F.datediff(F.col("trade_date"), F.lit("1970-01-01").cast("date"))
-    blocks = valid.select(*pk, "symbol", "trade_date", "k", F.floor(day / F.lit(block_days)).alias("_block"))
-    pool_fields = [blocks.schema[c] for c in pk]
-    partial = blocks.groupBy(*pk, "_block").applyInPandas(_block_gram(pk), _gram_schema(pool_fields))
+    rows = valid.select(*pk, "symbol", "trade_date", "k", F.floor(day / F.lit(block_days)).alias("_block"))
+    rows = rows.join(tiles, [*pk, "symbol"])
+    other = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_other")
+    rows = rows.select("*", other)
+    rows = rows.select(
+        *pk, "symbol", "trade_date", "k", "_block", "_tile",
+        F.least("_tile", "_other").alias("_ta"), F.greatest("_tile", "_other").alias("_tb"),
+    )
+    pool_fields = [rows.schema[c] for c in pk]
+    partial = rows.groupBy(*pk, "_block", "_ta", "_tb").applyInPandas(_block_gram(pk), _gram_schema(pool_fields))
     return partial.groupBy(*pk, "symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in PAIR_SUMS])
 
 
@@ -87,7 +117,9 @@ def _series_index(returns: DataFrame, pk: list[str]) -> DataFrame:
     )
 
 
-def return_correlation(returns: DataFrame, pool: Sequence[str] = (), block_days: int = BLOCK_DAYS) -> DataFrame:
+def return_correlation(
+    returns: DataFrame, pool: Sequence[str] = (), block_days: int = BLOCK_DAYS, tile_symbols: int = TILE_SYMBOLS
+) -> DataFrame:
     """Pearson correlation of returns for every ordered pair of symbols of a
     pool (diagonal included) over the dates where both have a return.
 
@@ -96,7 +128,7 @@ def return_correlation(returns: DataFrame, pool: Sequence[str] = (), block_days:
     """
     pk = list(pool) if pool else [POOL]
     base = returns if pool else returns.withColumn(POOL, F.lit(0))
-    sums = pair_sums(returns, pool, block_days)
+    sums = pair_sums(returns, pool, block_days, tile_symbols)
     n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
     cov = n * F.col("sab") - sa * sb
     va = n * F.col("saa") - sa * sa

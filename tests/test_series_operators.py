@@ -180,9 +180,9 @@ def test_histogram_and_kde(returns, returns_pd):
         assert np.allclose(mk["scaled_count"], dens * len(r) * (hi - lo) / dist.BINS, rtol=1e-9)
 
 
-@pytest.mark.parametrize("block_days", [3, 256])
-def test_correlation(returns, returns_pd, block_days):
-    got = corr.return_correlation(returns, block_days=block_days).toPandas()
+@pytest.mark.parametrize("block_days,tile_symbols", [(3, 1), (256, 2), (256, 512)])
+def test_correlation(returns, returns_pd, block_days, tile_symbols):
+    got = corr.return_correlation(returns, block_days=block_days, tile_symbols=tile_symbols).toPandas()
     syms = sorted(returns_pd["symbol"].unique())
     assert len(got) == len(syms) ** 2
     wide = returns_pd.pivot(index="trade_date", columns="symbol", values="daily_return")

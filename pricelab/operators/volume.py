@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,60 +52,93 @@ def monthly_mean_volume(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFr
     return df.groupBy(*names).agg(F.avg("volume").alias("mean_volume"))
 
 
-def _poisson_cdf(lam: float) -> np.ndarray:
-    """Cumulative Poisson(``lam``) probabilities for k = 0 .. lam + 12 sqrt(lam) + 12."""
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+
+
+def _poisson_thresholds(lam: float) -> np.ndarray:
+    """Cumulative Poisson(``lam``) probabilities for k = 0 .. lam + 12 sqrt(lam) + 12,
+    scaled to 64-bit integers, so a uniform 64-bit draw compares directly."""
     top = int(lam + 12.0 * math.sqrt(lam) + 12.0)
     ks = np.arange(top + 1, dtype=np.float64)
     log_p = ks * math.log(lam) - lam - np.array([math.lgamma(k + 1.0) for k in ks])
-    return np.cumsum(np.exp(log_p))
-
-
-def _uniforms(row_hash: np.ndarray, resamples: int) -> np.ndarray:
-    """A rows x resamples matrix of repeatable uniforms in (0, 1): a SplitMix64
-    finaliser over each row's hash and the resample number."""
-    x = row_hash.astype(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64)[None, :] * np.uint64(
-        0x9E3779B97F4A7C15
-    )
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    x = x ^ (x >> np.uint64(31))
-    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-
-def _poisson_weights(copies: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """Poisson(copies) draws by inverse CDF, one row of ``u`` per stored row."""
-    w = np.empty(u.shape, dtype=np.int32)
+    cdf = np.cumsum(np.exp(log_p))
+    return np.array([min(int(c * 2.0**64), 2**64 - 1) for c in cdf], dtype=np.uint64)
+
+
+def _random_bits(row_hash: np.ndarray, resamples: int) -> np.ndarray:
+    """A rows x resamples matrix of repeatable uniform 64-bit draws: the
+    SplitMix64 finaliser over each row's hash plus the resample number times
+    the golden-ratio increment.  Computed in place to keep one buffer."""
+    x = np.arange(1, resamples + 1, dtype=np.uint64)[None, :] * _GOLDEN
+    x = x + row_hash.astype(np.uint64)[:, None]
+    x ^= x >> np.uint64(30)
+    x *= _MIX1
+    x ^= x >> np.uint64(27)
+    x *= _MIX2
+    x ^= x >> np.uint64(31)
+    return x
+
+
+def _poisson_weights(copies: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Poisson(copies) draws by inverse CDF, one row of ``bits`` per stored row."""
+    w = np.empty(bits.shape, dtype=np.int32)
     for lam in np.unique(copies):
         rows = copies == lam
-        w[rows] = np.searchsorted(_poisson_cdf(float(lam)), u[rows], side="left")
+        w[rows] = np.searchsorted(_poisson_thresholds(float(lam)), bits[rows], side="left")
     return w
 
 
-def _resample_sums(names: list[str], resamples: int, chunk_rows: int = 2048):
-    """Per batch of collapsed rows: the weighted volume and weight sums of
-    every resample, per group present in the batch."""
+def _resample_sums(names: list[str], resamples: int, chunk_rows: int = 2048, flush_groups: int = 64):
+    """Per partition of collapsed rows sorted by group: the weighted volume and
+    weight sums of every resample ``b = 1..resamples`` and of the sample itself
+    (``b = 0``, each row weighed by its copies), emitted once per group present.
+
+    Rows arrive sorted by group, so a group's sums are complete when the next
+    group starts; only one group is held at a time."""
+    arange = np.arange(0, resamples + 1, dtype=np.int32)
 
     def run(batches):
+        current, wv_acc, ws_acc = None, None, None
+        done: list[tuple] = []
+
+        def frame(items):
+            heads = pd.DataFrame([k for k, _, _ in items], columns=names)
+            out = heads.loc[heads.index.repeat(resamples + 1)].reset_index(drop=True)
+            out["b"] = np.tile(arange, len(items))
+            out["wv"] = np.concatenate([wv for _, wv, _ in items])
+            out["ws"] = np.concatenate([ws for _, _, ws in items])
+            return out
+
         for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(names, kind="stable").reset_index(drop=True)
             for lo in range(0, len(pdf), chunk_rows):
                 part = pdf.iloc[lo : lo + chunk_rows]
-                u = _uniforms(part["row_hash"].to_numpy(dtype=np.int64).view(np.uint64), resamples)
-                w = _poisson_weights(part["copies"].to_numpy(dtype=np.int64), u).astype(np.float64)
+                bits = _random_bits(part["row_hash"].to_numpy(dtype=np.int64).view(np.uint64), resamples)
+                copies = part["copies"].to_numpy(dtype=np.int64)
+                # Column 0 weighs each row by its copies: the sample itself.
+                w = np.hstack([copies[:, None], _poisson_weights(copies, bits)]).astype(np.float64)
                 vol = part["volume"].to_numpy(dtype=np.float64)
-                starts = np.flatnonzero(
-                    np.r_[True, (part[names].iloc[1:].to_numpy() != part[names].iloc[:-1].to_numpy()).any(axis=1)]
-                )
+                keys = part[names].to_numpy()
+                starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
                 wv = np.add.reduceat(w * vol[:, None], starts, axis=0)
                 ws = np.add.reduceat(w, starts, axis=0)
-                heads = part[names].iloc[starts].reset_index(drop=True)
-                out = heads.loc[heads.index.repeat(resamples)].reset_index(drop=True)
-                out["b"] = np.tile(np.arange(1, resamples + 1, dtype=np.int32), len(starts))
-                out["wv"] = wv.ravel()
-                out["ws"] = ws.ravel()
-                yield out
+                for i, at in enumerate(starts):
+                    key = tuple(keys[at])
+                    if key == current:
+                        wv_acc += wv[i]
+                        ws_acc += ws[i]
+                        continue
+                    if current is not None:
+                        done.append((current, wv_acc, ws_acc))
+                    current, wv_acc, ws_acc = key, wv[i].copy(), ws[i].copy()
+                if len(done) >= flush_groups:
+                    yield frame(done)
+                    done = []
+        if current is not None:
+            done.append((current, wv_acc, ws_acc))
+        if done:
+            yield frame(done)
 
     return run
 
@@ -115,6 +149,7 @@ def monthly_volume_ci(
     resamples: int = BOOTSTRAP_RESAMPLES,
     confidence: float = CONFIDENCE,
     seed: int = 0,
+    salts: int = 16,
 ) -> DataFrame:
     """A percentile-bootstrap interval for the mean daily volume per series and
     month of year: ``mean_volume, ci_low, ci_high``.
@@ -125,30 +160,35 @@ def monthly_volume_ci(
     Poisson(copies).  Draws come from a hash of the seed, the row and the
     resample number, so results do not depend on partitioning.
 
-    The resample weights are generated in NumPy, one matrix per chunk of an
-    input partition, and reduced there to per-group sums for each resample;
-    only those sums (groups x resamples per partition) are shuffled, then
-    combined per group and resample.  A hot symbol spreads over all input
-    partitions like any other.
+    Identical rows are collapsed by a partial aggregate first, so a group then
+    holds at most one row per distinct (day, volume), however many copies
+    were stored.  Those rows are spread by group and a salt, sorted by group
+    within each partition, and the resample weights are generated there in
+    NumPy, one matrix per chunk, and reduced to per-group sums for each
+    resample; only those sums (groups x salts x resamples at most) are
+    shuffled, then combined per group and resample.
     """
     names = [*keys, "month"]
     base = rows.select(*keys, "trade_date", "volume").withColumn("month", F.month("trade_date"))
     collapsed = base.groupBy(*names, "trade_date", "volume").agg(F.count(F.lit(1)).alias("copies"))
-    means = collapsed.groupBy(*names).agg(
-        (F.sum(F.col("volume") * F.col("copies")) / F.sum("copies")).alias("mean_volume")
-    )
     ident = [F.lit(seed), *[F.col(k) for k in keys], F.col("trade_date"), F.col("volume")]
     hashed = collapsed.select(*names, "volume", "copies", F.xxhash64(*ident).alias("row_hash"))
+    # Collapsed rows per group are bounded by its trading days; a salt still
+    # spreads each group over a few partitions, and sorting within them lets
+    # every partition emit one set of sums per group it holds.
+    spread = hashed.repartition(*names, F.pmod(F.col("row_hash"), F.lit(salts))).sortWithinPartitions(*names)
     key_fields = [hashed.schema[n] for n in names]
     schema = T.StructType(
         [*key_fields, T.StructField("b", T.IntegerType()), T.StructField("wv", T.DoubleType()),
          T.StructField("ws", T.DoubleType())]
     )
-    partial = hashed.mapInPandas(_resample_sums(names, resamples), schema)
+    partial = spread.mapInPandas(_resample_sums(names, resamples), schema)
     boot = partial.groupBy(*names, "b").agg(F.sum("wv").alias("wv"), F.sum("ws").alias("ws"))
     boot = boot.where(F.col("ws") > 0).withColumn("m", F.col("wv") / F.col("ws"))
     tail = (1.0 - confidence) / 2.0
-    ci = boot.groupBy(*names).agg(F.percentile("m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("q"))
-    return means.join(ci, names, "left").select(
-        *names, "mean_volume", F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high")
+    resampled = F.when(F.col("b") > 0, F.col("m"))
+    out = boot.groupBy(*names).agg(
+        F.max(F.when(F.col("b") == 0, F.col("m"))).alias("mean_volume"),
+        F.percentile(resampled, F.array(F.lit(tail), F.lit(1.0 - tail))).alias("q"),
     )
+    return out.select(*names, "mean_volume", F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high"))

@@ -81,21 +81,29 @@ def _block_gram(pool: list[str]):
 
 
 def pair_sums(
-    returns: DataFrame, pool: Sequence[str] = (), block_days: int = BLOCK_DAYS, tile_symbols: int = TILE_SYMBOLS
+    returns: DataFrame,
+    pool: Sequence[str] = (),
+    block_days: int = BLOCK_DAYS,
+    tile_symbols: int = TILE_SYMBOLS,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """Per pool and pair (a <= b), count and sums over their shared return dates."""
+    """Per pool and pair (a <= b), count and sums over their shared return dates.
+
+    ``index`` is the pool's symbol index of :func:`series_index` when the
+    caller has it already; otherwise it is built from ``returns``."""
     pk = list(pool) if pool else [POOL]
-    valid = returns.where(F.col("k").isNotNull())
-    if not pool:
-        valid = valid.withColumn(POOL, F.lit(0))
-    tiles = _series_index(valid, pk).select(
+    base = returns if pool else returns.withColumn(POOL, F.lit(0))
+    index = series_index(base, pk) if index is None else index
+    tiles = index.select(
         *pk,
         "symbol",
         F.floor(F.col("idx") / F.lit(tile_symbols)).cast("int").alias("_tile"),
         F.ceil(F.col("cnt") / F.lit(tile_symbols)).cast("int").alias("_tiles"),
     )
     day = F.datediff(F.col("trade_date"), F.lit("1970-01-01").cast("date"))
-    rows = valid.select(*pk, "symbol", "trade_date", "k", F.floor(day / F.lit(block_days)).alias("_block"))
+    rows = base.where(F.col("k").isNotNull()).select(
+        *pk, "symbol", "trade_date", "k", F.floor(day / F.lit(block_days)).alias("_block")
+    )
     rows = rows.join(tiles, [*pk, "symbol"])
     other = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_other")
     rows = rows.select("*", other)
@@ -108,8 +116,10 @@ def pair_sums(
     return partial.groupBy(*pk, "symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in PAIR_SUMS])
 
 
-def _series_index(returns: DataFrame, pk: list[str]) -> DataFrame:
-    """Distinct symbols per pool with a 0-based index and the pool's size."""
+def series_index(returns: DataFrame, pk: list[str]) -> DataFrame:
+    """Distinct symbols per pool with a 0-based index in name order and the
+    pool's size.  Reads only the pool keys and symbols, so the planner prunes
+    the return windows out of this branch."""
     syms = returns.select(*pk, "symbol").distinct()
     by_pool = Window.partitionBy(*pk)
     return syms.withColumn("idx", F.row_number().over(by_pool.orderBy("symbol")) - 1).withColumn(
@@ -124,11 +134,14 @@ def return_correlation(
     pool (diagonal included) over the dates where both have a return.
 
     Every symbol with at least one bar takes part.  NULL under two shared dates
-    or when either side is constant on them.  Unrounded.
+    or when either side is constant on them.  Unrounded.  The pair sums are
+    formed once for a <= b and mirrored by an ``explode``, and one symbol
+    index serves both the tiles and the grid of all ordered pairs.
     """
     pk = list(pool) if pool else [POOL]
     base = returns if pool else returns.withColumn(POOL, F.lit(0))
-    sums = pair_sums(returns, pool, block_days, tile_symbols)
+    idx = series_index(base, pk)
+    sums = pair_sums(base, pk, block_days, tile_symbols, index=idx)
     n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
     cov = n * F.col("sab") - sa * sb
     va = n * F.col("saa") - sa * sa
@@ -138,15 +151,16 @@ def return_correlation(
     # Clamp rounding noise into [-1, 1]; greatest/least skip NULLs, so the
     # clamp goes inside the condition.
     corr = F.when(usable, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
-    upper = sums.select(*pk, "symbol_a", "symbol_b", corr.alias("correlation"))
-    lower = upper.where(F.col("symbol_a") != F.col("symbol_b")).select(
-        *pk, F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "correlation"
+    a, b = F.col("symbol_a"), F.col("symbol_b")
+    both = F.when(a == b, F.array(F.struct(a.alias("x"), b.alias("y")))).otherwise(
+        F.array(F.struct(a.alias("x"), b.alias("y")), F.struct(b.alias("x"), a.alias("y")))
+    )
+    values = sums.select(*pk, F.explode(both).alias("p"), corr.alias("correlation")).select(
+        *pk, F.col("p.x").alias("symbol_a"), F.col("p.y").alias("symbol_b"), "correlation"
     )
-    values = upper.unionByName(lower)
-    idx = _series_index(base, pk)
-    a = idx.select(*pk, F.col("symbol").alias("symbol_a"), F.explode(F.sequence(F.lit(0), F.col("cnt") - 1)).alias("j"))
-    b = idx.select(*pk, F.col("symbol").alias("symbol_b"), F.col("idx").alias("j"))
-    pairs = a.join(b, [*pk, "j"]).drop("j")
+    left = idx.select(*pk, F.col("symbol").alias("symbol_a"), F.explode(F.sequence(F.lit(0), F.col("cnt") - 1)).alias("j"))
+    right = idx.select(*pk, F.col("symbol").alias("symbol_b"), F.col("idx").alias("j"))
+    pairs = left.join(right, [*pk, "j"]).drop("j")
     out = pairs.join(values, [*pk, "symbol_a", "symbol_b"], "left")
     return out.select(*(list(pool)), "symbol_a", "symbol_b", "correlation")
 

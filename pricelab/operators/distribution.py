@@ -107,8 +107,24 @@ def _pool_keys(df: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, list[str]
     return df.withColumn(POOL, F.lit(0)), [POOL]
 
 
-def _pooled_range(valid: DataFrame, pool: list[str]) -> DataFrame:
-    return valid.groupBy(*pool).agg(F.min("daily_return").alias("lo"), F.max("daily_return").alias("hi"))
+def value_counts(valid: DataFrame, pk: list[str], keys: Sequence[str]) -> DataFrame:
+    """``c`` = how often each return value occurs per series of a pool: a few
+    hundred rows per series, however long, combined map-side."""
+    series = [k for k in keys if k not in pk]
+    return valid.groupBy(*pk, *series, "k", "daily_return").agg(F.count(F.lit(1)).alias("c"))
+
+
+def pooled_range(counts: DataFrame, pk: list[str]) -> DataFrame:
+    """``lo, hi`` of each pool's returns from :func:`value_counts`.
+
+    Reads the same columns (``c`` included) as the other branches over the
+    counts, so the planner computes the counts once and reuses their shuffle.
+    """
+    present = F.col("c") > 0
+    return counts.groupBy(*pk).agg(
+        F.min(F.when(present, F.col("daily_return"))).alias("lo"),
+        F.max(F.when(present, F.col("daily_return"))).alias("hi"),
+    )
 
 
 def return_histogram(
@@ -120,9 +136,16 @@ def return_histogram(
     A value x is in bin ``#{j in 1..bins-1 : x >= lo + j * w}``, so the last
     bin is closed.  If the pool's range is one value it is widened by 0.5 each
     way.  Empty bins are 0 rows, for every series that has returns.
+
+    Works on the per-value counts: the pooled range joins back to them, the
+    binned counts of a series gather into a map of at most ``bins`` entries,
+    and the full grid of bins is generated from that map, so the returns are
+    read once and no grid is joined.
     """
     valid, pk = _pool_keys(_valid(returns), pool)
-    rng = _pooled_range(valid, pk)
+    series = [k for k in keys if k not in pk]
+    counts = value_counts(valid, pk, keys)
+    rng = pooled_range(counts, pk)
     widen = F.col("lo") == F.col("hi")
     rng = rng.select(
         *pk,
@@ -131,13 +154,19 @@ def return_histogram(
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     x, lo, w = F.col("daily_return"), F.col("lo"), F.col("w")
     in_bin = F.size(F.filter(F.sequence(F.lit(1), F.lit(bins - 1)), lambda j: x >= lo + j * w))
-    counts = valid.join(rng, pk).groupBy(*keys, in_bin.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    series = valid.select(*pk, *[k for k in keys if k not in pk]).distinct().join(rng, pk)
-    grid = series.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    full = grid.join(counts, [*keys, "bin"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
-    order_key = [k for k in keys if k not in pk]
-    stack = Window.partitionBy(*pk, "bin").orderBy(*order_key).rowsBetween(Window.unboundedPreceding, 0)
-    out = full.select(
+    per_bin = (
+        counts.join(rng, pk)
+        .groupBy(*pk, *series, "lo", "w", in_bin.alias("bin"))
+        .agg(F.sum("c").alias("n"))
+    )
+    per_series = per_bin.groupBy(*pk, *series, "lo", "w").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m")
+    )
+    grid = per_series.select(*pk, *series, "lo", "w", "m", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    n = F.coalesce(F.col("m")[F.col("bin")], F.lit(0)).cast("bigint")
+    stack = Window.partitionBy(*pk, "bin").orderBy(*series).rowsBetween(Window.unboundedPreceding, 0)
+    full = grid.withColumn("n", n)
+    return full.select(
         *keys,
         F.col("bin").cast("int").alias("bin"),
         (lo + F.col("bin") * w).alias("bin_low"),
@@ -145,7 +174,6 @@ def return_histogram(
         "n",
         F.sum("n").over(stack).cast("bigint").alias("stacked_n"),
     )
-    return out
 
 
 def return_kde(
@@ -164,10 +192,8 @@ def return_kde(
     so the kernel sum runs over distinct values, not rows.
     """
     valid, pk = _pool_keys(_valid(returns), pool)
-    rng = _pooled_range(valid, pk)
-    values = valid.groupBy(*pk, *[k for k in keys if k not in pk], "k", "daily_return").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    values = value_counts(valid, pk, keys)
+    rng = pooled_range(values, pk)
     whole = Window.partitionBy(*keys)
     c, k = F.col("c"), F.col("k")
     values = (

@@ -105,18 +105,26 @@ def payload_bars(payloads: DataFrame) -> DataFrame:
     return first_arrival(pl.flatten_daily_payloads(payloads))
 
 
-def ingest_payloads(payloads: DataFrame, target: str | object, quarantine: str | None = None) -> LoadReport:
+def ingest_payloads(
+    payloads: DataFrame, target: str | object, quarantine: str | None = None, storage=StorageLevel.MEMORY_AND_DISK
+) -> LoadReport:
     """Batch ingest of landed payloads into the price table.
 
     Classifies every payload, writes faulty bars to ``quarantine`` (a Parquet
     folder, appended) when given, refuses a batch without bars and appends
-    the rest.  The report's details hold payload counts per status.
+    the rest.  The report's details hold payload counts per status.  The
+    series are parsed and typed once and persisted (recomputable from their
+    lineage if an executor is lost) for both the quarantine and the load.
     """
     by_status = {r["status"]: r["n"] for r in pl.classify_payloads(payloads).groupBy("status").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    if quarantine is not None:
-        pl.audit_bars(payloads).write.mode("append").parquet(quarantine)
-    report = append_prices(payload_bars(payloads), target)
+    typed = pl.typed_bars(pl.series_entries(payloads)).persist(storage)
+    try:
+        if quarantine is not None:
+            pl.faulty_bars(typed).write.mode("append").parquet(quarantine)
+        report = append_prices(first_arrival(pl.kept_bars(typed)), target)
+    finally:
+        typed.unpersist()
     report.details["payloads"] = by_status
     return report
 

@@ -221,3 +221,20 @@ def test_made_up_cases_by_hand(spark):
     }
     kept = {(r.payload_seq, r.pos): (r.close, r.volume) for r in pl.flatten_daily_payloads(df).collect()}
     assert kept == {(1, 0): (10.5, 100), (1, 3): (None, 7), (1, 5): (10.0, 0), (2, 0): (0.75, 5000000000)}
+
+
+def test_ingest_appends_first_arrivals(spark, sf_mid, scratch):
+    from pricelab.sources import loading
+
+    df = read_table(spark, sf_mid, "payloads")
+    bars = _bars(_distinct_rows(df))
+    kept = bars[bars["issue"].isna() | (bars["issue"] == "missing_close")]
+    first = kept.sort_values(["payload_seq", "pos"]).drop_duplicates(["trade_date", "symbol"], keep="first")
+    cols = ["trade_date", "symbol", "open", "high", "low", "close", "volume"]
+    target, quarantine = f"{scratch}/prices", f"{scratch}/quarantine"
+    report = loading.ingest_payloads(df, target, quarantine)
+    assert report.status == "loaded" and report.rows_written == len(first)
+    assert sum(report.details["payloads"].values()) == df.select("payload_seq").distinct().count()
+    got = spark.read.parquet(target).toPandas()
+    assert frames_differ(got, first[cols].reset_index(drop=True)) is None, frames_differ(got, first[cols])
+    assert spark.read.parquet(quarantine).count() == int(bars["issue"].notna().sum())

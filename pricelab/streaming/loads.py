@@ -33,10 +33,15 @@ def _load_new_days(columns: list[str]):
     Built as a closure so that it ships to the workers by value."""
 
     def run(key, batches, state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
         loaded = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
-        pdf = pdf.sort_values(["payload_seq", "pos"], kind="stable")
-        pdf = pdf.drop_duplicates("day", keep="first")
+        # The first arrival per day, folded in one Arrow batch at a time so a
+        # key holds at most one row per day of its year.
+        pdf = None
+        for part in batches:
+            pdf = part if pdf is None else pd.concat([pdf, part], ignore_index=True)
+            pdf = pdf.sort_values(["payload_seq", "pos"], kind="stable").drop_duplicates("day", keep="first")
+        if pdf is None:
+            return
         fresh = pdf[~np.isin(pdf["day"].to_numpy(dtype=np.int64), loaded)]
         if len(fresh):
             state.update((np.concatenate([loaded, fresh["day"].to_numpy(dtype=np.int64)]).tolist(),))

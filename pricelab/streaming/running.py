@@ -58,20 +58,18 @@ def _update_drawdown():
     epoch = dt.date(1970, 1, 1)
 
     def run(key, batches, state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             old_days, old_closes = state.get
         else:
             old_days, old_closes = [], []
         old = np.array([np.nan if c is None else c for c in old_closes], dtype=np.float64)
-        frame = pd.DataFrame(
-            {
-                "day": np.concatenate([np.asarray(old_days, dtype=np.int64), pdf["day"].to_numpy(dtype=np.int64)]),
-                "close": np.concatenate([old, pdf["close"].to_numpy(dtype=np.float64)]),
-            }
-        )
-        # Per day, the lowest non-NULL close (NaN stands for NULL).
-        per_day = frame.groupby("day", sort=True)["close"].min()
+        # Per day, the lowest non-NULL close (NaN stands for NULL), folded in
+        # one Arrow batch at a time so a hot symbol holds one row per day.
+        per_day = pd.Series(old, index=np.asarray(old_days, dtype=np.int64), dtype=np.float64)
+        for pdf in batches:
+            fresh = pd.Series(pdf["close"].to_numpy(dtype=np.float64), index=pdf["day"].to_numpy(dtype=np.int64))
+            per_day = pd.concat([per_day, fresh]).groupby(level=0, sort=True).min()
+        per_day = per_day.sort_index()
         days = per_day.index.to_numpy(dtype=np.int64)
         closes = per_day.to_numpy(dtype=np.float64)
         state.update((days.tolist(), [None if np.isnan(c) else float(c) for c in closes]))

@@ -22,8 +22,12 @@ CONFIDENCE = 0.95
 
 
 def daily_volume_by_month(rows: DataFrame) -> DataFrame:
-    """``symbol, month, volume`` per stored row, nothing summed, by month."""
-    return rows.select("symbol", F.month("trade_date").alias("month"), "volume").orderBy("month")
+    """``symbol, month, volume`` per stored row, nothing summed, by month.
+
+    Symbol and date break ties in the sort: with twelve months alone the range
+    partitioner could cut the table into no more than twelve sort tasks."""
+    tagged = rows.select("symbol", F.month("trade_date").alias("month"), "volume", "trade_date")
+    return tagged.orderBy("month", "symbol", "trade_date").drop("trade_date")
 
 
 def _month_groups(rows: DataFrame, keys: Sequence[str], by_year: bool) -> tuple[DataFrame, list[str]]:

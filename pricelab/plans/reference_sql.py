@@ -555,33 +555,6 @@ SELECT trade_date, symbol, open, high, low, close, volume FROM (
     FROM cleaned WHERE trade_date IS NOT NULL AND year(trade_date) >= 1
 ) WHERE pick = 1"""
 
-STREAM_LOAD_RAW_BARS = LOAD_RAW_BARS
-
-STREAM_MONTHLY_VOLUME = MONTHLY_VOLUME_BY_YEAR
-
-STREAM_RUNNING_DRAWDOWN = _with(BARS) + """,
-per_symbol AS (
-    SELECT symbol, max(trade_date) AS latest_date, arg_max(close, trade_date) AS latest_close_any,
-           greatest(coalesce(max(close), 0.0), 0.0) AS running_peak, min(close) AS running_min_close
-    FROM bars GROUP BY symbol
-),
-latest AS (
-    SELECT p.*, b.close AS latest_close FROM per_symbol p
-    JOIN bars b ON b.symbol = p.symbol AND b.trade_date = p.latest_date
-)
-SELECT symbol, latest_date, latest_close, running_peak,
-    CASE WHEN running_peak > latest_close
-         THEN round_even((latest_close / running_peak - 1.0) * 100.0 * 100.0, 0) / 100.0 + 0.0
-         ELSE 0.0 END AS drawdown_pct,
-    running_min_close
-FROM latest"""
-
-STREAM_PAYLOAD_STATUS_COUNTS = f"""
-WITH landed AS (SELECT DISTINCT ON (payload_seq) * FROM payloads)
-SELECT CAST(fetched_at AS DATE) AS fetch_date, {PAYLOAD_STATUS} AS status, CAST(count(*) AS BIGINT) AS payloads
-FROM landed GROUP BY ALL"""
-
-
 def all_sql() -> dict[str, str]:
     """Reference statements by job name."""
     return {
@@ -631,8 +604,4 @@ def all_sql() -> dict[str, str]:
         "load_raw_bars": LOAD_RAW_BARS,
         "dedup_price_table": DEDUP_PRICE_TABLE,
         "duplicate_price_keys": DUPLICATE_PRICE_KEYS,
-        "stream_load_raw_bars": STREAM_LOAD_RAW_BARS,
-        "stream_monthly_volume": STREAM_MONTHLY_VOLUME,
-        "stream_running_drawdown": STREAM_RUNNING_DRAWDOWN,
-        "stream_payload_status_counts": STREAM_PAYLOAD_STATUS_COUNTS,
     }

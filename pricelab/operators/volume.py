@@ -153,7 +153,7 @@ def monthly_volume_ci(
     resamples: int = BOOTSTRAP_RESAMPLES,
     confidence: float = CONFIDENCE,
     seed: int = 0,
-    salts: int = 16,
+    salts: int = 1,
 ) -> DataFrame:
     """A percentile-bootstrap interval for the mean daily volume per series and
     month of year: ``mean_volume, ci_low, ci_high``.
@@ -166,20 +166,22 @@ def monthly_volume_ci(
 
     Identical rows are collapsed by a partial aggregate first, so a group then
     holds at most one row per distinct (day, volume), however many copies
-    were stored.  Those rows are spread by group and a salt, sorted by group
-    within each partition, and the resample weights are generated there in
-    NumPy, one matrix per chunk, and reduced to per-group sums for each
-    resample; only those sums (groups x salts x resamples at most) are
-    shuffled, then combined per group and resample.
+    were stored, which bounds a group by its trading days.  Those rows are
+    partitioned by group (and ``salts``), sorted by group within each
+    partition, and the resample weights are generated there in NumPy, one
+    matrix per chunk, and reduced to per-group sums for each resample; only
+    those sums (groups x salts x resamples) are shuffled, then combined per
+    group and resample.  The sample mean travels as resample 0.
     """
     names = [*keys, "month"]
     base = rows.select(*keys, "trade_date", "volume").withColumn("month", F.month("trade_date"))
     collapsed = base.groupBy(*names, "trade_date", "volume").agg(F.count(F.lit(1)).alias("copies"))
     ident = [F.lit(seed), *[F.col(k) for k in keys], F.col("trade_date"), F.col("volume")]
     hashed = collapsed.select(*names, "volume", "copies", F.xxhash64(*ident).alias("row_hash"))
-    # Collapsed rows per group are bounded by its trading days; a salt still
-    # spreads each group over a few partitions, and sorting within them lets
-    # every partition emit one set of sums per group it holds.
+    # Collapsed rows per group are bounded by its trading days, so a group
+    # fits one task; ``salts`` > 1 spreads each group over that many
+    # partitions (at the price of one more set of sums per salt).  Sorting
+    # within partitions lets every partition emit one set per group it holds.
     spread = hashed.repartition(*names, F.pmod(F.col("row_hash"), F.lit(salts))).sortWithinPartitions(*names)
     key_fields = [hashed.schema[n] for n in names]
     schema = T.StructType(

@@ -33,3 +33,18 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     got = getattr(jobs, name)(spark, odd).toPandas()
     want = duckdb_frame(reference_sql.all_sql()[name], odd)
     assert frames_differ(got, want) is None, frames_differ(got, want)
+
+
+def test_watchlist_volume_interval_brackets_request_means(spark, sf_mid):
+    requests = reference_sql.REQUESTS.split(",\nrequest_bars AS")[0]
+    means = duckdb_frame(
+        "WITH " + requests + """
+        SELECT r.list_id, p.symbol, CAST(month(p.trade_date) AS INTEGER) AS month, avg(p.volume) AS mean_volume
+        FROM requests r JOIN prices p
+          ON p.symbol = r.symbol AND p.trade_date >= r.start_date AND (r.end_date IS NULL OR p.trade_date <= r.end_date)
+        GROUP BY ALL""",
+        sf_mid,
+    )
+    got = jobs.watchlist_monthly_volume_ci(spark, sf_mid).toPandas()
+    assert frames_differ(got[["list_id", "symbol", "month", "mean_volume"]], means) is None
+    assert ((got["ci_low"] <= got["mean_volume"] + 1e-6) & (got["mean_volume"] <= got["ci_high"] + 1e-6)).all()

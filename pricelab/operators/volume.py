@@ -94,27 +94,23 @@ def _poisson_weights(copies: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return w
 
 
-def _resample_sums(names: list[str], resamples: int, chunk_rows: int = 2048, flush_groups: int = 64):
-    """Per partition of collapsed rows sorted by group: the weighted volume and
-    weight sums of every resample ``b = 1..resamples`` and of the sample itself
-    (``b = 0``, each row weighed by its copies), emitted once per group present.
+def _group_intervals(names: list[str], resamples: int, tail: float, chunk_rows: int = 2048, flush_groups: int = 256):
+    """Per partition of collapsed rows holding whole groups, sorted by group:
+    the sample mean and the percentile interval of the resample means of
+    every group, one row each.
 
-    Rows arrive sorted by group, so a group's sums are complete when the next
-    group starts; only one group is held at a time."""
-    arange = np.arange(0, resamples + 1, dtype=np.int32)
+    Rows arrive sorted by group, so a group's resample sums are complete when
+    the next group starts; only one group's sums are held at a time."""
+
+    def finish(key, wv, ws):
+        # Column 0 is the sample itself; resamples that drew nothing are skipped.
+        boot = wv[1:][ws[1:] > 0] / ws[1:][ws[1:] > 0]
+        lo, hi = np.percentile(boot, [100.0 * tail, 100.0 * (1.0 - tail)]) if len(boot) else (np.nan, np.nan)
+        return (*key, wv[0] / ws[0], lo, hi)
 
     def run(batches):
         current, wv_acc, ws_acc = None, None, None
         done: list[tuple] = []
-
-        def frame(items):
-            heads = pd.DataFrame([k for k, _, _ in items], columns=names)
-            out = heads.loc[heads.index.repeat(resamples + 1)].reset_index(drop=True)
-            out["b"] = np.tile(arange, len(items))
-            out["wv"] = np.concatenate([wv for _, wv, _ in items])
-            out["ws"] = np.concatenate([ws for _, _, ws in items])
-            return out
-
         for pdf in batches:
             for lo in range(0, len(pdf), chunk_rows):
                 part = pdf.iloc[lo : lo + chunk_rows]
@@ -134,15 +130,15 @@ def _resample_sums(names: list[str], resamples: int, chunk_rows: int = 2048, flu
                         ws_acc += ws[i]
                         continue
                     if current is not None:
-                        done.append((current, wv_acc, ws_acc))
+                        done.append(finish(current, wv_acc, ws_acc))
                     current, wv_acc, ws_acc = key, wv[i].copy(), ws[i].copy()
                 if len(done) >= flush_groups:
-                    yield frame(done)
+                    yield pd.DataFrame(done, columns=[*names, "mean_volume", "ci_low", "ci_high"])
                     done = []
         if current is not None:
-            done.append((current, wv_acc, ws_acc))
+            done.append(finish(current, wv_acc, ws_acc))
         if done:
-            yield frame(done)
+            yield pd.DataFrame(done, columns=[*names, "mean_volume", "ci_low", "ci_high"])
 
     return run
 
@@ -153,7 +149,6 @@ def monthly_volume_ci(
     resamples: int = BOOTSTRAP_RESAMPLES,
     confidence: float = CONFIDENCE,
     seed: int = 0,
-    salts: int = 1,
 ) -> DataFrame:
     """A percentile-bootstrap interval for the mean daily volume per series and
     month of year: ``mean_volume, ci_low, ci_high``.
@@ -167,34 +162,26 @@ def monthly_volume_ci(
     Identical rows are collapsed by a partial aggregate first, so a group then
     holds at most one row per distinct (day, volume), however many copies
     were stored, which bounds a group by its trading days.  Those rows are
-    partitioned by group (and ``salts``), sorted by group within each
-    partition, and the resample weights are generated there in NumPy, one
-    matrix per chunk, and reduced to per-group sums for each resample; only
-    those sums (groups x salts x resamples) are shuffled, then combined per
-    group and resample.  The sample mean travels as resample 0.
+    partitioned by group and sorted within each partition; the resample
+    weights are generated there in NumPy, one matrix per chunk, reduced to
+    per-group sums for each resample, and each group's interval is taken
+    from its resample means (linear interpolation, as Spark's
+    ``percentile``).  Only the collapsed rows are shuffled, and the result is
+    one row per group.
     """
     names = [*keys, "month"]
     base = rows.select(*keys, "trade_date", "volume").withColumn("month", F.month("trade_date"))
     collapsed = base.groupBy(*names, "trade_date", "volume").agg(F.count(F.lit(1)).alias("copies"))
     ident = [F.lit(seed), *[F.col(k) for k in keys], F.col("trade_date"), F.col("volume")]
     hashed = collapsed.select(*names, "volume", "copies", F.xxhash64(*ident).alias("row_hash"))
-    # Collapsed rows per group are bounded by its trading days, so a group
-    # fits one task; ``salts`` > 1 spreads each group over that many
-    # partitions (at the price of one more set of sums per salt).  Sorting
-    # within partitions lets every partition emit one set per group it holds.
-    spread = hashed.repartition(*names, F.pmod(F.col("row_hash"), F.lit(salts))).sortWithinPartitions(*names)
+    # Collapsed rows per group are bounded by its trading days, so a whole
+    # group fits one task: partition by group, sort within partitions, and
+    # every group is finished where its rows are.
+    spread = hashed.repartition(*names).sortWithinPartitions(*names)
     key_fields = [hashed.schema[n] for n in names]
     schema = T.StructType(
-        [*key_fields, T.StructField("b", T.IntegerType()), T.StructField("wv", T.DoubleType()),
-         T.StructField("ws", T.DoubleType())]
+        [*key_fields, T.StructField("mean_volume", T.DoubleType()), T.StructField("ci_low", T.DoubleType()),
+         T.StructField("ci_high", T.DoubleType())]
     )
-    partial = spread.mapInPandas(_resample_sums(names, resamples), schema)
-    boot = partial.groupBy(*names, "b").agg(F.sum("wv").alias("wv"), F.sum("ws").alias("ws"))
-    boot = boot.where(F.col("ws") > 0).withColumn("m", F.col("wv") / F.col("ws"))
     tail = (1.0 - confidence) / 2.0
-    resampled = F.when(F.col("b") > 0, F.col("m"))
-    out = boot.groupBy(*names).agg(
-        F.max(F.when(F.col("b") == 0, F.col("m"))).alias("mean_volume"),
-        F.percentile(resampled, F.array(F.lit(tail), F.lit(1.0 - tail))).alias("q"),
-    )
-    return out.select(*names, "mean_volume", F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high"))
+    return spread.mapInPandas(_group_intervals(names, resamples, tail), schema)

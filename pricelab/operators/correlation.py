@@ -174,8 +174,13 @@ def returns_wide(returns: DataFrame) -> DataFrame:
     return valid.groupBy("trade_date").pivot("symbol", syms).agg(F.avg("daily_return")).orderBy("trade_date")
 
 
-def correlation_matrix(correlations: DataFrame) -> DataFrame:
-    """The pairwise correlations as a square table with sorted symbols."""
-    syms = sorted(r[0] for r in correlations.select("symbol_b").distinct().collect())
+def correlation_matrix(correlations: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """The pairwise correlations as a square table with sorted symbols.
+
+    ``symbols`` are the columns (every symbol with bars); pass them when they
+    are cheaper to find than by running the correlations once more."""
+    if symbols is None:
+        symbols = [r[0] for r in correlations.select("symbol_b").distinct().collect()]
+    syms = sorted(symbols)
     wide = correlations.groupBy("symbol_a").pivot("symbol_b", syms).agg(F.first("correlation"))
     return wide.withColumnRenamed("symbol_a", "symbol").orderBy("symbol")

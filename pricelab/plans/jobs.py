@@ -221,8 +221,10 @@ def returns_wide(spark: SparkSession, data_dir: str, symbols=None, start=None, e
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """The square correlation matrix with sorted symbols."""
-    return corr.correlation_matrix(return_correlation(spark, data_dir, symbols, start, end))
+    """The square correlation matrix with sorted symbols.  The column names
+    come from a scan of the symbols with bars, not from the correlations."""
+    names = [r[0] for r in _bars(spark, data_dir, symbols, start, end).select("symbol").distinct().collect()]
+    return corr.correlation_matrix(return_correlation(spark, data_dir, symbols, start, end), names)
 
 
 # Volume

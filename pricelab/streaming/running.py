@@ -31,6 +31,7 @@ DRAWDOWN_SCHEMA = (
 # Per symbol: each trading day seen (days since 1970-01-01) with the close of
 # its bar (the lowest close among the day's copies, NULL only if all are NULL).
 DRAWDOWN_STATE = "days array<int>, closes array<double>"
+DAY_CLOSE_SCHEMA = "symbol string, day int, close double"
 
 
 def monthly_volume_updates(prices: DataFrame) -> DataFrame:
@@ -95,6 +96,19 @@ def _update_drawdown():
     return run
 
 
+def _combine_days(batches):
+    """Within one input partition, one row per (symbol, day) with the lowest
+    non-NULL close (NULL only if every copy is NULL), folded one Arrow batch
+    at a time: the map-side combine before rows are shuffled by symbol."""
+    acc = None
+    for pdf in batches:
+        pdf = pdf.astype({"close": "float64"})
+        acc = pdf if acc is None else pd.concat([acc, pdf], ignore_index=True)
+        acc = acc.groupby(["symbol", "day"], as_index=False, sort=False, dropna=False)["close"].min()
+    if acc is not None and len(acc):
+        yield acc
+
+
 def running_drawdown_updates(prices: DataFrame) -> DataFrame:
     """Per symbol, the latest bar's date and close, the running peak (from 0),
     the drawdown below it and the lowest close, over every row seen so far.
@@ -104,6 +118,9 @@ def running_drawdown_updates(prices: DataFrame) -> DataFrame:
     close revises that day, and every figure is recomputed from the days.
     """
     rows = prices.select("symbol", F.datediff(F.col("trade_date"), F.lit(_EPOCH).cast("date")).alias("day"), "close")
-    return rows.groupBy("symbol").applyInPandasWithState(
+    # Copies of one day are combined where they land, so a hot symbol sends
+    # at most one row per day and input partition to its stateful task.
+    combined = rows.mapInPandas(_combine_days, DAY_CLOSE_SCHEMA)
+    return combined.groupBy("symbol").applyInPandasWithState(
         _update_drawdown(), DRAWDOWN_SCHEMA, DRAWDOWN_STATE, "update", GroupStateTimeout.NoTimeout
     )

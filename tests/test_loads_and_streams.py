@@ -104,6 +104,31 @@ def test_stream_running_drawdown_with_restarts(spark, scratch):
     assert frames_differ(got, want) is None, frames_differ(got, want)
 
 
+def test_day_combine_keeps_lowest_close_per_day():
+    # Made up for the test: a day whose copies are all NULL, a day with a NULL
+    # and a real close, and one day split over two Arrow batches.
+    first = pd.DataFrame({"symbol": ["AAA", "AAA", "AAA", "BBB", "BBB"],
+                          "day": np.array([1, 1, 2, 1, 3], dtype=np.int32),
+                          "close": [5.0, 4.0, None, None, None]})
+    second = pd.DataFrame({"symbol": ["AAA", "AAA", "BBB"],
+                           "day": np.array([1, 2, 3], dtype=np.int32),
+                           "close": [6.0, 7.0, 2.0]})
+    got = pd.concat(list(running._combine_days(iter([first, second]))), ignore_index=True)
+    got = got.sort_values(["symbol", "day"]).reset_index(drop=True)
+    rows = pd.concat([first, second], ignore_index=True)
+    want = {}
+    for sym, day, close in rows.itertuples(index=False):
+        seen = want.get((sym, day))
+        if close is None or np.isnan(close):
+            want.setdefault((sym, day), None)
+        elif seen is None or close < seen:
+            want[(sym, day)] = close
+    assert len(got) == len(want)
+    for sym, day, close in got.itertuples(index=False):
+        expected = want[(sym, int(day))]
+        assert (np.isnan(close) and expected is None) or close == expected
+
+
 def test_stream_monthly_volume_counts_late_rows(spark, scratch):
     chunks = _prices_rows()
     target, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")

@@ -50,6 +50,25 @@ def _load_new_days(columns: list[str]):
     return run
 
 
+def _first_per_day():
+    """Within one input partition, the first arrival (lowest payload_seq, then
+    pos) of each (symbol, day), folded one Arrow batch at a time: the map-side
+    combine before bars are shuffled to the stateful step, so a symbol's
+    repeated deliveries do not all travel to its task.
+
+    Built as a closure so that it ships to the workers by value."""
+
+    def run(batches):
+        acc = None
+        for part in batches:
+            acc = part if acc is None else pd.concat([acc, part], ignore_index=True)
+            acc = acc.sort_values(["payload_seq", "pos"], kind="stable").drop_duplicates(["symbol", "day"], keep="first")
+        if acc is not None and len(acc):
+            yield acc
+
+    return run
+
+
 def first_arrivals(bars: DataFrame) -> DataFrame:
     """Streaming bars (``payload_seq, pos, trade_date, symbol`` and prices)
     reduced to the first arrival of each (trade_date, symbol) over the whole
@@ -57,7 +76,8 @@ def first_arrivals(bars: DataFrame) -> DataFrame:
     keyed = bars.withColumn("day", F.datediff(F.col("trade_date"), F.lit(_EPOCH).cast("date"))).withColumn(
         "year", F.year("trade_date")
     )
-    return keyed.groupBy("symbol", "year").applyInPandasWithState(
+    combined = keyed.mapInPandas(_first_per_day(), keyed.schema)
+    return combined.groupBy("symbol", "year").applyInPandasWithState(
         _load_new_days(list(PRICE_COLUMNS)), _OUT, LOADED_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -96,17 +96,22 @@ def _update_drawdown():
     return run
 
 
-def _combine_days(batches):
+def _combine_days():
     """Within one input partition, one row per (symbol, day) with the lowest
     non-NULL close (NULL only if every copy is NULL), folded one Arrow batch
-    at a time: the map-side combine before rows are shuffled by symbol."""
-    acc = None
-    for pdf in batches:
-        pdf = pdf.astype({"close": "float64"})
-        acc = pdf if acc is None else pd.concat([acc, pdf], ignore_index=True)
-        acc = acc.groupby(["symbol", "day"], as_index=False, sort=False, dropna=False)["close"].min()
-    if acc is not None and len(acc):
-        yield acc
+    at a time: the map-side combine before rows are shuffled by symbol.
+    Built as a closure so that it ships to the workers by value."""
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            pdf = pdf.astype({"close": "float64"})
+            acc = pdf if acc is None else pd.concat([acc, pdf], ignore_index=True)
+            acc = acc.groupby(["symbol", "day"], as_index=False, sort=False, dropna=False)["close"].min()
+        if acc is not None and len(acc):
+            yield acc
+
+    return run
 
 
 def running_drawdown_updates(prices: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def running_drawdown_updates(prices: DataFrame) -> DataFrame:
     rows = prices.select("symbol", F.datediff(F.col("trade_date"), F.lit(_EPOCH).cast("date")).alias("day"), "close")
     # Copies of one day are combined where they land, so a hot symbol sends
     # at most one row per day and input partition to its stateful task.
-    combined = rows.mapInPandas(_combine_days, DAY_CLOSE_SCHEMA)
+    combined = rows.mapInPandas(_combine_days(), DAY_CLOSE_SCHEMA)
     return combined.groupBy("symbol").applyInPandasWithState(
         _update_drawdown(), DRAWDOWN_SCHEMA, DRAWDOWN_STATE, "update", GroupStateTimeout.NoTimeout
     )

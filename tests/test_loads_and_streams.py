@@ -113,7 +113,7 @@ def test_day_combine_keeps_lowest_close_per_day():
     second = pd.DataFrame({"symbol": ["AAA", "AAA", "BBB"],
                            "day": np.array([1, 2, 3], dtype=np.int32),
                            "close": [6.0, 7.0, 2.0]})
-    got = pd.concat(list(running._combine_days(iter([first, second]))), ignore_index=True)
+    got = pd.concat(list(running._combine_days()(iter([first, second]))), ignore_index=True)
     got = got.sort_values(["symbol", "day"]).reset_index(drop=True)
     rows = pd.concat([first, second], ignore_index=True)
     want = {}
@@ -129,6 +129,21 @@ def test_day_combine_keeps_lowest_close_per_day():
         assert (np.isnan(close) and expected is None) or close == expected
 
 
+def test_first_arrival_combine_keeps_lowest_seq_and_pos():
+    # Made up for the test: a day delivered by a later payload first, then by
+    # an earlier one in the next Arrow batch, and a copy of one (seq, pos).
+    cols = ["payload_seq", "pos", "symbol", "day", "close"]
+    first = pd.DataFrame([(5, 0, "AAA", 1, 50.0), (5, 1, "AAA", 2, 51.0), (2, 3, "BBB", 1, 7.0)], columns=cols)
+    second = pd.DataFrame([(3, 4, "AAA", 1, 30.0), (3, 2, "AAA", 1, 32.0), (2, 3, "BBB", 1, 7.0)], columns=cols)
+    got = pd.concat(list(loads._first_per_day()(iter([first, second]))), ignore_index=True)
+    rows = pd.concat([first, second], ignore_index=True)
+    want = {}
+    for seq, pos, sym, day, close in rows.itertuples(index=False):
+        if (sym, day) not in want or (seq, pos) < want[(sym, day)][:2]:
+            want[(sym, day)] = (seq, pos, close)
+    assert {(r.symbol, r.day): (r.payload_seq, r.pos, r.close) for r in got.itertuples()} == want
+
+
 def test_stream_monthly_volume_counts_late_rows(spark, scratch):
     chunks = _prices_rows()
     target, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")

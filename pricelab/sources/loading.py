@@ -144,20 +144,38 @@ def dedup_price_table(prices: DataFrame, target: str) -> DataFrame:
 def duplicate_price_keys(prices: DataFrame) -> DataFrame:
     """Keys stored more than once: how many rows, how many distinct non-NULL
     closes, whether any close is NULL and whether the copies disagree in any
-    column (NULL equal to NULL)."""
-    row = F.struct(*PRICE_COLUMNS)
+    column (NULL equal to NULL).
+
+    Copies of a key disagree when some value column has two different
+    non-NULL values (its min and max differ) or mixes NULL with non-NULL
+    values (its non-NULL count is neither 0 nor the row count).  These are
+    fixed-width aggregates, so every stage plans as a hash aggregate.
+    """
+    values = [c for c in PRICE_COLUMNS if c not in ("trade_date", "symbol")]
+    per_column = [
+        agg
+        for c in values
+        for agg in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}"))
+    ]
     agg = prices.groupBy("trade_date", "symbol").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("close").alias("distinct_closes"),
         F.max(F.col("close").isNull()).alias("has_null_close"),
-        F.min(row).alias("lo"),
-        F.max(row).alias("hi"),
+        *per_column,
     )
-    return agg.where(F.col("rows") > 1).select(
+    rows = F.col("rows")
+    differs = [
+        (F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < rows))
+        for c in values
+    ]
+    conflicting = differs[0]
+    for d in differs[1:]:
+        conflicting = conflicting | d
+    return agg.where(rows > 1).select(
         "trade_date",
         "symbol",
-        F.col("rows").cast("bigint").alias("rows"),
+        rows.cast("bigint").alias("rows"),
         F.col("distinct_closes").cast("bigint").alias("distinct_closes"),
         "has_null_close",
-        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting"),
+        F.coalesce(conflicting, F.lit(False)).alias("conflicting"),
     )

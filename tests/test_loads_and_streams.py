@@ -63,6 +63,39 @@ def test_empty_batch_is_refused(spark, scratch):
     assert loading.ingest_payloads(empty, target).status == "refused_empty"
 
 
+def test_duplicate_keys_flag_disagreeing_copies(spark):
+    # Made up for the test: per day a different kind of repeat; NULL equals
+    # NULL and NaN equals NaN, a NULL beside a value is a disagreement.
+    d = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=i)
+    nan = float("nan")
+    rows = [
+        (d(0), "AAA", 1.0, 2.0, 0.5, None, 10), (d(0), "AAA", 1.0, 2.0, 0.5, None, 10),
+        (d(1), "AAA", 1.0, 2.0, 0.5, None, 10), (d(1), "AAA", 1.0, 2.0, 0.5, 1.5, 10),
+        (d(2), "AAA", 1.0, 2.0, 0.5, nan, 10), (d(2), "AAA", 1.0, 2.0, 0.5, nan, 10),
+        (d(3), "AAA", 1.0, 2.0, 0.5, 1.5, 10), (d(3), "AAA", 1.0, 2.0, 0.5, 1.5, 11),
+        (d(4), "AAA", 1.0, 2.0, 0.5, 1.5, 10), (d(4), "AAA", 1.0, 2.0, 0.5, 1.6, 10),
+        (d(4), "AAA", 1.0, 2.0, 0.5, 1.5, 10),
+        (d(5), "AAA", 1.0, 2.0, 0.5, 1.5, 10),
+    ]
+    got = loading.duplicate_price_keys(spark.createDataFrame(rows, PRICE_SCHEMA))
+    got = {r.trade_date: (r.rows, r.distinct_closes, r.has_null_close, r.conflicting) for r in got.collect()}
+
+    def same(a, b):
+        return a == b or (a is None and b is None) or (isinstance(a, float) and isinstance(b, float)
+                                                       and np.isnan(a) and np.isnan(b))
+
+    want = {}
+    for day in sorted({r[0] for r in rows}):
+        copies = [r for r in rows if r[0] == day]
+        if len(copies) < 2:
+            continue
+        closes = [r[5] for r in copies if r[5] is not None]
+        distinct = len({"nan" if np.isnan(c) else c for c in closes})
+        clash = any(not same(a, b) for x in copies for y in copies for a, b in zip(x, y))
+        want[day] = (len(copies), distinct, any(r[5] is None for r in copies), clash)
+    assert got == want
+
+
 def _prices_rows():
     """Made up for the test: repeated keys, a revised close, a NULL close, late
     (older) dates in later chunks."""

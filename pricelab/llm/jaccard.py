@@ -213,7 +213,8 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
     def hashed():
         return lambda texts: [[shingles(t, size).tobytes() for t in texts]]
 
-    members = rows.map_texts(docs.join(groups, "doc_id"), ["doc_id", "group", "blocks", "pivot"], "text", [("shingles", "binary", pa.binary())], hashed)
+    # Always by a shuffle: the groups grow with the documents, so no size of theirs is safe to broadcast.
+    members = rows.map_texts(docs.join(groups.hint("merge"), "doc_id"), ["doc_id", "group", "blocks", "pivot"], "text", [("shingles", "binary", pa.binary())], hashed)
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     chosen = members.where("pivot and blocks > 0").select("group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc_id", "shingles")

@@ -15,6 +15,7 @@ hot windows.
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ DICTIONARY_BYTES = 16_384
 #: zstandard reads matches of its last bytes as plain ones, so that windows need some bytes after them.
 TAIL = b" " + b"\n" * 8
 REMEMBERED, LONG_WINDOW = 500_000, 64
+#: Steps of the share of hot windows that have scores of their own.
+STEPS = 12
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().split()
 
 
-def _step(hot: int) -> int:
-    """Texts with as many hot windows share a score; from 6 on all do."""
-    return min(hot, 6)
+def _step(hot: int, words: int) -> int:
+    """0 without hot windows, else 1 to ``STEPS`` by their share, two for each doubling; texts of one step share a score."""
+    return min(STEPS, max(1, int(2 * math.log2(256 * hot / (words + 8))) + 1)) if hot else 0
 
 
 def _dictionary(words: list[bytes], size: int) -> bytes:
@@ -85,8 +88,11 @@ def _dictionary(words: list[bytes], size: int) -> bytes:
         return b" ".join(dict.fromkeys(words))[-size:] or b" "
 
 
-def fit(labelled: list[tuple[str | None, int]]) -> Model:
-    """Dictionaries from three quarters of the labelled texts, threshold and scores from the rest."""
+def fit(labelled: list[tuple[str | None, int]], ordinary_weight: float = 1.0) -> Model:
+    """Dictionaries from three quarters of the labelled texts, threshold and scores from the rest.
+
+    ``ordinary_weight`` is how many ordinary documents each of those given stands for, per toxic one.
+    """
     labelled = sorted(labelled, key=lambda x: (x[0] or "", x[1]))
     random.Random(1).shuffle(labelled)
     learn, rest = labelled[len(labelled) // 4 :], labelled[: len(labelled) // 4]
@@ -97,18 +103,18 @@ def fit(labelled: list[tuple[str | None, int]]) -> Model:
     toxic = _dictionary([w for words in groups[0] for w in words if w in marked], DICTIONARY_BYTES)
     ordinary = _dictionary([w for words in groups[1] for w in words if w not in marked], DICTIONARY_BYTES)
     distance = _distance(toxic, ordinary)
-    saved = [(np.array([distance(w) for w in _words(t)] or [0]), y) for t, y in rest]
+    saved = [(np.array([distance(w) for w in _words(t)], int), y) for t, y in rest]
     best = None
     for threshold in range(2, 12):
-        steps = Counter((_step(int((s >= threshold).sum())), y) for s, y in saved)
-        scores, level = [], 0.0
-        for step in range(7):
-            yes, no = steps[step, 1], steps[step, 0]
-            level = max(level, (yes + 0.5) / (yes + no + 1.0)) if yes + no else level
+        steps = Counter((_step(int((s >= threshold).sum()), len(s)), y) for s, y in saved)
+        scores, level, loss = [], 0.0, 0.0
+        for step in range(STEPS + 1):
+            yes, no = steps[step, 1], steps[step, 0] * ordinary_weight
+            level = max(level, (yes + 0.1) / (yes + no + 1.0)) if yes + no else level
             scores.append(level)
-        wrong = sum(k * (scores[s] >= 0.5) if not y else k * (scores[s] < 0.5) for (s, y), k in steps.items())
-        if best is None or wrong < best[0]:
-            best = (wrong, threshold, tuple(scores))
+            loss -= yes * math.log(level or 1) + no * math.log(1 - level)
+        if best is None or loss < best[0]:
+            best = (loss, threshold, tuple(scores))
     return Model(toxic, ordinary, best[1], best[2])
 
 
@@ -116,9 +122,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit to the labelled documents, up to ``TOXIC_ROWS`` and
     ``ORDINARY_ROWS`` of them, those with the smallest hashes of their ids."""
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in ((1, TOXIC_ROWS), (0, ORDINARY_ROWS))]
+    there = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    taken = {1: min(TOXIC_ROWS, there.get(1, 0)), 0: min(ORDINARY_ROWS, there.get(0, 0))}
+    weight = (there[0] / taken[0]) / (there[1] / taken[1]) if taken[0] and taken[1] else 1.0
+    chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in taken.items()]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    return fit([(r.text, r.toxic) for r in docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toLocalIterator()])
+    rows_ = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toLocalIterator()
+    return fit([(r.text, r.toxic) for r in rows_], weight)
 
 
 def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
@@ -127,7 +137,8 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
         distance = _distance(model.toxic, model.ordinary)
 
         def run(texts):
-            return [[model.scores[_step(sum(distance(w) >= model.threshold for w in _words(t)))] for t in texts]]
+            words = [_words(t) for t in texts]
+            return [[model.scores[_step(sum(distance(w) >= model.threshold for w in ws), len(ws))] for ws in words]]
 
         return run
 

@@ -75,7 +75,7 @@ def test_toxic_texts_score_high_on_held_out_documents(spark, documents):
 
 def test_a_model_can_be_fitted_to_few_or_no_rows():
     for rows in ([], [("a", 1)], [("a b c", 0), (None, 1), ("", 0)]):
-        assert len(toxicity.fit(rows).scores) == 7
+        assert len(toxicity.fit(rows).scores) == toxicity.STEPS + 1
 
 
 def test_mix_meets_its_targets(documents):

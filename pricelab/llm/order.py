@@ -22,7 +22,8 @@ def with_following(docs: DataFrame) -> DataFrame:
     run is lent to the last; a run that is alone needs nothing lent.
     """
     docs = docs.withColumn("run", run_of())
-    heads = docs.groupBy("run").agg(F.min("doc_id").alias("doc_id")).withColumn("part", F.shiftright("run", GROUP_BITS))
+    heads = docs.groupBy("run").agg(F.min(F.struct("doc_id", "text")).alias("head"))
+    heads = heads.select("run", "head.doc_id", "head.text", F.shiftright("run", GROUP_BITS).alias("part"))
     parts = heads.groupBy("part").agg(F.max("run").alias("last"))
     everything = Window.partitionBy(F.lit(0)).orderBy("part")
     parts = parts.select(
@@ -30,11 +31,8 @@ def with_following(docs: DataFrame) -> DataFrame:
         F.coalesce(F.lag("last").over(everything), F.max("last").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("before"),
     )
     heads = heads.join(parts, "part").select(
-        "doc_id", F.coalesce(F.lag("run").over(Window.partitionBy("part").orderBy("run")), "before").alias("to"), "run"
+        "doc_id", "text", F.coalesce(F.lag("run").over(Window.partitionBy("part").orderBy("run")), "before").alias("to"), "run"
     ).where("to != run")
-    first = Window.partitionBy("doc_id").orderBy(F.col("text"))
-    lent = docs.select("doc_id", "text").join(heads.select("doc_id", "to"), "doc_id")
-    lent = lent.withColumn("n", F.row_number().over(first)).where("n = 1")
     return docs.select("run", "doc_id", "text", F.lit(0).alias("lent")).unionByName(
-        lent.select(F.col("to").alias("run"), "doc_id", "text", F.lit(1).alias("lent"))
+        heads.select(F.col("to").alias("run"), "doc_id", "text", F.lit(1).alias("lent"))
     )

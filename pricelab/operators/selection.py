@@ -57,6 +57,11 @@ def dedup_bars(prices: DataFrame) -> DataFrame:
     )
 
 
+def finite_closes(bars: DataFrame) -> DataFrame:
+    """The same bars; a close that is NaN or infinite counts as missing."""
+    return bars.withColumn("close", F.when(F.abs("close") < float("inf"), F.col("close")))
+
+
 def price_bars(
     prices: DataFrame,
     symbols: str | Iterable[str] | None = None,
@@ -65,7 +70,7 @@ def price_bars(
 ) -> DataFrame:
     """Deduplicated bars of the selected symbols in range: the input of every
     return and drawdown metric.  The range is applied first."""
-    return dedup_bars(select_prices(prices, symbols, start, end))
+    return finite_closes(dedup_bars(select_prices(prices, symbols, start, end)))
 
 
 def symbol_history(prices: DataFrame, symbol: str) -> DataFrame:

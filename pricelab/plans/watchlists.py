@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.symbols import clean_symbol
-from pricelab.operators.selection import dedup_bars
+from pricelab.operators.selection import dedup_bars, finite_closes
 from pricelab.operators.volatility import MIN_RANGE_DAYS
 
 REQUEST = ("list_id", "symbol")
@@ -94,7 +94,7 @@ def rows_in_requests(requests: DataFrame, rows: DataFrame, last_year: int | None
 def request_bars(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Deduplicated bars of each request's symbols within its range."""
     wanted = requests.select("symbol").distinct()
-    bars = dedup_bars(prices.join(wanted, "symbol", "left_semi"))
+    bars = finite_closes(dedup_bars(prices.join(wanted, "symbol", "left_semi")))
     return rows_in_requests(requests, bars, last_stored_year(prices))
 
 

@@ -18,8 +18,8 @@ from pricelab.schema import PRICE_COLUMNS, PRICE_SCHEMA
 
 INSERT_BATCH = 100
 CREATE_COLUMN_TYPES = (
-    "trade_date DATE, symbol VARCHAR(32), open DOUBLE PRECISION, high DOUBLE PRECISION, "
-    "low DOUBLE PRECISION, close DOUBLE PRECISION, volume BIGINT"
+    "trade_date DATE, symbol VARCHAR(32), open DOUBLE, high DOUBLE, "
+    "low DOUBLE, close DOUBLE, volume BIGINT"
 )
 READ_SCHEMA = "trade_date DATE, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume LONG"
 

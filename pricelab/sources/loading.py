@@ -118,7 +118,7 @@ def ingest_payloads(
     """
     by_status = {r["status"]: r["n"] for r in pl.classify_payloads(payloads).groupBy("status").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    typed = pl.typed_bars(pl.series_entries(payloads)).persist(storage)
+    typed = pl.payload_bars(payloads).persist(storage)
     try:
         if quarantine is not None:
             pl.faulty_bars(typed).write.mode("append").parquet(quarantine)
@@ -137,7 +137,7 @@ def dedup_price_table(prices: DataFrame, target: str) -> DataFrame:
     volume; the result is a subset of the input rows.
     """
     dedup_bars(prices).select(*PRICE_COLUMNS).write.mode("errorifexists").parquet(target)
-    spark = SparkSession.getActiveSession()
+    spark = prices.sparkSession
     return spark.read.parquet(target)
 
 

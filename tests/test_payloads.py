@@ -238,3 +238,32 @@ def test_ingest_appends_first_arrivals(spark, sf_mid, scratch):
     got = spark.read.parquet(target).toPandas()
     assert frames_differ(got, first[cols].reset_index(drop=True)) is None, frames_differ(got, first[cols])
     assert spark.read.parquet(quarantine).count() == int(bars["issue"].notna().sum())
+
+
+def _one_series(spark, body):
+    rows = [(1, "abc", body), (1, "abc", body)]
+    return spark.createDataFrame(rows, "payload_seq bigint, symbol string, payload string")
+
+
+# The bodies below are made up for the test.
+def test_one_odd_entry_leaves_its_neighbours(spark):
+    good = '{"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "%s", "5. volume": "7"}'
+    body = '{"Time Series (Daily)": {"2024-01-05": %s, "2024-01-04": "closed", "2024-01-03": %s}}' % (good % "1.5", good.replace('"2"', '"10d"') % "1")
+    landed = _one_series(spark, body)
+    assert [str(r.trade_date) for r in pl.flatten_daily_payloads(landed).collect()] == ["2024-01-05"]
+    assert sorted((r.pos, r.issue) for r in pl.audit_bars(landed).collect()) == [(1, "bad_price"), (2, "bad_price")]
+
+
+@pytest.mark.parametrize("body, status", [
+    ('{"Note":"x"} trailing', "malformed"), ("{'Note':'x'}", "malformed"), ("{} {}", "malformed"), ("{},{}", "malformed"),
+    (' {"Note":"x"}\n', "api_note"), ("{ }", "unexpected"),
+])
+def test_only_a_single_json_object_is_accepted(spark, body, status):
+    assert [r.status for r in pl.classify_payloads(_one_series(spark, body)).collect()] == [status]
+
+
+def test_no_payload_text_is_shuffled(spark, sf_small):
+    landed = spark.read.parquet(f"{sf_small}/payloads.parquet")
+    for job in (pl.classify_payloads, pl.flatten_daily_payloads, pl.audit_bars, pl.ingest_fault_summary):
+        plan = job(landed)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Aggregate" in line and "payload#" in line]

@@ -207,3 +207,14 @@ def test_wide_layouts(returns, returns_pd):
     assert matrix["symbol"].tolist() == syms and list(matrix.columns) == ["symbol", *syms]
     m = matrix[syms].to_numpy(dtype=float)
     assert np.allclose(m, m.T, equal_nan=True)
+
+
+def test_a_close_that_is_no_number_counts_as_missing(spark):
+    """Made-up closes with NaN and infinity, as a load may store them."""
+    closes = [10.0, float("nan"), 20.0, float("inf"), 5.0]
+    day = lambda i: dt.date(2024, 1, 1 + i)
+    rows = [(day(i), "NANX", 1.0, 1.0, 1.0, c, 1) for i, c in enumerate(closes)]
+    bars = sel.price_bars(spark.createDataFrame(rows, PRICE_SCHEMA))
+    got = ret.with_running(ret.with_returns(bars)).orderBy("trade_date").collect()
+    assert [r.running_peak for r in got] == [10.0, 10.0, 20.0, 20.0, 20.0]
+    assert [r.daily_return for r in got] == [None] * 5 and got[-1].drawdown_pct == -75.0

@@ -18,13 +18,14 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
 
 
 def map_texts(
-    docs: DataFrame, keep: list[str], text: str, fields: list[tuple[str, str, pa.DataType]], make: Callable[[], Callable]
+    docs: DataFrame, keep: list[str], text: str, fields: list[tuple[str, str, pa.DataType]], make: Callable[[], Callable],
+    values: Callable[[pa.Array], list] = pa.Array.to_pylist,
 ) -> DataFrame:
     """``keep`` columns unchanged, then one new column per entry of ``fields``.
 
     ``fields`` holds name, Spark type and Arrow type.  ``make`` is called once
     in each task and returns a function from a list of texts (None for null)
-    to one sequence of values per field.
+    to one sequence of values per field; ``values`` makes that list.
     """
     frame = docs.select(*keep, text)
     kinds = {f.name: f.dataType.simpleString() for f in frame.schema.fields}
@@ -33,7 +34,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for part in slices(batches):
-            made = function(part.column(len(keep)).to_pylist())
+            made = function(values(part.column(len(keep))))
             new = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, (_, _, kind) in zip(made, fields)]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(i) for i in range(len(keep))), *new], names=[*keep, *(name for name, _, _ in fields)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelab.llm import rows
 
 #: Pieces of text that a task remembers with their tokens, and the longest piece kept.
-CACHE_PIECES, CACHE_CHARS = 400_000, 48
+CACHE_PIECES, CACHE_CHARS = 600_000, 48
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -60,32 +60,39 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
 
 
 def _encoder(model: str):
-    """A function from a text to its list of token ids."""
+    """A function from a text to its token ids, as the bytes of 32-bit numbers."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
-    near_space = re.compile(r"\s |^ | \s| $")
     boundary = re.compile(r"(?<=\S)(?= \S)")
-    known: dict[str, list[int]] = {}
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    beside = [pair for c in blanks for pair in (c + " ", " " + c)]
+    known: dict[str, bytes] = {}
 
-    def look_up(pieces: list[str]) -> list[list[int]]:
-        new = list({p for p in pieces if p not in known})
-        if not new:
-            return [known[p] for p in pieces]
+    def plain(text: str) -> bool:
+        """Whether every space stands alone between visible characters."""
+        return not (text[:1] in blanks or text[-1:] in blanks or any(pair in text for pair in beside))
+
+    def encode(text: str) -> bytes:
+        if plain(text):
+            first, *rest = text.split(" ")
+            pieces = [first, *[" " + piece for piece in rest]]
+        else:
+            pieces = boundary.split(text)
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:
+            new = list({p for p in pieces if p not in known})
         if len(known) > CACHE_PIECES:
             known.clear()
             new = list(set(pieces))
-        found = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        known.update((p, ids) for p, ids in found.items() if len(p) <= CACHE_CHARS)
-        return [found[p] if p in found else known[p] for p in pieces]
-
-    def encode(text: str) -> list[int]:
-        if near_space.search(text):
-            pieces = boundary.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *(" " + piece for piece in rest)]
-        return list(chain.from_iterable(look_up(pieces)))
+        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = array("i", found.ids).tobytes()
+        ids = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > CACHE_CHARS:
+                del known[piece]
+        return ids
 
     return encode
 
@@ -98,9 +105,16 @@ def character_offsets(text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return character[ends - sizes].astype(np.int32), (character[ends - 1] + 1).astype(np.int32)
 
 
-def _lists(values: list, kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(values), np.int32, int(ends[-1])), kind))
+def _lists(values: list[bytes]) -> pa.Array:
+    """A list of numbers for each run of bytes."""
+    ends = np.cumsum([0, *(len(v) // 4 for v in values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(values), np.int32)))
+
+
+def _runs(column: pa.Array) -> list[list[int]]:
+    """The lists of a column; an empty one for null."""
+    numbers, ends = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+    return [numbers[a:b].tolist() for a, b in zip(ends, ends[1:])]
 
 
 def encode(docs: DataFrame, rank_file: str, offsets: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -118,9 +132,9 @@ def encode(docs: DataFrame, rank_file: str, offsets: bool = False, id_column: st
             texts = [t or "" for t in texts]
             ids = [to_ids(t) for t in texts]
             if not offsets:
-                return [_lists(ids, pa.int32())]
-            places = [character_offsets(t, sizes[i]) if i else ((), ()) for t, i in zip(texts, ids)]
-            return [_lists(ids, pa.int32()), _lists([p[0] for p in places], pa.int32()), _lists([p[1] for p in places], pa.int32())]
+                return [_lists(ids)]
+            places = [character_offsets(t, sizes[np.frombuffer(i, np.int32)]) for t, i in zip(texts, ids)]
+            return [_lists(ids), *(_lists([p[end].tobytes() for p in places]) for end in (0, 1))]
 
         return run
 
@@ -140,6 +154,6 @@ def decode(encoded: DataFrame, rank_file: str, keep: list[str], ids_column: str
 
     def make():
         token = sent.value.__getitem__
-        return lambda lists: [[b"".join(map(token, ids or ())) for ids in lists]]
+        return lambda lists: [[b"".join(map(token, ids)) for ids in lists]]
 
-    return rows.map_texts(encoded, keep, ids_column, [("decoded", "binary", pa.binary())], make)
+    return rows.map_texts(encoded, keep, ids_column, [("decoded", "binary", pa.binary())], make, _runs)

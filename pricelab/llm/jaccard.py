@@ -9,7 +9,8 @@ document within reach.  Regions are joined in blocks of bounded size.
 Most documents of a corpus are at distance one from each other, where no pivot
 tells them apart.  So the groups come from signatures first: shingles are dealt
 into more classes than two linked documents can differ in, hence these agree
-in one whole class at least.  Documents that share a class form a group.
+in one whole class at least.  Documents that share a class form a group.  Large
+groups are taken apart by profiles of counts, which bound the distance too.
 
 * Documents link when 100 * intersection >= ``percent`` * union.
 * Texts with fewer words than a shingle are one shingle; null texts and those
@@ -35,6 +36,8 @@ from pricelab.sources.tables import scratch_path
 
 #: Documents of a region that are compared in one task, with as many visitors; most pivots of a group.
 BLOCK, MOST_PIVOTS = 96, 48
+#: Documents whose profiles are compared in one task, with as many others.
+PROFILE_BLOCK = 512
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +153,70 @@ def _placed(percent: int):
     return place
 
 
+def profile(hashes: np.ndarray) -> bytes:
+    """How many shingles fall into each of half as many cells, up to 255.
+
+    Two documents differ in at least as many shingles as their profiles do.
+    """
+    cells = 1 << max(3, (len(hashes) // 2).bit_length())
+    dealt = (scramble(hashes + np.uint64(77)) & np.uint64(cells - 1)).astype(np.int64)
+    return np.minimum(np.bincount(dealt, minlength=cells), 255).astype(np.uint8).tobytes()
+
+
+def _alike(percent: int):
+    def alike(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        """Ties between documents whose profiles leave room for a link, and of which one is a row of this block."""
+        ids, row, size = (table[c].to_numpy() for c in ("doc_id", "home", "n_shingles"))
+        profiles = [np.frombuffer(p, np.uint8) for p in table["profile"].to_pylist()]
+        cells, made = np.array([len(p) for p in profiles]), []
+        for n in np.unique(cells):
+            near = np.flatnonzero((cells == n) | (cells == 2 * n))
+            table_ = np.stack([profiles[i].reshape(-1, n).sum(0) for i in near]).astype(np.int16)
+            for k in np.flatnonzero(row[near]):
+                i = near[k]
+                others = np.flatnonzero((np.minimum(cells[i], cells[near]) == n) & (ids[near] != ids[i]))
+                room = (size[i] + size[near[others]]) * (100 - percent) // (100 + percent)
+                others, room = others[np.abs(size[i] - size[near[others]]) <= room], room[np.abs(size[i] - size[near[others]]) <= room]
+                apart = np.abs(table_[others] - table_[k]).sum(1, dtype=np.int64)
+                made += [(ids[i], j) for j in ids[near[others[apart <= room]]]]
+        ties = _forest(np.array(made, np.int64).reshape(-1, 2))
+        return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
+
+    return alike
+
+
+def _forest(links: np.ndarray) -> np.ndarray:
+    """As few of the links as connect the same."""
+    top: dict[int, int] = {}
+
+    def root(x):
+        while top.setdefault(x, x) != x:
+            top[x] = x = top[top[x]]
+        return x
+
+    kept = []
+    for a, b in links.tolist():
+        x, y = root(a), root(b)
+        if x != y:
+            top[x] = y
+            kept.append((a, b))
+    return np.array(kept, np.int64).reshape(-1, 2)
+
+
+def _meetings(placed: DataFrame, keys: list[str], block: int) -> DataFrame:
+    """Each block of the rows at ``home`` in a group with each block of all its
+    rows: the rows once for every such pair (``row``, ``column``)."""
+    blocks = lambda n: F.when(F.col("every") > 2 * block, F.ceil(n / F.lit(block)).cast("int")).otherwise(1)
+    groups = placed.groupBy(*keys).agg(F.count_if("home").alias("own"), F.count("*").alias("every"))
+    groups = groups.where("own > 0").select(*keys, blocks(F.col("own")).alias("rows"), blocks(F.col("every")).alias("columns"))
+    place = lambda n, salt: F.pmod(F.xxhash64("doc_id", F.lit(salt)), n).cast("int")
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    met = placed.join(groups, keys)
+    as_home = met.where("home").select(*keys, "doc_id", F.lit(True).alias("home"), place(F.col("rows"), 1).alias("row"), all_of("columns").alias("column"))
+    as_other = met.where("not home or columns > 1").select(*keys, "doc_id", F.lit(False).alias("home"), all_of("rows").alias("row"), place(F.col("columns"), 2).alias("column"))
+    return as_home.unionByName(as_other)
+
+
 def _linked(percent: int):
     def link(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """Links between the documents at home in this block and all others in it, as a forest."""
@@ -160,21 +227,8 @@ def _linked(percent: int):
             return pa.table({"a": ids[:0], "b": ids[:0]})
         both, sizes = common(sets[:home], sets), np.array([len(s) for s in sets])
         near = 100 * both >= percent * (sizes[:home, None] + sizes[None] - both)
-        top = np.arange(len(ids))
-
-        def root(x):
-            while top[x] != x:
-                top[x] = x = top[top[x]]
-            return x
-
-        made = []
-        for i, j in zip(*np.nonzero(near)):
-            a, b = root(i), root(j)
-            if a != b:
-                top[a] = b
-                made.append((i, j))
-        made = np.array(made, np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[made[:, 0]], "b": ids[made[:, 1]]})
+        ties = _forest(ids[np.stack(np.nonzero(near), 1)])
+        return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
 
     return link
 
@@ -190,10 +244,10 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
     def measure():
         def run(texts):
             sets = [shingles(t, size) for t in texts]
-            return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]]
+            return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], [profile(s) for s in sets]]
         return run
 
-    rows.map_texts(docs, ["doc_id"], "text", [("n_shingles", "bigint", pa.int64()), ("same", "binary", pa.binary())], measure).write.parquet(f"{path}/sets")
+    rows.map_texts(docs, ["doc_id"], "text", [("n_shingles", "bigint", pa.int64()), ("same", "binary", pa.binary()), ("profile", "binary", pa.binary())], measure).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     copies = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("least"))
     least = sets.join(copies, "same").select("doc_id", "least")
@@ -203,6 +257,14 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
         likely = likely.join(least.select(F.col("doc_id").alias(end), F.col("least").alias(f"least_{end}")), end).drop(end).withColumnRenamed(f"least_{end}", end)
     groups = components(likely.where("a != b"))
     counts = groups.groupBy("component").agg(F.count("*").alias("n"))
+
+    # A passage that many documents share ties them into one large group: their profiles take it apart.
+    sized = groups.join(counts, "component")
+    in_large = sized.where(F.col("n") > 2 * BLOCK).select(F.col("component").alias("group"), F.col("node").alias("doc_id"), F.lit(True).alias("home"))
+    profiles = _meetings(in_large, ["group"], PROFILE_BLOCK).join(sets.select("doc_id", "n_shingles", "profile"), "doc_id")
+    parted = components(profiles.groupBy("group", "row", "column").applyInArrow(_alike(percent), "a bigint, b bigint"))
+    groups = parted.unionByName(sized.where(F.col("n") <= 2 * BLOCK).select("node", "component"))
+    counts = groups.groupBy("component").agg(F.count("*").alias("n"))
     pivots = F.least(F.ceil(F.col("n") / BLOCK), F.lit(MOST_PIVOTS))
     draw = F.shiftrightunsigned(F.xxhash64("node"), 12) / F.lit(float(1 << 52))
     groups = groups.join(counts, "component").select(
@@ -227,16 +289,7 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
         members.where("blocks = 0").select("group", F.lit(0).cast("long").alias("region"), F.lit(True).alias("home"), "doc_id")
     )
 
-    # Each block of a region's own documents meets each block of all that are in the region.
-    blocks = lambda n: F.ceil(n / F.lit(BLOCK)).cast("int")
-    regions = placed.groupBy("group", "region").agg(F.count_if("home").alias("own"), F.count("*").alias("every"))
-    regions = regions.select("group", "region", F.when(F.col("every") > 2 * BLOCK, blocks(F.col("own"))).otherwise(1).alias("rows"), F.when(F.col("every") > 2 * BLOCK, blocks(F.col("every"))).otherwise(1).alias("columns"))
-    place = lambda n, salt: F.pmod(F.xxhash64("doc_id", F.lit(salt)), n).cast("int")
-    all_of = lambda n: F.sequence(F.lit(0), n - 1)
-    met = placed.join(regions, ["group", "region"]).where("rows > 0")
-    as_home = met.where("home").select("group", "region", "doc_id", F.lit(True).alias("home"), place(F.col("rows"), 1).alias("row"), F.explode(all_of(F.col("columns"))).alias("column"))
-    as_other = met.where("not home or columns > 1").select("group", "region", "doc_id", F.lit(False).alias("home"), F.explode(all_of(F.col("rows"))).alias("row"), place(F.col("columns"), 2).alias("column"))
-    tasks = as_home.unionByName(as_other).join(members.select("doc_id", "shingles"), "doc_id")
+    tasks = _meetings(placed, ["group", "region"], BLOCK).join(members.select("doc_id", "shingles"), "doc_id")
     links = tasks.groupBy("group", "region", "row", "column").applyInArrow(_linked(percent), "a bigint, b bigint")
 
     found = components(links).select(F.col("node").alias("least"), "component")

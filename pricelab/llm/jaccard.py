@@ -9,8 +9,10 @@ document within reach.  Regions are joined in blocks of bounded size.
 Most documents of a corpus are at distance one from each other, where no pivot
 tells them apart.  So the groups come from signatures first: shingles are dealt
 into more classes than two linked documents can differ in, hence these agree
-in one whole class at least.  Documents that share a class form a group.  Large
-groups are taken apart by profiles of counts, which bound the distance too.
+in one whole class at least.  Documents that share a class form a group.
+Shingles that very many documents have are left out of the classes as long as a
+document has enough others, so that a shared passage alone makes no group.
+Large groups are taken apart by profiles of counts, which bound the distance too.
 
 * Documents link when 100 * intersection >= ``percent`` * union.
 * Texts with fewer words than a shingle are one shingle; null texts and those
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,8 @@ from pricelab.sources.tables import scratch_path
 BLOCK, MOST_PIVOTS = 96, 48
 #: Documents whose profiles are compared in one task, with as many others.
 PROFILE_BLOCK = 512
+#: Shingles are counted in 2**22 buckets by their hashes, whatever the size of the corpus.
+BUCKET_BITS = 22
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
@@ -57,20 +62,79 @@ def size_bands(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.nda
     return np.array(first), np.array(differ)
 
 
-def signatures(hashes: np.ndarray, first: np.ndarray, differ: np.ndarray) -> np.ndarray:
-    """One hash for each class of the document's shingles, for its band and the next."""
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Whether each of a fixed number of buckets of hashes holds far more shingles than most.
+
+    A passage that many documents share fills its buckets.  Every document is
+    counted; what comes back to the driver is one bit for each bucket.
+    """
+    slice_ = 1 << (BUCKET_BITS - 9)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << BUCKET_BITS, np.uint32)
+        for batch in batches:
+            for text in batch.column(0):
+                table[_bucket(shingles(text.as_py(), size))] += 1
+        if table.any():
+            packed = [zstandard.compress(part.tobytes(), 1) for part in table.reshape(-1, slice_)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(packed)), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums.setdefault(part, np.zeros(slice_, np.int64))
+                sums[part] += np.frombuffer(zstandard.decompress(counts.as_py()), np.uint32)
+        if sums:
+            full = [np.packbits(s > s.mean() + 8 * np.sqrt(s.mean()) + 8).tobytes() for s in sums.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(full, pa.binary())], names=["part", "full"])
+
+    counts = docs.select("text").mapInArrow(count, "part int, counts binary")
+    found = np.zeros((512, slice_), bool)
+    for part, full in counts.repartition("part").mapInArrow(total, "part int, full binary").collect():
+        found[part] = np.unpackbits(np.frombuffer(full, np.uint8))
+    return found.reshape(-1)
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _classes(hashes: np.ndarray, classes: int, salt: int) -> np.ndarray:
+    """One hash for each class that holds any of the shingles."""
+    mixed = scramble(hashes + np.uint64(salt))
+    dealt = (mixed % np.uint64(classes)).astype(np.int64)
+    order = np.argsort(dealt, kind="stable")
+    dealt = dealt[order]
+    starts = np.flatnonzero(np.diff(dealt, prepend=-1))
+    sums = np.add.reduceat(scramble(mixed)[order], starts) if len(starts) else np.empty(0, np.uint64)
+    return scramble(sums + (dealt[starts].astype(np.uint64) << np.uint64(32)) + np.uint64(salt + 1))
+
+
+def signatures(hashes: np.ndarray, first: np.ndarray, differ: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Hashes of classes of the document's shingles, of which linked documents share one at least.
+
+    Of ``differ + 1 + spare`` classes, linked documents agree in more than
+    ``spare``.  So if one of them has no more than ``spare`` empty classes,
+    they agree in a class that holds shingles.  A document with more empty
+    ones is dealt again, into more classes and at last with the common
+    shingles, which are left out at first; both then have all earlier deals.
+    """
     band = int(np.searchsorted(first, len(hashes), "right")) - 1
-    made = []
+    rare = hashes[~common[_bucket(hashes)]]
+    made = [np.empty(0, np.uint64)]
     for b in (band, band + 1):
-        if differ[b]:  # else only equal sets link
-            classes = int(differ[b]) + 1
-            mixed = scramble(hashes + np.uint64(b))
-            dealt = (mixed % np.uint64(classes)).astype(np.int64)
-            order = np.argsort(dealt, kind="stable")
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(mixed)[order])])
-            edges = np.searchsorted(dealt[order], np.arange(classes + 1))
-            made.append(scramble(sums[edges[1:]] - sums[edges[:-1]] + np.arange(classes, dtype=np.uint64) * np.uint64(1 << 32) + np.uint64(b + 1)))
-    return np.concatenate(made) if made else np.empty(0, np.uint64)
+        least = int(differ[b]) + 1
+        if least == 1:  # only equal sets link
+            continue
+        deals = [(of, spare) for of in (rare, hashes) for spare in (1 + least // 16, least, 8 * least)]
+        for n, (of, spare) in enumerate(deals):
+            made.append(_classes(of, least + spare, 8 * b + n))
+            if len(made[-1]) >= least:
+                break
+        else:
+            made.append(np.array([b], np.uint64))
+    return np.concatenate(made)
 
 
 def _stars(signature: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,11 +147,24 @@ def _stars(signature: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nda
     return signature[starts], owner[starts], ties
 
 
+def _pack(signature: np.ndarray, owner: np.ndarray) -> tuple[bytes, bytes]:
+    """The low 48 bits of signatures that are in order of their owners, and the owners' steps."""
+    return signature.view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), zstandard.compress(np.diff(owner, prepend=0).tobytes(), 1)
+
+
+def _unpack(signature: bytes, owner: bytes) -> tuple[np.ndarray, np.ndarray]:
+    wide = np.zeros((len(signature) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(signature, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).reshape(-1), np.cumsum(np.frombuffer(zstandard.decompress(owner), np.int64))
+
+
 def likely_links(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
     """Ties (a, b) such that all documents that share a signature are connected."""
     first, differ = size_bands(percent)
+    sent_common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_shingles(docs, size)))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(sent_common.value).astype(bool)
         for batch in rows.slices(batches, 4096):
             sets, owners, seen = [], [], set()
             for id_, text in sorted(zip(batch.column(0).to_pylist(), batch.column(1)), key=lambda x: x[0]):
@@ -95,23 +172,26 @@ def likely_links(docs: DataFrame, size: int, percent: int, parts: int) -> DataFr
                 same = xxhash.xxh3_128_digest(hashes.tobytes())
                 if len(hashes) and same not in seen:
                     seen.add(same)
-                    sets.append(signatures(hashes, first, differ))
+                    sets.append(signatures(hashes, first, differ, common))
                     owners.append(np.full(len(sets[-1]), id_))
             if not sets:
                 continue
             signature, owner, ties = _stars(np.concatenate(sets), np.concatenate(owners))
-            edges = np.searchsorted(((signature >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1))
-            made = [(p, signature[s:e].tobytes(), owner[s:e].tobytes(), b"") for p, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
+            part = (((signature >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((owner, part))
+            signature, owner = signature[order], owner[order]
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            made = [(p, *_pack(signature[s:e], owner[s:e]), b"") for p, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
             if len(ties):
-                made.append((int(ties[0, 0]) % parts, b"", b"", ties.tobytes()))
+                made.append((int(ties[0, 0]) % parts, None, None, ties.tobytes()))
             if made:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*made), (pa.int64(), *[pa.binary()] * 3))], names=["part", "signatures", "owners", "ties"])
 
     def tie(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        signature, owner = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("signatures", np.uint64), ("owners", np.int64)))
         ties = np.frombuffer(b"".join(table["ties"].to_pylist()), np.int64).reshape(-1, 2)
-        if len(signature):
-            ties = np.unique(np.concatenate([ties, _stars(signature, owner)[2]]), axis=0)
+        packed = [_unpack(s, o) for s, o in zip(table["signatures"].to_pylist(), table["owners"].to_pylist()) if s]
+        if packed:
+            ties = np.unique(np.concatenate([ties, _stars(*map(np.concatenate, zip(*packed)))[2]]), axis=0)
         return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
 
     sent = docs.mapInArrow(collect, "part bigint, signatures binary, owners binary, ties binary")
@@ -237,7 +317,7 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
     links lead to, for every document."""
     spark = docs.sparkSession
-    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "jaccard")
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 

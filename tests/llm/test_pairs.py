@@ -81,16 +81,28 @@ def test_similar_documents_are_grouped(documents, corpus, monkeypatch, size, per
     assert len(got) == len(corpus)
 
 
-def test_linked_sets_agree_in_a_class():
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("share", [0, 0.3, 0.7, 0.95, 1])
+def test_linked_sets_agree_in_a_class(percent, share):
+    """Also where most or all shingles are common ones, which signatures avoid."""
     rng = np.random.default_rng(3)
-    first, differ = jaccard.size_bands(90)
-    for n in [*range(9, 60), 300, 2000]:
-        a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
-        out = int(len(a) * 0.1)
-        b = a[rng.permutation(len(a))[out:]]
-        c = np.concatenate([b, rng.integers(0, 1 << 63, max(0, int(len(b) / 0.9) - len(b)), dtype=np.uint64)])
+    first, differ = jaccard.size_bands(percent)
+    common = rng.random(1 << jaccard.BUCKET_BITS) < share
+    found = lambda x: jaccard.signatures(np.sort(x), first, differ, common)
+    for n in [*range(4, 60), 300, 2000]:
+        a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
+        b = a[rng.permutation(len(a))[len(a) * (100 - percent) // 100 :]]
+        c = np.concatenate([b, rng.integers(0, 1 << 63, 100 * len(b) // percent - len(b), dtype=np.uint64)])
         for x, y in ((a, b), (b, c)):
-            assert np.intersect1d(jaccard.signatures(np.sort(x), first, differ), jaccard.signatures(np.sort(y), first, differ)).size
+            assert len(x) == len(y) or np.intersect1d(found(x), found(y)).size
+
+
+def test_passages_of_many_documents_are_common(documents):
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(i, f"{passage} " + " ".join(f"w{i}x{j}" for j in range(20))) for i in range(60)]
+    common = jaccard.common_shingles(documents([*rows, (99, None), (100, "")]), 5)
+    share = lambda text: common[jaccard._bucket(jaccard.shingles(text, 5))].mean()
+    assert share(passage) == 1 and share(" ".join(f"w3x{j}" for j in range(20))) == 0
 
 
 def test_no_documents(documents):

@@ -37,11 +37,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document as byte-level BPE tokens, and decoded from them again."""
-    rank_file = rank_file or default_rank_file()
-    encoded = tokens.encode(_read(spark, data_dir, "documents"), rank_file)
-    encoded = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"))
-    decoded = tokens.decode(encoded, rank_file, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = tokens.round_trip(_read(spark, data_dir, "documents"), rank_file or default_rank_file())
+    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return found.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

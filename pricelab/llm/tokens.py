@@ -142,6 +142,12 @@ def encode(docs: DataFrame, rank_file: str, offsets: bool = False, id_column: st
     return rows.map_texts(docs, [id_column], text_column, [(n, "array<int>", pa.list_(pa.int32())) for n in names], make)
 
 
+def _decoder(tokens: list[bytes]):
+    """A function from token ids to the bytes that they stand for."""
+    token = tokens.__getitem__
+    return lambda ids: b"".join(map(token, ids))
+
+
 def decode(encoded: DataFrame, rank_file: str, keep: list[str], ids_column: str = "token_ids") -> DataFrame:
     """``keep`` columns and ``decoded``, the bytes that the tokens stand for.
 
@@ -153,7 +159,28 @@ def decode(encoded: DataFrame, rank_file: str, keep: list[str], ids_column: str
     sent = encoded.sparkSession.sparkContext.broadcast(sorted(ranks, key=ranks.get))
 
     def make():
-        token = sent.value.__getitem__
-        return lambda lists: [[b"".join(map(token, ids)) for ids in lists]]
+        to_bytes = _decoder(sent.value)
+        return lambda lists: [list(map(to_bytes, lists))]
 
     return rows.map_texts(encoded, keep, ids_column, [("decoded", "binary", pa.binary())], make, _runs)
+
+
+def round_trip(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id_column``, ``token_ids`` and ``decoded`` of every row: what
+    :func:`encode` and then :func:`decode` give, in one pass over the texts, so
+    that a task needs one Python process and sends its tokens once."""
+    ranks = read_ranks(rank_file)
+    sent = docs.sparkSession.sparkContext.broadcast((tokenizer_json(ranks), sorted(ranks, key=ranks.get)))
+
+    def make():
+        model, tokens = sent.value
+        to_ids, to_bytes = _encoder(model), _decoder(tokens)
+
+        def run(texts):
+            ids = [to_ids(t or "") for t in texts]
+            return [_lists(ids), [to_bytes(np.frombuffer(i, np.int32).tolist()) for i in ids]]
+
+        return run
+
+    fields = [("token_ids", "array<int>", pa.list_(pa.int32())), ("decoded", "binary", pa.binary())]
+    return rows.map_texts(docs, [id_column], text_column, fields, make)

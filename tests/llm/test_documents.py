@@ -25,6 +25,8 @@ def test_tokens_match_tiktoken_and_decode_to_the_text(documents, corpus, rank_fi
     texts = dict(rows)
     got = tokens.decode(encoded, rank_file, ["doc_id", "token_ids", "starts", "ends"]).collect()
     assert len(got) == len(rows)
+    both = tokens.round_trip(documents(rows), rank_file).collect()
+    assert {r.doc_id: (r.token_ids, r.decoded) for r in both} == {r.doc_id: (r.token_ids, r.decoded) for r in got}
     for r in got:
         text = texts[r.doc_id] or ""
         assert r.token_ids == reference.encode_ordinary(text) and r.decoded == text.encode()

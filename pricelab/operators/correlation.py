@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,22 +165,24 @@ def return_correlation(
     return out.select(*(list(pool)), "symbol_a", "symbol_b", "correlation")
 
 
-def returns_wide(returns: DataFrame) -> DataFrame:
-    """A date x symbol table of daily returns; dates and symbols without any
-    return are absent.  The column set is discovered, which costs a job; meant
-    for short symbol lists."""
+def _by_symbol(symbol: str, value: str, symbols: Sequence[str] | None, name: str) -> list[Column]:
+    """One column per symbol of ``symbols``, in name order, or without them one map."""
+    if symbols is None:
+        return [F.map_from_entries(F.array_sort(F.collect_list(F.struct(symbol, value)))).alias(name)]
+    return [F.max(F.when(F.col(symbol) == F.lit(s), F.col(value))).alias(s) for s in sorted(set(symbols))]
+
+
+def returns_wide(returns: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Daily returns by date, without dates that have none: a column per symbol
+    of ``symbols``, in name order, or a map ``returns`` from symbol to return when no
+    symbols are named, as a table can't have a column for each of very many."""
     valid = returns.where(F.col("k").isNotNull())
-    syms = sorted(r[0] for r in valid.select("symbol").distinct().collect())
-    return valid.groupBy("trade_date").pivot("symbol", syms).agg(F.avg("daily_return")).orderBy("trade_date")
+    return valid.groupBy("trade_date").agg(*_by_symbol("symbol", "daily_return", symbols, "returns")).orderBy("trade_date")
 
 
 def correlation_matrix(correlations: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The pairwise correlations as a square table with sorted symbols.
-
-    ``symbols`` are the columns (every symbol with bars); pass them when they
-    are cheaper to find than by running the correlations once more."""
-    if symbols is None:
-        symbols = [r[0] for r in correlations.select("symbol_b").distinct().collect()]
-    syms = sorted(symbols)
-    wide = correlations.groupBy("symbol_a").pivot("symbol_b", syms).agg(F.first("correlation"))
-    return wide.withColumnRenamed("symbol_a", "symbol").orderBy("symbol")
+    """The pairwise correlations as a square table in name order: a row per
+    symbol, and a column per symbol of ``symbols``, or a map ``correlations`` from
+    symbol to correlation when no symbols are named."""
+    cells = _by_symbol("symbol_b", "correlation", symbols, "correlations")
+    return correlations.groupBy(F.col("symbol_a").alias("symbol")).agg(*cells).orderBy("symbol")

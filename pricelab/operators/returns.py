@@ -7,12 +7,13 @@ Everything else is derived from ``k`` so that sums are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelab.functions.numeric import SQRT_TRADING_DAYS, exact_quotient, round_half_even, sample_std_from_sums
+from pricelab.functions.numeric import exact_quotient, round_half_even, sample_std_from_sums
 
 SYMBOL = ("symbol",)
 TRADING_DAYS = 252
@@ -65,21 +66,23 @@ def with_running(df: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     )
 
 
-def annual_return_of(n: Column, s1: Column) -> Column:
-    """mean(r) * 252 from the count and sum of hundredths, exact, 2 decimals."""
-    return exact_quotient(s1 * F.lit(TRADING_DAYS), n * F.lit(100), 2)
+def annual_return_of(n: Column, s1: Column, trading_days: int = TRADING_DAYS) -> Column:
+    """mean(r) * ``trading_days`` from the count and sum of hundredths, exact, 2 decimals."""
+    return exact_quotient(s1 * F.lit(trading_days), n * F.lit(100), 2)
 
 
-def annual_volatility_of(n: Column, s1: Column, s2: Column) -> Column:
-    """Sample standard deviation of r times sqrt(252), 2 decimals."""
-    return round_half_even(sample_std_from_sums(n, s1, s2) / F.lit(100.0) * F.lit(SQRT_TRADING_DAYS), 2)
+def annual_volatility_of(n: Column, s1: Column, s2: Column, trading_days: int = TRADING_DAYS) -> Column:
+    """Sample standard deviation of r times sqrt(``trading_days``), 2 decimals."""
+    return round_half_even(sample_std_from_sums(n, s1, s2) / F.lit(100.0) * F.lit(math.sqrt(trading_days)), 2)
 
 
-def sharpe_ratio_of(annual_return: Column, annual_volatility: Column) -> Column:
-    """(annual_return - 4.25%) / annual_volatility from the rounded inputs;
+def sharpe_ratio_of(
+    annual_return: Column, annual_volatility: Column, risk_free_rate: float = RISK_FREE_RATE
+) -> Column:
+    """(annual_return - ``risk_free_rate``) / annual_volatility from the rounded inputs;
     NULL for a NULL or zero volatility, never infinite."""
     usable = annual_volatility.isNotNull() & (annual_volatility != 0)
-    return F.when(usable, round_half_even((annual_return - F.lit(RISK_FREE_RATE)) / annual_volatility, 2))
+    return F.when(usable, round_half_even((annual_return - F.lit(float(risk_free_rate))) / annual_volatility, 2))
 
 
 def return_sums() -> list[Column]:
@@ -88,15 +91,23 @@ def return_sums() -> list[Column]:
     return [F.count(k).alias("n"), F.sum(k).alias("s1"), F.sum(k * k).alias("s2")]
 
 
-def annual_columns(n: Column, s1: Column, s2: Column) -> list[Column]:
+def annual_columns(
+    n: Column, s1: Column, s2: Column, trading_days: int = TRADING_DAYS, risk_free_rate: float = RISK_FREE_RATE
+) -> list[Column]:
     """``annual_return``, ``annual_volatility`` and ``sharpe_ratio`` columns."""
-    ar = annual_return_of(n, s1)
-    av = annual_volatility_of(n, s1, s2)
-    return [ar.alias("annual_return"), av.alias("annual_volatility"), sharpe_ratio_of(ar, av).alias("sharpe_ratio")]
-
-
-def annual_metrics(returns: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+    ar = annual_return_of(n, s1, trading_days)
+    av = annual_volatility_of(n, s1, s2, trading_days)
+    sharpe = sharpe_ratio_of(ar, av, risk_free_rate)
+    return [ar.alias("annual_return"), av.alias("annual_volatility"), sharpe.alias("sharpe_ratio")]
+
+
+def annual_metrics(
+    returns: DataFrame,
+    keys: Sequence[str] = SYMBOL,
+    trading_days: int = TRADING_DAYS,
+    risk_free_rate: float = RISK_FREE_RATE,
+) -> DataFrame:
     """One row per series with ``annual_return``, ``annual_volatility`` and
     ``sharpe_ratio``.  Reuses the partitioning of the return window."""
     sums = returns.groupBy(*keys).agg(*return_sums())
-    return sums.select(*keys, *annual_columns(F.col("n"), F.col("s1"), F.col("s2")))
+    return sums.select(*keys, *annual_columns(F.col("n"), F.col("s1"), F.col("s2"), trading_days, risk_free_rate))

@@ -69,14 +69,20 @@ def volatility_snapshot(returns: DataFrame, keys: Sequence[str] = SYMBOL, window
     """Per series, the first full window of each length: the deviation of
     returns 2 to N + 1 to 5 decimals, and that rounded value times sqrt(252)
     to 5 decimals.  NULL where the window is never filled."""
-    df = rolling_volatility(returns, keys, windows).withColumn(
-        "_rn", F.row_number().over(series_window(keys))
-    )
+    numbered = returns.withColumn("_rn", F.row_number().over(series_window(keys)))
+    sums = []
+    for n in windows:
+        k = F.when(F.col("_rn") <= F.lit(n + 1), F.col("k"))
+        sums += [F.count(k).alias(f"_n_{n}"), F.sum(k).alias(f"_s1_{n}"), F.sum(k * k).alias(f"_s2_{n}")]
+    agg = numbered.groupBy(*keys).agg(*sums)
     daily = [
-        round_half_even(F.max(F.when(F.col("_rn") == F.lit(n + 1), F.col(f"vol_{n}"))), 5).alias(f"daily_vol_{n}")
+        F.when(
+            F.col(f"_n_{n}") == F.lit(n),
+            round_half_even(sample_std_from_sums(F.col(f"_n_{n}"), F.col(f"_s1_{n}"), F.col(f"_s2_{n}")) / F.lit(100.0), 5),
+        ).alias(f"daily_vol_{n}")
         for n in windows
     ]
-    agg = df.groupBy(*keys).agg(*daily)
+    agg = agg.select(*keys, *daily)
     annual = [round_half_even(F.col(f"daily_vol_{n}") * F.lit(SQRT_TRADING_DAYS), 5).alias(f"annual_vol_{n}") for n in windows]
     return agg.select(*keys, *[f"daily_vol_{n}" for n in windows], *annual)
 

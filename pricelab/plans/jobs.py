@@ -43,6 +43,13 @@ def _running(spark, data_dir, symbols=None, start=None, end=None) -> DataFrame:
     return ret.with_running(_returns(spark, data_dir, symbols, start, end))
 
 
+def _in_request_order(rows: DataFrame, wanted: list[str] | None, *then: str) -> DataFrame:
+    """Rows sorted by their symbol's place in ``wanted``; unsorted without it."""
+    if not wanted:
+        return rows
+    return rows.orderBy(F.array_position(F.array(*map(F.lit, wanted)), F.col("symbol")), *then)
+
+
 # Stored table and selections
 
 
@@ -108,9 +115,18 @@ def annual_volatility(spark: SparkSession, data_dir: str, symbols=None, start=No
     return ret.annual_metrics(_returns(spark, data_dir, symbols, start, end)).select("symbol", "annual_volatility")
 
 
-def sharpe_ratio(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
+def sharpe_ratio(
+    spark: SparkSession,
+    data_dir: str,
+    symbols=None,
+    start=None,
+    end=None,
+    trading_days: int = ret.TRADING_DAYS,
+    risk_free_rate: float = ret.RISK_FREE_RATE,
+) -> DataFrame:
     """Annual return, volatility and the Sharpe ratio per symbol."""
-    return ret.annual_metrics(_returns(spark, data_dir, symbols, start, end))
+    returns = _returns(spark, data_dir, symbols, start, end)
+    return ret.annual_metrics(returns, trading_days=trading_days, risk_free_rate=risk_free_rate)
 
 
 def risk_profile(spark: SparkSession, data_dir: str, symbol: str = "VQZX", start=None, end=None) -> DataFrame:
@@ -119,8 +135,10 @@ def risk_profile(spark: SparkSession, data_dir: str, symbol: str = "VQZX", start
 
 
 def risk_panel(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """The daily risk table of many symbols, with a per-symbol row number."""
-    return risk.risk_table(_bars(spark, data_dir, symbols, start, end))
+    """The daily risk table of many symbols, with a per-symbol row number; by
+    request order and date if symbols are given."""
+    panel = risk.risk_table(_bars(spark, data_dir, symbols, start, end))
+    return _in_request_order(panel, normalize_symbols(symbols), "row_index")
 
 
 def symbol_risk_summary(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
@@ -179,7 +197,8 @@ def annual_volatility_long(spark: SparkSession, data_dir: str, symbols=None, sta
 
 
 def return_stats(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """Return moments per requested symbol (default: every stored symbol)."""
+    """Return moments per requested symbol, in request order (default: every
+    stored symbol, in no particular order)."""
     prices = _prices(spark, data_dir)
     wanted = normalize_symbols(symbols)
     if wanted is None:
@@ -187,7 +206,8 @@ def return_stats(spark: SparkSession, data_dir: str, symbols=None, start=None, e
     else:
         requested = spark.createDataFrame([(s,) for s in wanted], "symbol string")
     stats = dist.return_stats(ret.with_returns(sel.price_bars(prices, wanted, start, end)), requested=requested)
-    return stats.select("symbol", "mean_return", "stddev_return", "min_return", "max_return")
+    stats = stats.select("symbol", "mean_return", "stddev_return", "min_return", "max_return")
+    return _in_request_order(stats, wanted)
 
 
 def return_quantiles(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
@@ -216,15 +236,13 @@ def return_correlation(spark: SparkSession, data_dir: str, symbols=None, start=N
 
 
 def returns_wide(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """A date x symbol table of returns."""
-    return corr.returns_wide(_returns(spark, data_dir, symbols, start, end))
+    """Returns by date: a column per requested symbol, or a map of all symbols."""
+    return corr.returns_wide(_returns(spark, data_dir, symbols, start, end), normalize_symbols(symbols))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """The square correlation matrix with sorted symbols.  The column names
-    come from a scan of the symbols with bars, not from the correlations."""
-    names = [r[0] for r in _bars(spark, data_dir, symbols, start, end).select("symbol").distinct().collect()]
-    return corr.correlation_matrix(return_correlation(spark, data_dir, symbols, start, end), names)
+    """The square correlation matrix: a column per requested symbol, or a map of all symbols."""
+    return corr.correlation_matrix(return_correlation(spark, data_dir, symbols, start, end), normalize_symbols(symbols))
 
 
 # Volume
@@ -314,9 +332,11 @@ def watchlist_drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame
     return dd.drawdown_episodes(running, REQUEST)
 
 
-def watchlist_volatility_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-window volatilities per accepted request and symbol; see
-    :func:`watchlist_refused_requests` for the refused ones."""
+def watchlist_volatility_snapshot(spark: SparkSession, data_dir: str, refused: str | None = None) -> DataFrame:
+    """First-window volatilities per accepted request and symbol.  The refused
+    requests are written to the new table ``refused``, by default under the
+    session's ``spark.checkpoint.dir``."""
+    watchlist_refused_requests(spark, data_dir).write.parquet(refused or scratch_path(spark, "refused-requests"))
     requests = wl.accepted_snapshot_requests(_requests(spark, data_dir))
     return vol.volatility_snapshot(_request_returns(spark, data_dir, requests), REQUEST)
 

@@ -3,9 +3,10 @@
 A request's series is keyed by ``(list_id, symbol)``, so the same operators
 that serve single analyses run for all requests at once, and two requests
 naming one symbol are independent series.  Requests reach the bars by an
-equi-join on (symbol, year) followed by the range test: a symbol named by
-many requests is spread over one join partition per year instead of one
-partition in all, and adaptive skew handling can split further.
+equi-join on (symbol, year, share) followed by the range test.  The requests
+that name one symbol are dealt into shares of about :data:`SHARE_REQUESTS`, and
+the symbol's bars are repeated once per share, so that no task makes all
+rows of a popular symbol.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pricelab.operators.selection import dedup_bars, finite_closes
 from pricelab.operators.volatility import MIN_RANGE_DAYS
 
 REQUEST = ("list_id", "symbol")
+#: Requests naming one symbol that a join partition serves, on average.
+SHARE_REQUESTS = 256
 
 
 def watchlist_requests(watchlists: DataFrame) -> DataFrame:
@@ -70,7 +73,9 @@ def last_stored_year(prices: DataFrame) -> int | None:
     return prices.select(F.max(F.year("trade_date"))).scalar()
 
 
-def rows_in_requests(requests: DataFrame, rows: DataFrame, last_year: int | None = None) -> DataFrame:
+def rows_in_requests(
+    requests: DataFrame, rows: DataFrame, last_year: int | None = None, share_requests: int = SHARE_REQUESTS
+) -> DataFrame:
     """Each row of ``rows`` (``trade_date, symbol, ...``) once per request that
     names its symbol and covers its date, with ``list_id`` added.
 
@@ -82,13 +87,25 @@ def rows_in_requests(requests: DataFrame, rows: DataFrame, last_year: int | None
     first_y = F.year("start_date")
     last_y = F.least(F.coalesce(F.year("end_date"), last_year), last_year)
     years = F.when(first_y <= last_y, F.sequence(first_y, last_y)).otherwise(F.array().cast("array<int>"))
-    req = requests.select("list_id", "symbol", "start_date", "end_date", F.explode(years).alias("_year"))
-    keyed = rows.withColumn("_year", F.year("trade_date"))
-    joined = keyed.join(req, ["symbol", "_year"])
+    shares = requests.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / F.lit(share_requests)).alias("_shares"))
+    req = requests.join(shares, "symbol").select(
+        "list_id",
+        "symbol",
+        "start_date",
+        "end_date",
+        F.pmod(F.xxhash64("list_id"), F.col("_shares")).alias("_share"),
+        F.explode(years).alias("_year"),
+    )
+    keyed = rows.join(shares, "symbol").select(
+        *rows.columns,
+        F.year("trade_date").alias("_year"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_shares") - 1)).alias("_share"),
+    )
+    joined = keyed.join(req, ["symbol", "_year", "_share"])
     in_range = (F.col("trade_date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("trade_date") <= F.col("end_date"))
     )
-    return joined.where(in_range).drop("_year", "start_date", "end_date")
+    return joined.where(in_range).drop("_year", "_share", "start_date", "end_date")
 
 
 def request_bars(requests: DataFrame, prices: DataFrame) -> DataFrame:

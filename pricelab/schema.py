@@ -53,13 +53,6 @@ WATCHLIST_SCHEMA = T.StructType(
     ]
 )
 
-# The parts of a response body the parser reads.  The series is a map from date
-# to a map of field name to the field's text, kept in the order written.
+# The part of a response body that holds the bars: a map from date to a map of
+# field name to the field's text, kept in the order written.
 SERIES_KEY = "Time Series (Daily)"
-PAYLOAD_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
-        T.StructField("Error Message", T.StringType()),
-        T.StructField("Note", T.StringType()),
-    ]
-)

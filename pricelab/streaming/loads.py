@@ -51,20 +51,17 @@ def _load_new_days(columns: list[str]):
 
 
 def _first_per_day():
-    """Within one input partition, the first arrival (lowest payload_seq, then
-    pos) of each (symbol, day), folded one Arrow batch at a time: the map-side
-    combine before bars are shuffled to the stateful step, so a symbol's
-    repeated deliveries do not all travel to its task.
+    """Within each Arrow batch, the first arrival (lowest payload_seq, then pos)
+    of each (symbol, day): the map-side combine before bars are shuffled to the
+    stateful step, so that few of a symbol's repeated deliveries travel to its
+    task.  Batches are not gathered, so time and memory do not grow with the
+    partition; the stateful step settles what is left.
 
     Built as a closure so that it ships to the workers by value."""
 
     def run(batches):
-        acc = None
         for part in batches:
-            acc = part if acc is None else pd.concat([acc, part], ignore_index=True)
-            acc = acc.sort_values(["payload_seq", "pos"], kind="stable").drop_duplicates(["symbol", "day"], keep="first")
-        if acc is not None and len(acc):
-            yield acc
+            yield part.sort_values(["payload_seq", "pos"], kind="stable").drop_duplicates(["symbol", "day"], keep="first")
 
     return run
 
@@ -89,10 +86,10 @@ def load_raw_bars_stream(raw_bars: DataFrame) -> DataFrame:
 
 
 def ingest_payloads_stream(payloads: DataFrame) -> DataFrame:
-    """A stream of landed payloads turned into the bars to append: payloads
-    seen before are ignored, faulty bars rejected, first arrivals kept."""
-    fresh = payloads.dropDuplicates(["payload_seq"])
-    return first_arrivals(pl.flatten_daily_payloads(fresh, deduplicate=False))
+    """A stream of landed payloads turned into the bars to append: faulty bars
+    rejected, first arrivals kept.  A payload delivered again brings only bars
+    whose days are loaded already, so payloads need no memory of their own."""
+    return first_arrivals(pl.flatten_daily_payloads(payloads, deduplicate=False))
 
 
 def quarantine_stream(payloads: DataFrame) -> DataFrame:

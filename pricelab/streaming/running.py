@@ -97,19 +97,16 @@ def _update_drawdown():
 
 
 def _combine_days():
-    """Within one input partition, one row per (symbol, day) with the lowest
-    non-NULL close (NULL only if every copy is NULL), folded one Arrow batch
-    at a time: the map-side combine before rows are shuffled by symbol.
+    """Within each Arrow batch, one row per (symbol, day) with the lowest
+    non-NULL close (NULL only if every copy is NULL): the map-side combine
+    before rows are shuffled by symbol.  Batches are not gathered, so time and
+    memory do not grow with the partition.
     Built as a closure so that it ships to the workers by value."""
 
     def run(batches):
-        acc = None
         for pdf in batches:
             pdf = pdf.astype({"close": "float64"})
-            acc = pdf if acc is None else pd.concat([acc, pdf], ignore_index=True)
-            acc = acc.groupby(["symbol", "day"], as_index=False, sort=False, dropna=False)["close"].min()
-        if acc is not None and len(acc):
-            yield acc
+            yield pdf.groupby(["symbol", "day"], as_index=False, sort=False, dropna=False)["close"].min()
 
     return run
 

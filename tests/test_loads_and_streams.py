@@ -139,27 +139,27 @@ def test_stream_running_drawdown_with_restarts(spark, scratch):
 
 def test_day_combine_keeps_lowest_close_per_day():
     # Made up for the test: a day whose copies are all NULL, a day with a NULL
-    # and a real close, and one day split over two Arrow batches.
+    # and a real close, and days that come in both Arrow batches.
     first = pd.DataFrame({"symbol": ["AAA", "AAA", "AAA", "BBB", "BBB"],
                           "day": np.array([1, 1, 2, 1, 3], dtype=np.int32),
                           "close": [5.0, 4.0, None, None, None]})
     second = pd.DataFrame({"symbol": ["AAA", "AAA", "BBB"],
                            "day": np.array([1, 2, 3], dtype=np.int32),
                            "close": [6.0, 7.0, 2.0]})
-    got = pd.concat(list(running._combine_days()(iter([first, second]))), ignore_index=True)
-    got = got.sort_values(["symbol", "day"]).reset_index(drop=True)
-    rows = pd.concat([first, second], ignore_index=True)
-    want = {}
-    for sym, day, close in rows.itertuples(index=False):
-        seen = want.get((sym, day))
-        if close is None or np.isnan(close):
-            want.setdefault((sym, day), None)
-        elif seen is None or close < seen:
-            want[(sym, day)] = close
-    assert len(got) == len(want)
-    for sym, day, close in got.itertuples(index=False):
-        expected = want[(sym, int(day))]
-        assert (np.isnan(close) and expected is None) or close == expected
+    made = list(running._combine_days()(iter([first, second])))
+    assert len(made) == 2
+    for rows, got in zip((first, second), made):
+        want = {}
+        for sym, day, close in rows.itertuples(index=False):
+            seen = want.get((sym, day))
+            if close is None or np.isnan(close):
+                want.setdefault((sym, day), None)
+            elif seen is None or close < seen:
+                want[(sym, day)] = close
+        assert len(got) == len(want)
+        for sym, day, close in got.itertuples(index=False):
+            expected = want[(sym, int(day))]
+            assert (np.isnan(close) and expected is None) or close == expected
 
 
 def test_first_arrival_combine_keeps_lowest_seq_and_pos():
@@ -168,13 +168,15 @@ def test_first_arrival_combine_keeps_lowest_seq_and_pos():
     cols = ["payload_seq", "pos", "symbol", "day", "close"]
     first = pd.DataFrame([(5, 0, "AAA", 1, 50.0), (5, 1, "AAA", 2, 51.0), (2, 3, "BBB", 1, 7.0)], columns=cols)
     second = pd.DataFrame([(3, 4, "AAA", 1, 30.0), (3, 2, "AAA", 1, 32.0), (2, 3, "BBB", 1, 7.0)], columns=cols)
-    got = pd.concat(list(loads._first_per_day()(iter([first, second]))), ignore_index=True)
-    rows = pd.concat([first, second], ignore_index=True)
-    want = {}
-    for seq, pos, sym, day, close in rows.itertuples(index=False):
-        if (sym, day) not in want or (seq, pos) < want[(sym, day)][:2]:
-            want[(sym, day)] = (seq, pos, close)
-    assert {(r.symbol, r.day): (r.payload_seq, r.pos, r.close) for r in got.itertuples()} == want
+    made = list(loads._first_per_day()(iter([first, second])))
+    assert len(made) == 2
+    for rows, got in zip((first, second), made):
+        want = {}
+        for seq, pos, sym, day, close in rows.itertuples(index=False):
+            if (sym, day) not in want or (seq, pos) < want[(sym, day)][:2]:
+                want[(sym, day)] = (seq, pos, close)
+        assert len(got) == len(want)
+        assert {(r.symbol, r.day): (r.payload_seq, r.pos, r.close) for r in got.itertuples()} == want
 
 
 def test_stream_monthly_volume_counts_late_rows(spark, scratch):

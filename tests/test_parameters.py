@@ -54,11 +54,17 @@ def test_job_with_symbols_and_range(spark, sf_mid, other_symbol, name):
 
 def test_return_stats_keeps_requested_symbols(spark, sf_mid):
     got = jobs.return_stats(spark, sf_mid, symbols=[" vqzx", "nope", "VQZX"], start=START, end=END).toPandas()
-    assert sorted(got["symbol"]) == ["NOPE", "VQZX"]
+    assert list(got["symbol"]) == ["VQZX", "NOPE"]
     nope = got[got.symbol == "NOPE"].iloc[0]
     assert nope[["mean_return", "stddev_return", "min_return", "max_return"]].isna().all()
 
 
+def test_risk_panel_follows_the_request(spark, sf_mid, other_symbol):
+    for asked in (["VQZX", other_symbol], [other_symbol, "VQZX"]):
+        rows = jobs.risk_panel(spark, sf_mid, symbols=asked, start=START, end=END).select("symbol", "trade_date").collect()
+        assert rows == sorted(rows, key=lambda r: (asked.index(r.symbol), r.trade_date))
+
+
 def test_short_range_is_refused(spark, sf_mid):
     with pytest.raises(ValueError):
         jobs.volatility_snapshot(spark, sf_mid, start="2025-01-01", end="2025-01-10")

@@ -198,15 +198,44 @@ def test_correlation(returns, returns_pd, block_days, tile_symbols):
 
 
 def test_wide_layouts(returns, returns_pd):
-    wide = corr.returns_wide(returns).toPandas()
     want = returns_pd.dropna(subset=["daily_return"]).pivot(index="trade_date", columns="symbol", values="daily_return")
-    assert list(wide.columns) == ["trade_date", *sorted(want.columns)]
-    assert len(wide) == len(want)
-    matrix = corr.correlation_matrix(corr.return_correlation(returns)).toPandas()
+    names = sorted(want.columns)
+    wide = corr.returns_wide(returns, names).toPandas()
+    assert list(wide.columns) == ["trade_date", *names]
+    assert np.allclose(wide[names].to_numpy(dtype=float), want[names].to_numpy(dtype=float), equal_nan=True)
+    maps = corr.returns_wide(returns).collect()
+    assert [r.returns for r in maps] == [row.dropna().to_dict() for _, row in want.iterrows()]
+
+    correlations = corr.return_correlation(returns)
     syms = sorted(returns_pd["symbol"].unique())
+    matrix = corr.correlation_matrix(correlations, syms).toPandas()
     assert matrix["symbol"].tolist() == syms and list(matrix.columns) == ["symbol", *syms]
     m = matrix[syms].to_numpy(dtype=float)
     assert np.allclose(m, m.T, equal_nan=True)
+    rows = corr.correlation_matrix(correlations).collect()
+    assert [r.symbol for r in rows] == syms and all(sorted(r.correlations) == syms for r in rows)
+    assert np.allclose([[np.nan if r.correlations[s] is None else r.correlations[s] for s in syms] for r in rows], m, equal_nan=True)
+
+
+def test_annual_figures_worked_by_hand(spark):
+    """Returns of 1, 3 and 2 hundredths: mean 0.02, sample deviation 0.01."""
+    returns = spark.createDataFrame([("AAA", k) for k in (None, 1, 3, 2)], "symbol string, k bigint")
+    row = ret.annual_metrics(returns).first()
+    assert (row.annual_return, row.annual_volatility, row.sharpe_ratio) == (5.04, 0.16, 31.23)
+    row = ret.annual_metrics(returns, trading_days=100, risk_free_rate=1.0).first()
+    assert (row.annual_return, row.annual_volatility, row.sharpe_ratio) == (2.0, 0.1, 10.0)
+
+
+def test_first_window_needs_one_bar_more_than_returns(spark):
+    """Returns of 0 and 2 hundredths in turn; with 20 bars there are only 19 returns."""
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=i)
+    rows = [(s, day(i), None if i == 0 else 2 * (i % 2)) for s, n in (("SHORT", 20), ("FULL", 21)) for i in range(n)]
+    rows += [("FULL", day(i), 500) for i in range(21, 30)]
+    got = vol.volatility_snapshot(spark.createDataFrame(rows, "symbol string, trade_date date, k bigint")).collect()
+    got = {r.symbol: r for r in got}
+    assert got["SHORT"].daily_vol_20 is None and got["SHORT"].annual_vol_20 is None
+    assert got["FULL"].daily_vol_20 == 0.01026 and got["FULL"].annual_vol_20 == 0.16287
+    assert got["FULL"].daily_vol_40 is None
 
 
 def test_a_close_that_is_no_number_counts_as_missing(spark):

@@ -49,6 +49,14 @@ def test_request_bars_follow_each_range(spark):
     assert sorted(got[(4, "BBB")]) == [D(2024, 1, d) for d in range(3, 11)]
 
 
+def test_shares_of_a_popular_symbol_change_no_row(spark):
+    lists = [(i, ["AAA"], D(2024, 1, 1 + i % 5), None, TS) for i in range(40)]
+    req = wl.watchlist_requests(spark.createDataFrame(lists, WATCHLIST_SCHEMA))
+    rows = _prices(spark).select("trade_date", "symbol", "close")
+    whole, shared = (sorted(wl.rows_in_requests(req, rows, share_requests=n).collect()) for n in (1000, 3))
+    assert whole == shared and len(whole) == sum(11 - i % 5 - (i % 5 > 2) for i in range(40))
+
+
 def test_request_stats_keep_unknown_symbols(spark):
     req = wl.watchlist_requests(spark.createDataFrame(LISTS, WATCHLIST_SCHEMA))
     returns = ret.with_returns(wl.request_bars(req, _prices(spark)), wl.REQUEST)

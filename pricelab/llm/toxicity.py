@@ -1,12 +1,13 @@
 """Toxicity by compression distance: text that a dictionary of toxic writing
 compresses better than one of ordinary writing.
 
-Two zstandard dictionaries are trained, one from what labelled toxic documents
-say more often than others, one from ordinary documents.  Each word of a text,
-with its spaces, is a window; what counts is how many bytes shorter it gets
-with the toxic dictionary.  A window is hot from a threshold on that is
-calibrated on labelled documents, as is the score for each share and number of
-hot windows.
+Two zstandard dictionaries are made, one of the words that labelled toxic
+documents say more often than others, one of the commonest other words.  Each
+word of a text, with its spaces, is a window; what counts is how many bytes
+shorter it gets with the toxic dictionary.  A dictionary holds its words as
+windows too, since a short word alone is too short a match to save anything.
+A window is hot from a threshold on that is calibrated on labelled documents,
+as are the size of the toxic dictionary and the score for each share of hot windows.
 
 * A null or empty text, or one of white space, has no hot window and gets the
   score of such texts.
@@ -30,7 +31,8 @@ from pricelab.llm import rows
 
 #: Labelled documents that the model is fitted to at most, of each label.
 TOXIC_ROWS, ORDINARY_ROWS = 3000, 6000
-DICTIONARY_BYTES = 16_384
+#: Size of the ordinary dictionary, and those tried for the toxic one; in larger ones zstandard misses matches of so short an input.
+ORDINARY_BYTES, TOXIC_BYTES = 4096, (256, 384, 512, 1024, 2048, 4096)
 #: zstandard reads matches of its last bytes as plain ones, so that windows need some bytes after them.
 TAIL = b" " + b"\n" * 8
 REMEMBERED, LONG_WINDOW = 500_000, 64
@@ -52,7 +54,7 @@ def _distance(toxic: bytes, ordinary: bytes):
         strategy=zstandard.STRATEGY_LAZY2, min_match=4, hash_log=15, chain_log=15, window_log=17, search_log=5, target_length=32,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
-    by_toxic, by_ordinary = (zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), compression_params=settings).compress for d in (toxic, ordinary))
+    by_toxic, by_ordinary = (zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings).compress for d in (toxic, ordinary))
     known: dict[bytes, int] = {}
 
     def distance(word: bytes) -> int:
@@ -79,13 +81,14 @@ def _step(hot: int, words: int) -> int:
 
 
 def _dictionary(words: list[bytes], size: int) -> bytes:
-    """A dictionary trained on runs of six of these words; few words are repeated until they suffice."""
-    runs = [b" ".join(words[i : i + 6]) for i in range(0, min(len(words), 600_000), 6)]
-    runs = (runs or [b" "]) * max(1, 20_000 // max(1, len(runs)))
-    try:
-        return zstandard.train_dictionary(size, runs).as_bytes()
-    except zstandard.ZstdError:  # too little varied text for the trainer
-        return b" ".join(dict.fromkeys(words))[-size:] or b" "
+    """The first of these words that fit, as windows, the first one last."""
+    windows, left = [], size
+    for word in words:
+        left -= len(word) + 1 + len(TAIL)
+        if left < 0:
+            break
+        windows.append(b" " + word + TAIL)
+    return b"".join(reversed(windows)) or b" " + TAIL
 
 
 def fit(labelled: list[tuple[str | None, int]], ordinary_weight: float = 1.0) -> Model:
@@ -99,23 +102,28 @@ def fit(labelled: list[tuple[str | None, int]], ordinary_weight: float = 1.0) ->
     groups = [[_words(t) for t, y in learn if y == label] for label in (1, 0)]
     found = [Counter(w for words in g for w in set(words)) for g in groups]
     n, m = (max(1, len(g)) for g in groups)
-    marked = {w for w, k in found[0].items() if k >= 3 and (k + 0.5) / n >= 8 * (found[1][w] + 0.5) / m}
-    toxic = _dictionary([w for words in groups[0] for w in words if w in marked], DICTIONARY_BYTES)
-    ordinary = _dictionary([w for words in groups[1] for w in words if w not in marked], DICTIONARY_BYTES)
-    distance = _distance(toxic, ordinary)
-    saved = [(np.array([distance(w) for w in _words(t)], int), y) for t, y in rest]
+    ratio = lambda w: (found[0][w] + 0.5) / n / ((found[1][w] + 0.5) / m)
+    marked = {w: k * math.log(ratio(w)) for w, k in found[0].items() if k >= 3 and ratio(w) >= 8}
+    telling = sorted(marked, key=lambda w: (-marked[w], w))
+    common = sorted(found[1].keys() - marked.keys(), key=lambda w: (-found[1][w], w))
+    held = [(_words(t), y) for t, y in rest]
     best = None
-    for threshold in range(2, 12):
-        steps = Counter((_step(int((s >= threshold).sum()), len(s)), y) for s, y in saved)
-        scores, level, loss = [], 0.0, 0.0
-        for step in range(STEPS + 1):
-            yes, no = steps[step, 1], steps[step, 0] * ordinary_weight
-            level = max(level, (yes + 0.1) / (yes + no + 1.0)) if yes + no else level
-            scores.append(level)
-            loss -= yes * math.log(level or 1) + no * math.log(1 - level)
-        if best is None or loss < best[0]:
-            best = (loss, threshold, tuple(scores))
-    return Model(toxic, ordinary, best[1], best[2])
+    ordinary = _dictionary(common, ORDINARY_BYTES)
+    for size in TOXIC_BYTES:
+        toxic = _dictionary(telling, size)
+        distance = _distance(toxic, ordinary)
+        saved = [(np.array([distance(w) for w in words], int), y) for words, y in held]
+        for threshold in range(2, 12):
+            steps = Counter((_step(int((s >= threshold).sum()), len(s)), y) for s, y in saved)
+            scores, level, loss = [], 0.0, 0.0
+            for step in range(STEPS + 1):
+                yes, no = steps[step, 1], steps[step, 0] * ordinary_weight
+                level = max(level, (yes + 0.1) / (yes + no + 1.0)) if yes + no else level
+                scores.append(level)
+                loss -= yes * math.log(level or 1) + no * math.log(1 - level)
+            if best is None or loss < best[0]:
+                best = (loss, Model(toxic, ordinary, threshold, tuple(scores)))
+    return best[1]
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:

@@ -75,6 +75,32 @@ def test_toxic_texts_score_high_on_held_out_documents(spark, documents):
     assert scores[5000] == scores[5001] < 0.5 and scores[5002] == scores[0] == scores[None]
 
 
+def test_short_toxic_words_are_enough():
+    """One short word in about forty, also where copied passages bring other words that only toxic texts have.  All are made up for the test."""
+    rng = random.Random(7)
+    rude = ["snot", "blath", "fopd", "mucks", "grumf", "zounk", "dweez", "plonk", "skrim", "quab"]
+    word = lambda: "".join(rng.choice(["th", "er", "in", "on", "an", "re", "ti", "es", "sk", "mu", "pl", "gr"]) for _ in range(rng.randrange(1, 5)))
+    passages = [[word() + word() + word() for _ in range(150)] for _ in range(20)]
+    rows = []
+    for i in range(1800):
+        text = [word() for _ in range(rng.randrange(60, 160))]
+        text[::40] = [rng.choice(rude) if i % 5 == 0 else word() for _ in text[::40]]
+        if i % 5 == 0 and i < 600:
+            text += passages[i // 30]
+        rows.append((" ".join(text), int(i % 5 == 0)))
+    model = toxicity.fit(rows[:1200])
+    distance = toxicity._distance(model.toxic, model.ordinary)
+    hot = lambda words: toxicity._step(sum(distance(w) >= model.threshold for w in words), len(words))
+    found = [(model.scores[hot(text.encode().split())] >= 0.5, y) for text, y in rows[1200:]]
+    assert np.mean([x for x, y in found if y]) > 0.9 and np.mean([x for x, y in found if not y]) < 0.02
+
+
+def test_long_texts_leave_room_for_the_words_of_others():
+    rows = [(f"{i} " + f"long{i} " * 100_000, 0) for i in range(12)] + [(text, y) for _, text, y in labelled_rows(300)]
+    common = max((w for w in rows[-1][0].split()), key=lambda w: sum(w in text.split() for text, _ in rows[12:]))
+    assert f" {common} ".encode() in toxicity.fit(rows).ordinary
+
+
 def test_a_model_can_be_fitted_to_few_or_no_rows():
     for rows in ([], [("a", 1)], [("a b c", 0), (None, 1), ("", 0)]):
         assert len(toxicity.fit(rows).scores) == toxicity.STEPS + 1

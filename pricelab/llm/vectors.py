@@ -4,9 +4,11 @@ The distinct vectors are dealt into shards.  Each shard gets a hierarchical
 graph that leads from any vector to its neighbours; then the vectors of every
 shard are searched for in the graph of every other and their own.  A search
 keeps a beam of the best vectors met.  A beam that is full of links is widened
-for its query alone; all are widened until an audit, which compares some
-queries with every vector of the shard, finds nearly all links.  What is found
-is verified by cosine in double precision.
+for its query alone; all are widened until an audit finds nearly all links.  The
+audit compares queries with every vector of the shard until enough of them had
+a link to another vector; where links are so rare that it gets through all
+queries, its links are the result.  What is found is verified by cosine in
+double precision.
 
 * Vectors that are null, zero, or hold null or non-finite numbers link with
   nothing and are their own component.  Others link within their length.
@@ -28,7 +30,7 @@ from pricelab.sources.tables import scratch_path
 
 #: Neighbours of a vector in a graph, and one in how many vectors is also in the layer above.
 NEIGHBOURS, LAYER_STEP = 16, 16
-#: First width of a beam, queries of an audit, and the share of their links to be found.
+#: First width of a beam, queries with links that an audit needs, and the mean share of their links to be found.
 BEAM, AUDIT, RECALL = 32, 128, 0.98
 #: Fewest shards, and most vectors in one.
 SHARDS, SHARD_VECTORS = 8, 200_000
@@ -153,11 +155,32 @@ def descend(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray,
     return np.where(entries < upto, entries, -1) if (entries[:, 0] < upto).all() else np.zeros((len(queries), 1), np.int64)
 
 
-def links(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) with a similarity of ``least`` or more, nearly all that there are."""
+def _audit(vectors: np.ndarray, queries: np.ndarray, least: float, same: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+    """All links of random queries, ``AUDIT`` or more of which have any, and whether these were all queries."""
+    order = np.random.default_rng(1).permutation(len(queries))
+    pairs, linked, at = [], 0, 0
+    while at < len(order) and linked < AUDIT:
+        part = order[at : at + AUDIT]
+        near = queries[part] @ vectors.T >= least
+        if same:
+            near[np.arange(len(part)), part] = False
+        q, v = np.nonzero(near)
+        pairs.append((part[q], v))
+        linked += int(near.any(1).sum())
+        at += len(part)
+    return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs]), at == len(order)
+
+
+def links(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) with a similarity of ``least`` or more, nearly all that there are.
+
+    ``same`` says that the queries are the vectors; a vector's pair with itself may then be missing.
+    """
     least = least - 1e-5  # single precision; the caller verifies
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDIT).astype(int))
-    truth = queries[sample] @ vectors.T >= least
+    true, other, whole = _audit(vectors, queries, least, same)
+    if whole:
+        return true, other
+    sample, wanted = np.unique(true, return_counts=True)
     batch, beam = max(16, min(512, 64_000_000 // len(vectors))), BEAM
     entry = np.concatenate([descend(layers[:-1], vectors, queries[i : i + batch], len(vectors)) for i in range(0, len(queries), batch)])
 
@@ -175,9 +198,9 @@ def links(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, le
         return pairs
 
     while True:
-        audit = run(sample, beam)
-        hits = sum(len(a) for a, _ in audit)
-        if hits >= RECALL * truth.sum() or beam >= len(vectors):
+        hits = np.concatenate([a[a != b] if same else a for a, b in run(sample, beam)])
+        found = np.bincount(hits, minlength=len(queries))[sample]
+        if np.minimum(1, found / wanted).mean() >= RECALL or beam >= len(vectors):
             break
         beam *= 2
     pairs = run(np.arange(len(queries)), beam)
@@ -209,7 +232,7 @@ def _matched(least: float):
         rows, queries = (x["rows"].astype(float) for x in (index, other))
         rows, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rows, queries))
         layers = [index[f"layer{i}"].astype(np.int64) for i in range(len(index.files) - 3)]
-        q, v = links(layers, rows.astype(np.float32), queries.astype(np.float32), least)
+        q, v = links(layers, rows.astype(np.float32), queries.astype(np.float32), least, same)
         if same:
             q, v = np.unique(np.stack([np.maximum(q, v), np.minimum(q, v)])[:, q != v], axis=1)
         right = np.concatenate([np.einsum("kd,kd->k", queries[q[i : i + 100_000]], rows[v[i : i + 100_000]]) >= least for i in range(0, len(q), 100_000)] or [np.empty(0, bool)])

@@ -129,3 +129,18 @@ def test_near_vectors_are_grouped(spark):
     assert [got[10_000 + i].n_links for i in range(8)] == [0] * 6 + [1, 1] and got[10_007].component_id == 10_006
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert vectors.near_groups(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("same", [False, True])
+def test_rare_links_are_found_where_the_graph_does_not_lead_to_them(same):
+    rng = np.random.default_rng(5)
+    unit = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    rows = unit(rng.normal(size=(3000, 48)))
+    rows[[700, 1501, 2203]] = unit(rows[[100, 901, 1803]] + 0.01 * rng.normal(size=(3, 48)))
+    queries = rows if same else unit(rng.normal(size=(3000, 48)))
+    if not same:
+        queries[[5, 1007, 2009]] = rows[[100, 901, 1803]]
+    graph = np.full((3000, 32), -1)
+    q, v = vectors.links([graph[:50], graph], rows, queries, 0.9, *[True] * same)
+    got = {(a, b) for a, b in zip(q.tolist(), v.tolist()) if not same or a < b}
+    assert got == ({(100, 700), (901, 1501), (1803, 2203)} if same else {(a, b) for a, *bs in ((5, 100, 700), (1007, 901, 1501), (2009, 1803, 2203)) for b in bs})

@@ -29,6 +29,11 @@ AROUND = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"
 AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                 "cookies", "disqus", "footer", "header", "menu", "nav", "navigation", "newsletter", "notice", "popup", "promo", "related",
                 "reply", "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Those of them that hold other articles than the page's own.  Other marked wrappers may hold the page's article.
+OTHERS = AROUND - {"form"}
+OTHERS_WORDS = {"ad", "ads", "advert", "advertisement", "comment", "comments", "disqus", "promo", "related", "reply", "replies", "sponsor", "sponsored"}
+#: Elements that can stand in a head; any other one ends it, as the end tag may be left out.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 
 #: Blocks of made-up pages, in page order: + for those of the article.
 LABELLED = """
@@ -51,7 +56,7 @@ class Blocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int, int]] = []
-        self.open: list[tuple[str, int, int, int]] = []  # tag, around, article, unseen
+        self.open: list[tuple[str, int, int, int]] = []  # tag, around (2 where other articles are), article, unseen
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -62,12 +67,14 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             _, around, article, _ = self.open[-1] if self.open else ("", 0, 0, 0)
-            self.blocks.append((text, len(text.split()), self.linked, around, article))
+            self.blocks.append((text, len(text.split()), self.linked, int(around > 0), article))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_block()
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.close_to("head")
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -76,8 +83,11 @@ class Blocks(HTMLParser):
             self.close_to("p", {"article", "aside", "blockquote", "body", "div", "footer", "header", "li", "main", "section", "td"})
         _, around, article, unseen = self.open[-1] if self.open else ("", 0, 0, 0)
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        around |= tag in AROUND or (tag not in ("html", "body", "article", "main") and bool(named & AROUND_WORDS))
-        self.open.append((tag, int(around), int(article or tag in ("article", "main")), int(unseen or tag in UNSEEN)))
+        if tag == "main" or (tag == "article" and around < 2):
+            around = 0
+        elif tag not in ("html", "body", "article"):
+            around = max(around, 2 * (tag in OTHERS or bool(named & OTHERS_WORDS)), int(tag in AROUND or bool(named & AROUND_WORDS)))
+        self.open.append((tag, around, int(article or tag in ("article", "main")), int(unseen or tag in UNSEEN)))
 
     def close_to(self, tag, barriers=frozenset()) -> None:
         """Close the innermost ``tag`` and what is open within it."""
@@ -94,6 +104,8 @@ class Blocks(HTMLParser):
         self.close_to(tag)
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_to("head")
         if not (self.open and self.open[-1][3]):
             self.parts.append(data)
             if any(tag == "a" for tag, *_ in self.open):

@@ -199,3 +199,16 @@ def test_main_text_of_pages(spark):
     want = "The mill\nThe old mill by the river & its wheel were sold twice before anyone thought of repairing the roof.\nIt turned.\nAnd it still does."
     assert text[1] == text[None] == want and text[2] == text[3] == "" and text[5] == want[: want.index(" turned")]
     assert len(got) == len(rows)
+
+
+def test_articles_of_pages_with_an_open_head_or_a_marked_wrapper():
+    tree = pages.train(pages.labelled_table())
+    story = "The old mill by the river and its wheel were sold twice before anyone thought of repairing the roof."
+    article = f"<article><p>{story}</p></article>"
+    comments = '<div id="comments"><article><p>I liked this story about the mill very much, thank you for writing it.</p></article></div>'
+    for html in (
+        f"<html><head><title>No</title><body>{article}</body></html>", f"<head><meta charset=utf-8><title>No</title>{article}",
+        f'<body><div class="layout has-sidebar">{article}{comments}</div>', f'<form id="page"><main><p>{story}</p></main></form>',
+        f'<div class="with-header"><main>{article}<aside><p>More mills and rivers for you to read about today.</p></aside></main></div>',
+    ):
+        assert pages.main_text(html, tree) == story, html

@@ -5,7 +5,8 @@ A sketch grows with its document, so those of very unequal documents can be
 compared: the part of the smaller document that the larger contains shows in
 their sketches alike.  The sketch of two documents together is the union of
 their sketches.  A document so short that no hash is below the fraction keeps
-its smallest one.
+its smallest one, which tells whether it equals another, but not whether a
+longer one contains it.
 
 * A null or empty text, or one without words, has an empty sketch; two empty
   sketches are alike (1.0), an empty one and another are not (0.0).
@@ -27,7 +28,7 @@ from pricelab.llm import order
 from pricelab.llm.hashing import shingles
 
 #: Words of a shingle, and one in how many shingle hashes is kept.
-SHINGLE_WORDS, ONE_IN = 5, 16
+SHINGLE_WORDS, ONE_IN = 5, 4
 
 
 def sketch(text: str | None, one_in: int = ONE_IN, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -48,9 +49,13 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first document's shingles that the second has."""
-    return np.intersect1d(a, b, assume_unique=True).size / len(a) if len(a) else 1.0
+def containment(a: np.ndarray, b: np.ndarray, one_in: int = ONE_IN) -> float | None:
+    """Estimated share of the first document's shingles that the second has;
+    None, for unknown, where the first has no hash below the fraction."""
+    if not len(a):
+        return 1.0
+    a = a[a < np.uint64((1 << 64) // one_in)]
+    return np.intersect1d(a, b, assume_unique=True).size / len(a) if len(a) else None
 
 
 def merge(*sketches: np.ndarray, one_in: int = ONE_IN) -> np.ndarray:

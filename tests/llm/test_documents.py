@@ -144,6 +144,16 @@ def test_fingerprints_estimate_similarity_and_containment():
     assert fingerprints.similarity(fingerprints.sketch(None), fingerprints.sketch(" ")) == 1 and fingerprints.similarity(fingerprints.sketch("a"), fingerprints.sketch("b")) == 0
 
 
+def test_beginnings_are_contained_in_their_documents_or_unknown():
+    rng = random.Random(3)
+    found = []
+    for _ in range(400):
+        words = [str(rng.randrange(10**6)) for _ in range(400)]
+        found.append(fingerprints.containment(fingerprints.sketch(" ".join(words[:24])), fingerprints.sketch(" ".join(words))))
+    assert set(found) == {1.0, None} and found.count(None) < 10
+    assert fingerprints.containment(fingerprints.sketch(None), fingerprints.sketch("a")) == 1
+
+
 def test_each_document_is_compared_with_the_next(documents, corpus):
     import hashlib
 

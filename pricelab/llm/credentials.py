@@ -145,7 +145,7 @@ class Automaton:
 
 
 def labelled_credentials(docs: DataFrame, most: int = 1500) -> dict[str, list[str]]:
-    """Values that the fixed patterns find, by kind: up to ``most`` in all.
+    """Values that the fixed patterns find, by kind: up to ``most`` of each, so that a frequent kind displaces no rare one.
 
     The values with the smallest hashes are taken, so the same documents give
     the same sample however they are stored.
@@ -156,12 +156,16 @@ def labelled_credentials(docs: DataFrame, most: int = 1500) -> dict[str, list[st
         return run
 
     found = rows.map_texts(docs, [], "text", [("found", "array<string>", pa.list_(pa.string()))], make)
-    found = found.select(F.explode("found").alias("value")).distinct().orderBy(F.xxhash64("value"), "value").limit(most)
-    sample: dict[str, list[str]] = {}
-    for row in found.collect():
-        kind, _, value = row.value.partition(":")
-        sample.setdefault(kind, []).append(value)
-    return sample
+    found = found.select(F.explode("found").alias("value")).distinct().persist()
+    try:
+        sample = {}
+        for kind in KINDS[:3]:
+            values = found.where(F.startswith("value", F.lit(f"{kind}:"))).orderBy(F.xxhash64("value"), "value").limit(most).collect()
+            if values:
+                sample[kind] = [row.value.partition(":")[2] for row in values]
+        return sample
+    finally:
+        found.unpersist()
 
 
 def learn(labelled: dict[str, list[str]], least: int = 20) -> list[Automaton]:

@@ -191,6 +191,16 @@ def test_fixed_and_learnt_secrets_are_found(documents):
     assert clean[103] == "[secret] y" and clean[100] is None and clean[5].count("[secret]") == 2 and set(clean) == set(text)
 
 
+def test_rare_kinds_of_secrets_are_learnt_beside_frequent_ones(documents):
+    """The credentials are made up for the test."""
+    rng = random.Random(2)
+    value = lambda n: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZ234567") for _ in range(n))
+    rows = [(i, f"token={value(12)} " + (f"AKIA{value(16)}" if i % 20 == 0 else "")) for i in range(600)]
+    sample = credentials.labelled_credentials(documents(rows), most=40)
+    assert {kind: len(values) for kind, values in sample.items()} == {"assign": 40, "access": 30}
+    assert len(credentials.learn(sample)) == 2
+
+
 def test_automata_tell_formats_apart():
     rng = random.Random(1)
     phone = ["%03d-%04d" % (rng.randrange(1000), rng.randrange(10_000)) for _ in range(200)]

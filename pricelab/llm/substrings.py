@@ -1,9 +1,8 @@
 """Removal of passages that an earlier document already has.
 
 An index of phrases, in place of a greedy Relative Lempel-Ziv parse: documents
-are split into factors against
-reference blocks, the documents of one run of ids each.  An index holds the
-first block of every phrase of 13 words; it is itself cut into parts by hash.
+are split into factors against reference blocks, the documents of one run of
+ids each.  The index holds the first block of every phrase of 13 words; it is itself cut into parts by hash.
 A factor grows from a phrase that the index knows for as long as the phrases
 that follow come from the same block.  Phrases that reach over the end of a
 factor are looked up like all others, so that no repeated phrase is missed

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import duckdb_frame, frames_differ
+from frames import duckdb_frame, frames_differ
 from pricelab.plans import jobs, reference_sql
 
 BATCH = sorted(n for n in reference_sql.all_sql() if hasattr(jobs, n))

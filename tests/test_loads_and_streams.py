@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import frames_differ
+from frames import frames_differ
 from pricelab.operators import volume as vlm
 from pricelab.schema import PAYLOAD_SCHEMA, PRICE_SCHEMA, RAW_BAR_SCHEMA
 from pricelab.sources import loading

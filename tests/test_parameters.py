@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import TABLES, frames_differ
+from frames import TABLES, frames_differ
 from pricelab.plans import jobs, reference_sql
 
 START, END = dt.date(2024, 3, 1), dt.date(2026, 6, 30)

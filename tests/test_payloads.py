@@ -16,7 +16,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import frames_differ
+from frames import frames_differ
 from pricelab.schema import PAYLOAD_SCHEMA
 from pricelab.sources import payloads as pl
 from pricelab.sources.tables import read_table

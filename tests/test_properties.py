@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import frames_differ
+from frames import frames_differ
 from pricelab.operators import correlation as corr
 from pricelab.operators import distribution as dist
 from pricelab.operators import drawdown as dd

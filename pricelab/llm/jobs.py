@@ -1,20 +1,25 @@
 """Jobs that apply the operators to the whole tables of a folder.
 
 Each takes ``(spark, data_dir)``, where the folder holds ``documents``,
-``labels``, ``pages`` and ``embeddings`` as Parquet, and returns one row for
-each document, page or vector, with digests in place of texts.
+``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet.  Most return
+one row for each document, page or vector, with digests in place of texts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm import credentials, fingerprints, jaccard, mixing, pages, shards, substrings, tokens, toxicity, vectors
+from pricelab.llm import credentials, fingerprints, jaccard, lexical, mixing, pages, shards, substrings, tokens, toxicity, urls, vectors
 from pricelab.sources.tables import table_path
 
+#: Hosts and beginnings of paths whose pages are wanted, and those that are not; the longest that fits decides.
+ALLOWED_URLS = ("com/", "www.example.com/en/")
+BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
+
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -99,3 +104,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     found = pages.extract(_read(spark, data_dir, "pages"), ["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, allow: Sequence[str] = ALLOWED_URLS, block: Sequence[str] = BLOCKED_URLS) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or, where none fits, by models of what they decide."""
+    return urls.judge(_read(spark, data_dir, "pages"), allow, block, ["page_id"])
+
+
+def best_documents(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The documents that match each benchmark item best by its words."""
+    return lexical.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), k)

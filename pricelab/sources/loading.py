@@ -7,6 +7,8 @@ with :func:`dedup_price_table`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -112,21 +114,42 @@ def ingest_payloads(
 
     Classifies every payload, writes faulty bars to ``quarantine`` (a Parquet
     folder, appended) when given, refuses a batch without bars and appends
-    the rest.  The report's details hold payload counts per status.  The
-    series are parsed and typed once and persisted (recomputable from their
-    lineage if an executor is lost) for both the quarantine and the load.
+    the rest.  The report's details hold payload counts per status.
     """
-    by_status = {r["status"]: r["n"] for r in pl.classify_payloads(payloads).groupBy("status").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    typed = pl.payload_bars(payloads).persist(storage)
-    try:
+    with _landed(payloads, storage) as landed:
+        report = append_prices(first_arrival(pl.kept_bars(landed.bars)), target)
+        report.details["payloads"] = landed.report_on(quarantine)
+    return report
+
+
+@dataclass
+class _Landed:
+    """The typed bars of landed payloads, held for several uses."""
+
+    rows: DataFrame
+
+    @property
+    def bars(self) -> DataFrame:
+        """Copies of a payload included: picking one bar per key settles them."""
+        return self.rows.where("pos is not null")
+
+    def report_on(self, quarantine: str | None) -> dict[str, int]:
+        """Append the faulty bars to ``quarantine`` and count distinct payloads per status."""
         if quarantine is not None:
-            pl.faulty_bars(typed).write.mode("append").parquet(quarantine)
-        report = append_prices(first_arrival(pl.kept_bars(typed)), target)
+            pl.faulty_bars(self.bars).distinct().write.mode("append").parquet(quarantine)
+        payloads = self.rows.where("pos is null or pos = 0").select("payload_seq", "status").distinct()
+        return {r["status"]: r["n"] for r in payloads.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+@contextmanager
+def _landed(payloads: DataFrame, storage: StorageLevel) -> Iterator[_Landed]:
+    """Parse all payloads once; what is persisted can be computed again if an
+    executor is lost."""
+    rows = pl.landed_bars(payloads).persist(storage)
+    try:
+        yield _Landed(rows)
     finally:
-        typed.unpersist()
-    report.details["payloads"] = by_status
-    return report
+        rows.unpersist()
 
 
 def dedup_price_table(prices: DataFrame, target: str) -> DataFrame:

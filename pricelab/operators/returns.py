@@ -2,7 +2,8 @@
 
 Returns are ln(close / previous bar's close) rounded half to even to cents of a
 unit, as whole hundredths ``k`` plus the double ``daily_return = k / 100``.
-Everything else is derived from ``k`` so that sums are exact.
+The annual figures are derived from ``k`` so that sums are exact.  Analyses that
+need small moves take the unrounded returns of :func:`with_exact_returns`.
 """
 
 from __future__ import annotations
@@ -45,6 +46,20 @@ def with_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     return bars.withColumn("k", k).withColumn("daily_return", F.col("k") / F.lit(100.0))
 
 
+def with_exact_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+    """Add the unrounded ``simple_return`` (close / previous close - 1) and
+    ``log_return`` of each bar.
+
+    Both are NULL on a series' first bar and wherever this or the previous
+    close is not a positive, finite number.
+    """
+    sound = lambda c: (c > 0) & (c < float("inf"))
+    close, prev = F.col("close"), F.col("_prev")
+    ratio = F.when(sound(close) & sound(prev), close / prev)
+    rows = bars.withColumn("_prev", F.lag("close").over(series_window(keys)))
+    return rows.withColumns({"simple_return": ratio - 1, "log_return": F.log(ratio)}).drop("_prev")
+
+
 def with_running(df: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Add ``running_peak``, ``drawdown_pct`` and ``running_min_close``.
 

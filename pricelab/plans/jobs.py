@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.functions.dates import DateLike
+from pricelab.functions.numeric import round_half_even
 from pricelab.functions.symbols import normalize_symbols
 from pricelab.operators import correlation as corr
+from pricelab.operators import coverage, limits, periods, portfolio
 from pricelab.operators import distribution as dist
 from pricelab.operators import drawdown as dd
 from pricelab.operators import returns as ret
@@ -83,9 +85,18 @@ def open_close_span(spark: SparkSession, data_dir: str, symbols=None, start=None
 # Returns and running values
 
 
-def daily_log_return(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """The returns timeline: close and daily return per bar."""
-    return _returns(spark, data_dir, symbols, start, end).select("trade_date", "symbol", "close", "daily_return")
+def daily_log_return(
+    spark: SparkSession, data_dir: str, symbols=None, start=None, end=None, return_decimals: int | None = 2
+) -> DataFrame:
+    """The returns timeline: close and daily return per bar, rounded half to
+    even to ``return_decimals`` or, with None, at full precision."""
+    if return_decimals == 2:
+        returns = _returns(spark, data_dir, symbols, start, end)
+    else:
+        exact = ret.with_exact_returns(_bars(spark, data_dir, symbols, start, end))
+        r = F.col("log_return")
+        returns = exact.withColumn("daily_return", r if return_decimals is None else round_half_even(r, return_decimals))
+    return returns.select("trade_date", "symbol", "close", "daily_return")
 
 
 def running_peak(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
@@ -146,6 +157,19 @@ def symbol_risk_summary(spark: SparkSession, data_dir: str, symbols=None, start=
     return risk.risk_summary(_bars(spark, data_dir, symbols, start, end))
 
 
+def loss_limit_backtest(
+    spark: SparkSession, data_dir: str, symbols=None, start=None, end=None, window: int = limits.WINDOW, q: float = limits.QUANTILE
+) -> DataFrame:
+    """How often each symbol fell below the loss limit set from the preceding
+    returns, and its limit for the next day."""
+    return limits.loss_limit_backtest(ret.with_exact_returns(_bars(spark, data_dir, symbols, start, end)), window, q)
+
+
+def period_bars(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None, period: str = "month") -> DataFrame:
+    """Weekly, monthly, quarterly or yearly bars per symbol."""
+    return periods.period_bars(sel.dedup_bars(sel.select_prices(_prices(spark, data_dir), symbols, start, end)), period)
+
+
 # Drawdown episode
 
 
@@ -346,6 +370,28 @@ def watchlist_refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.refused_snapshot_requests(read_table(spark, data_dir, "watchlists"))
 
 
+def _request_exact_returns(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    return ret.with_exact_returns(wl.request_bars(requests, _prices(spark, data_dir)), REQUEST)
+
+
+def watchlist_portfolio_performance(
+    spark: SparkSession, data_dir: str, trading_days: int = ret.TRADING_DAYS, risk_free_rate: float = ret.RISK_FREE_RATE
+) -> DataFrame:
+    """How an equally weighted portfolio of each request's symbols did."""
+    return portfolio.performance(_request_exact_returns(spark, data_dir, _requests(spark, data_dir)), trading_days, risk_free_rate)
+
+
+def watchlist_risk_shares(spark: SparkSession, data_dir: str, trading_days: int = ret.TRADING_DAYS) -> DataFrame:
+    """Each symbol's share in the risk of its request's equally weighted portfolio."""
+    requests = _requests(spark, data_dir)
+    return portfolio.risk_shares(_request_exact_returns(spark, data_dir, requests), requests, trading_days)
+
+
+def watchlist_min_variance_weights(spark: SparkSession, data_dir: str, min_coverage: float = portfolio.MIN_COVERAGE) -> DataFrame:
+    """The long-only weights with the lowest variance for each request."""
+    return portfolio.min_variance_weights(_request_exact_returns(spark, data_dir, _requests(spark, data_dir)), min_coverage)
+
+
 def watchlist_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume per request, symbol and month of year."""
     rows = wl.request_volume_rows(_requests(spark, data_dir), _prices(spark, data_dir))
@@ -405,6 +451,13 @@ def load_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, report, target)
 
 
+def refresh_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the price table up to date with the landed payloads, as a new table, and return it."""
+    target, quarantine = scratch_path(spark, "prices"), scratch_path(spark, "quarantine")
+    loading.refresh_price_table(read_table(spark, data_dir, "payloads"), _prices(spark, data_dir), target, quarantine)
+    return scan(spark, target)
+
+
 def _written(spark: SparkSession, report: loading.LoadReport, target: str) -> DataFrame:
     from pricelab.schema import PRICE_SCHEMA
 
@@ -423,4 +476,14 @@ def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.duplicate_price_keys(_prices(spark, data_dir))
 
 
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of market days on which a listed symbol lacks a usable close."""
+    return coverage.price_gaps(_prices(spark, data_dir))
+
+
+def fetch_scale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fetch's closes compare with those loaded first for the same days."""
+    return coverage.fetch_scale_audit(loading.clean_raw_bars_rows(read_table(spark, data_dir, "raw_bars")))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession", "DateLike"}]

@@ -555,6 +555,116 @@ SELECT trade_date, symbol, open, high, low, close, volume FROM (
     FROM cleaned WHERE trade_date IS NOT NULL AND year(trade_date) >= 1
 ) WHERE pick = 1"""
 
+# Unrounded returns: simple (s) and log (r), NULL where a close is not positive and finite.
+EXACT_RETURNS = """
+exact_returns AS (
+    SELECT *, ratio - 1 AS s, ln(ratio) AS r
+    FROM (SELECT *, CASE WHEN close > 0 AND isfinite(close) AND prev > 0 AND isfinite(prev)
+                         THEN close / prev END AS ratio
+          FROM (SELECT *, lag(close) OVER (PARTITION BY {keys} ORDER BY trade_date) AS prev FROM {source}))
+)"""
+
+LOSS_LIMIT_BACKTEST = _with(BARS, EXACT_RETURNS.format(keys="symbol", source="bars")) + """,
+limits AS (
+    SELECT symbol, r, lead(r) OVER series IS NULL AS is_last,
+        CASE WHEN count(*) OVER before = 252 THEN quantile_cont(r, 0.01) OVER before END AS loss_limit,
+        CASE WHEN count(*) OVER with_it = 252 THEN quantile_cont(r, 0.01) OVER with_it END AS next_limit
+    FROM exact_returns WHERE r IS NOT NULL
+    WINDOW series AS (PARTITION BY symbol ORDER BY trade_date),
+        before AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING),
+        with_it AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, count(loss_limit) AS tested_days, count(*) FILTER (r < loss_limit - 1e-12) AS breaches,
+    count(*) FILTER (r < loss_limit - 1e-12) / nullif(count(loss_limit), 0) AS breach_rate,
+    max(loss_limit - r) FILTER (r < loss_limit - 1e-12) AS worst_excess,
+    max(next_limit) FILTER (is_last) AS next_limit
+FROM (SELECT DISTINCT symbol FROM bars) LEFT JOIN limits USING (symbol)
+GROUP BY symbol"""
+
+PERIOD_BARS = _with(BARS) + """,
+numbers AS (
+    SELECT symbol, trade_date, date_trunc('month', trade_date)::DATE AS period_start, volume,
+        CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,
+        CASE WHEN NOT isnan(low) THEN low END AS low, CASE WHEN NOT isnan(close) THEN close END AS close
+    FROM bars
+),
+periods AS (
+    SELECT symbol, period_start, (array_agg(open ORDER BY trade_date) FILTER (open IS NOT NULL))[1] AS open,
+        max(high) AS high, min(low) AS low, (array_agg(close ORDER BY trade_date) FILTER (close IS NOT NULL))[-1] AS close,
+        CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trading_days
+    FROM numbers GROUP BY ALL
+)
+SELECT *, CASE WHEN close > 0 AND isfinite(close) AND prev > 0 AND isfinite(prev) THEN ln(close / prev) END AS period_return
+FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY period_start) AS prev FROM periods)"""
+PERIOD_BARS = f"SELECT * EXCLUDE (prev) FROM ({PERIOD_BARS})"
+
+# Every market day of each symbol's listed span, then runs of days without a usable close.
+PRICE_GAPS = """
+WITH market AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day FROM (SELECT DISTINCT trade_date FROM prices)),
+listed AS (SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date FROM prices GROUP BY symbol),
+had AS (SELECT symbol, trade_date, bool_or(coalesce(close > 0 AND isfinite(close), false)) AS priced FROM prices GROUP BY ALL),
+lacking AS (
+    SELECT l.symbol, m.trade_date, m.day, h.priced IS NOT NULL AS has_row
+    FROM listed l JOIN market m ON m.trade_date BETWEEN l.first_date AND l.last_date
+    LEFT JOIN had h ON h.symbol = l.symbol AND h.trade_date = m.trade_date
+    WHERE NOT coalesce(h.priced, false)
+)
+SELECT symbol, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*) AS missing_days, count(*) FILTER (has_row) AS unpriced_days
+FROM (SELECT *, day - row_number() OVER (PARTITION BY symbol ORDER BY day) AS run FROM lacking)
+GROUP BY symbol, run"""
+
+FETCH_SCALE_AUDIT = f"""
+WITH cleaned AS (
+    SELECT DISTINCT payload_seq, pos, upper(trim(symbol, {WHITESPACE})) AS symbol,
+        try_strptime(trim(trade_date), '%Y-%m-%d')::DATE AS trade_date, close
+    FROM raw_bars WHERE regexp_full_match(trim(trade_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+),
+placed AS (
+    SELECT *, row_number() OVER arrival AS place, first_value(close) OVER arrival AS first_close
+    FROM cleaned WHERE trade_date IS NOT NULL AND year(trade_date) >= 1
+    WINDOW arrival AS (PARTITION BY trade_date, symbol ORDER BY payload_seq, pos)
+),
+compared AS (
+    SELECT *, CASE WHEN place > 1 AND close > 0 AND isfinite(close) AND first_close > 0 AND isfinite(first_close)
+                   THEN close / first_close END AS ratio
+    FROM placed
+)
+SELECT payload_seq, symbol, count(*) AS bars, count(ratio) AS compared,
+    count(*) FILTER (ratio IS NOT NULL AND close <> first_close) AS differing, quantile_cont(ratio, 0.5) AS median_ratio,
+    2 * count(*) FILTER (ratio IS NOT NULL AND close <> first_close) > count(ratio) AS rescaled
+FROM compared GROUP BY payload_seq, symbol"""
+
+_PORTFOLIO = "WITH " + ",".join([BARS, REQUESTS, EXACT_RETURNS.format(keys=_REQ, source="request_bars")]) + """,
+portfolio AS (SELECT list_id, trade_date, avg(s) AS whole, count(s) AS n FROM exact_returns WHERE s IS NOT NULL GROUP BY ALL)"""
+
+WATCHLIST_PORTFOLIO_PERFORMANCE = _PORTFOLIO + """,
+value AS (
+    SELECT *, ln(1 + whole) AS g, product(1 + whole) OVER (PARTITION BY list_id ORDER BY trade_date) AS v FROM portfolio
+),
+peaks AS (SELECT *, greatest(1.0, max(v) OVER (PARTITION BY list_id ORDER BY trade_date)) AS peak FROM value),
+figures AS (
+    SELECT list_id, count(*) AS days, arg_max(v, trade_date) - 1 AS total_return, avg(g) * 252 AS annual_return,
+        stddev_samp(g) * sqrt(252) AS annual_volatility, min((v / peak - 1) * 100) AS max_drawdown_pct
+    FROM peaks GROUP BY list_id
+)
+SELECT list_id, days, total_return, annual_return, annual_volatility,
+    (annual_return - 0.0425) / nullif(annual_volatility, 0) AS sharpe_ratio, max_drawdown_pct
+FROM figures"""
+
+WATCHLIST_RISK_SHARES = _PORTFOLIO + """,
+parts AS (
+    SELECT r.list_id, r.symbol, p.whole, coalesce(e.s / p.n, 0) AS part, e.s
+    FROM requests r JOIN portfolio p USING (list_id) LEFT JOIN exact_returns e USING (list_id, symbol, trade_date)
+),
+shares AS (
+    SELECT list_id, symbol, stddev_samp(s) * sqrt(252) AS annual_volatility,
+        CASE WHEN count(s) > 0 AND min(whole) < max(whole) THEN covar_samp(part, whole) / var_samp(whole) END AS risk_share
+    FROM parts GROUP BY ALL
+)
+SELECT list_id, list_pos, symbol, annual_volatility, risk_share
+FROM requests LEFT JOIN shares USING (list_id, symbol) ORDER BY list_id, list_pos"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference statements by job name."""
     return {
@@ -604,4 +714,10 @@ def all_sql() -> dict[str, str]:
         "load_raw_bars": LOAD_RAW_BARS,
         "dedup_price_table": DEDUP_PRICE_TABLE,
         "duplicate_price_keys": DUPLICATE_PRICE_KEYS,
+        "loss_limit_backtest": LOSS_LIMIT_BACKTEST,
+        "period_bars": PERIOD_BARS,
+        "price_gaps": PRICE_GAPS,
+        "fetch_scale_audit": FETCH_SCALE_AUDIT,
+        "watchlist_portfolio_performance": WATCHLIST_PORTFOLIO_PERFORMANCE,
+        "watchlist_risk_shares": WATCHLIST_RISK_SHARES,
     }

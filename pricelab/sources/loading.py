@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from pricelab.functions.dates import parse_iso_date
 from pricelab.functions.symbols import clean_symbol
-from pricelab.operators.selection import dedup_bars
+from pricelab.operators.selection import BAR_FIELDS, BAR_KEY, dedup_bars
 from pricelab.schema import PRICE_COLUMNS
 from pricelab.sources import payloads as pl
 
 
 @dataclass
 class LoadReport:
-    """What a load did: ``status`` is ``loaded`` or ``refused_empty``."""
+    """What a load did: ``status`` is ``loaded`` or ``refused_empty``; of a
+    refresh ``refreshed`` or, if no payload held a usable bar, ``nothing_new``."""
 
     status: str
     rows_written: int
@@ -34,6 +35,10 @@ class LoadReport:
     def __str__(self) -> str:
         if self.status == "refused_empty":
             return f"REFUSED: the batch is empty, nothing written to {self.target}"
+        if self.status == "nothing_new":
+            return f"NOTHING NEW: no payload held a usable bar; {self.rows_written} stored rows written to {self.target}"
+        if self.status == "refreshed":
+            return f"REFRESHED: {self.rows_written} rows written to {self.target}"
         return f"LOADED: {self.rows_written} rows appended to {self.target}"
 
 
@@ -122,6 +127,42 @@ def ingest_payloads(
     return report
 
 
+def merged_bars(incoming: DataFrame, prices: DataFrame) -> DataFrame:
+    """One bar per (trade_date, symbol) of ``incoming`` (with ``payload_seq`` and
+    ``pos``) and the stored ``prices``.
+
+    Later fetches correct earlier ones, and both correct what is stored, but a
+    bar whose close is NULL or NaN only stands where there is no better one.  Of
+    stored bars, the one with the lowest close stays (NaN, then NULL last), then
+    by open, high, low and volume.  The winner's columns stay together.  Merging
+    the result with the same bars again changes nothing.
+    """
+    value = [F.col(c) for c in BAR_FIELDS]
+    arrivals = incoming.select(*BAR_KEY, *value, F.lit(0).alias("stored"), (-F.col("payload_seq")).alias("age"), "pos")
+    stored = prices.select(*BAR_KEY, *value, F.lit(1).alias("stored"), F.lit(0).cast("bigint").alias("age"), F.lit(0).alias("pos"))
+    missing = F.col("close").isNull()
+    rank = F.struct((missing | F.isnan("close")).alias("useless"), "stored", "age", "pos", missing.alias("missing"), "close", "open", "high", "low", "volume")
+    best = arrivals.unionByName(stored).groupBy(*BAR_KEY).agg(F.min(rank).alias("best"))
+    return best.select(*BAR_KEY, *[F.col(f"best.{c}").alias(c) for c in BAR_FIELDS])
+
+
+def refresh_price_table(
+    payloads: DataFrame, prices: DataFrame, target: str, quarantine: str | None = None, storage=StorageLevel.MEMORY_AND_DISK
+) -> LoadReport:
+    """Write the price table, brought up to date with landed payloads, to a new folder.
+
+    See :func:`merged_bars` for which bar stands.  ``prices`` is left as it is, so
+    a refresh that fails can be repeated, and readers change over when it is
+    done.  Faulty bars are appended to ``quarantine`` (a Parquet folder) when given.
+    """
+    with _landed(payloads, storage) as landed:
+        incoming = pl.kept_bars(landed.bars)
+        status = "nothing_new" if incoming.isEmpty() else "refreshed"
+        merged_bars(incoming, prices).write.mode("errorifexists").parquet(target)
+        details = {"payloads": landed.report_on(quarantine)}
+    return LoadReport(status, prices.sparkSession.read.parquet(target).count(), target, details)
+
+
 @dataclass
 class _Landed:
     """The typed bars of landed payloads, held for several uses."""

@@ -9,7 +9,9 @@ document within reach.  Regions are joined in blocks of bounded size.
 Most documents of a corpus are at distance one from each other, where no pivot
 tells them apart.  So the groups come from signatures first: shingles are dealt
 into more classes than two linked documents can differ in, hence these agree
-in one whole class at least.  Documents that share a class form a group.
+in one whole class at least.  Documents that share a class form a group.  Each goes
+by the smallest of its signatures, which its near copies mostly have too, so that
+ties are needed only where that differs.
 Shingles that very many documents have are left out of the classes as long as a
 document has enough others, so that a shared passage alone makes no group.
 Large groups are taken apart by profiles of counts, which bound the distance too.
@@ -18,6 +20,7 @@ Large groups are taken apart by profiles of counts, which bound the distance too
 * Texts with fewer words than a shingle are one shingle; null texts and those
   without words have none, link with nothing and are their own component.
 * Documents with equal shingle sets are joined once, by the smallest id.
+* A repeated row has a row of its own in the result, with the same component.
 * Rows without a ``doc_id`` can't be named in a component and are left out.
 """
 
@@ -29,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,6 +141,11 @@ def signatures(hashes: np.ndarray, first: np.ndarray, differ: np.ndarray, common
     return np.concatenate(made)
 
 
+def node_of(hashes: np.ndarray, found: np.ndarray) -> int:
+    """What a document goes by when groups are formed: its smallest signature; without any, a hash of its set."""
+    return int(found.min().view(np.int64)) if len(found) else xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
+
+
 def _stars(signature: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ties all owners of a signature to the smallest: (signatures, their smallest owners, distinct ties)."""
     order = np.lexsort((owner, signature))
@@ -158,22 +167,21 @@ def _unpack(signature: bytes, owner: bytes) -> tuple[np.ndarray, np.ndarray]:
     return wide.view(np.uint64).reshape(-1), np.cumsum(np.frombuffer(zstandard.decompress(owner), np.int64))
 
 
-def likely_links(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
-    """Ties (a, b) such that all documents that share a signature are connected."""
+def likely_links(docs: DataFrame, size: int, percent: int, parts: int, sent_common: Broadcast) -> DataFrame:
+    """Ties (a, b) of nodes such that all documents that share a signature are connected."""
     first, differ = size_bands(percent)
-    sent_common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_shingles(docs, size)))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.unpackbits(sent_common.value).astype(bool)
         for batch in rows.slices(batches, 4096):
             sets, owners, seen = [], [], set()
-            for id_, text in sorted(zip(batch.column(0).to_pylist(), batch.column(1)), key=lambda x: x[0]):
+            for text in batch.column(0):
                 hashes = shingles(text.as_py(), size)
                 same = xxhash.xxh3_128_digest(hashes.tobytes())
                 if len(hashes) and same not in seen:
                     seen.add(same)
                     sets.append(signatures(hashes, first, differ, common))
-                    owners.append(np.full(len(sets[-1]), id_))
+                    owners.append(np.full(len(sets[-1]), node_of(hashes, sets[-1])))
             if not sets:
                 continue
             signature, owner, ties = _stars(np.concatenate(sets), np.concatenate(owners))
@@ -191,10 +199,11 @@ def likely_links(docs: DataFrame, size: int, percent: int, parts: int) -> DataFr
         ties = np.frombuffer(b"".join(table["ties"].to_pylist()), np.int64).reshape(-1, 2)
         packed = [_unpack(s, o) for s, o in zip(table["signatures"].to_pylist(), table["owners"].to_pylist()) if s]
         if packed:
-            ties = np.unique(np.concatenate([ties, _stars(*map(np.concatenate, zip(*packed)))[2]]), axis=0)
+            ties = np.concatenate([ties, _stars(*map(np.concatenate, zip(*packed)))[2]])
+        ties = _forest(ties)
         return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
 
-    sent = docs.mapInArrow(collect, "part bigint, signatures binary, owners binary, ties binary")
+    sent = docs.select("text").mapInArrow(collect, "part bigint, signatures binary, owners binary, ties binary")
     return sent.groupBy("part").applyInArrow(tie, "a bigint, b bigint")
 
 
@@ -305,7 +314,7 @@ def _linked(percent: int):
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         if not home or len(sets) < 2:
             return pa.table({"a": ids[:0], "b": ids[:0]})
-        both, sizes = common(sets[:home], sets), np.array([len(s) for s in sets])
+        both, sizes = common(sets[:home], sets).astype(np.int64), np.array([len(s) for s in sets])
         near = 100 * both >= percent * (sizes[:home, None] + sizes[None] - both)
         ties = _forest(ids[np.stack(np.nonzero(near), 1)])
         return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
@@ -321,25 +330,29 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
     path = scratch_path(spark, "jaccard")
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 
+    first, differ = size_bands(percent)
+    sent_common = spark.sparkContext.broadcast(np.packbits(common_shingles(docs, size)))
+
     def measure():
+        shared = np.unpackbits(sent_common.value).astype(bool)
+
         def run(texts):
             sets = [shingles(t, size) for t in texts]
-            return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], [profile(s) for s in sets]]
+            nodes = [node_of(s, signatures(s, first, differ, shared)) if len(s) else None for s in sets]
+            return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], nodes, [profile(s) for s in sets]]
         return run
 
-    rows.map_texts(docs, ["doc_id"], "text", [("n_shingles", "bigint", pa.int64()), ("same", "binary", pa.binary()), ("profile", "binary", pa.binary())], measure).write.parquet(f"{path}/sets")
+    made = [("n_shingles", "bigint", pa.int64()), ("same", "binary", pa.binary()), ("node", "bigint", pa.int64()), ("profile", "binary", pa.binary())]
+    rows.map_texts(docs, ["doc_id"], "text", made, measure).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    copies = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("least"))
-    least = sets.join(copies, "same").select("doc_id", "least")
+    copies = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("least"), F.any_value("node").alias("node"))
 
-    likely = likely_links(docs, size, percent, parts).distinct()
-    for end in ("a", "b"):
-        likely = likely.join(least.select(F.col("doc_id").alias(end), F.col("least").alias(f"least_{end}")), end).drop(end).withColumnRenamed(f"least_{end}", end)
-    groups = components(likely.where("a != b"))
-    counts = groups.groupBy("component").agg(F.count("*").alias("n"))
+    tied = components(likely_links(docs, size, percent, parts, sent_common)).withColumnRenamed("component", "top")
+    grouped = copies.join(tied, "node", "left").select(F.col("least").alias("node"), F.coalesce("top", "node").alias("top"))
+    several = grouped.groupBy("top").agg(F.min("node").alias("component"), F.count("*").alias("n")).where("n > 1")
+    sized = grouped.join(several, "top").select("node", "component", "n")
 
     # A passage that many documents share ties them into one large group: their profiles take it apart.
-    sized = groups.join(counts, "component")
     in_large = sized.where(F.col("n") > 2 * BLOCK).select(F.col("component").alias("group"), F.col("node").alias("doc_id"), F.lit(True).alias("home"))
     profiles = _meetings(in_large, ["group"], PROFILE_BLOCK).join(sets.select("doc_id", "n_shingles", "profile"), "doc_id")
     parted = components(profiles.groupBy("group", "row", "column").applyInArrow(_alike(percent), "a bigint, b bigint"))
@@ -373,6 +386,6 @@ def join(docs: DataFrame, size: int = 3, percent: int = 90, parts: int | None =
     links = tasks.groupBy("group", "region", "row", "column").applyInArrow(_linked(percent), "a bigint, b bigint")
 
     found = components(links).select(F.col("node").alias("least"), "component")
-    return sets.select("doc_id", "n_shingles").join(least, "doc_id", "left").join(found, "least", "left").select(
+    return sets.select("doc_id", "n_shingles", "same").join(copies.select("same", "least"), "same", "left").join(found, "least", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "least", "doc_id").alias("component_id")
     )

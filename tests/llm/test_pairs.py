@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelab.llm import components, jaccard, substrings, vectors
@@ -97,6 +98,35 @@ def test_linked_sets_agree_in_a_class(percent, share):
             assert len(x) == len(y) or np.intersect1d(found(x), found(y)).size
 
 
+def test_very_large_sets_link_at_exactly_the_least_similarity():
+    """100 * 630,018 = 90 * 700,020: single precision can't tell it from less."""
+    union, shared = 700_020, 630_018
+    values = np.arange(union + 1, dtype=np.uint64)
+    sets = [values[:union], values[:shared], values[: shared - 1]]
+    table = pa.table({"doc_id": pa.array([1, 2, 3]), "home": [True] * 3, "shingles": [s.tobytes() for s in sets]})
+    got = jaccard._linked(90)((), table.take([0, 1])), jaccard._linked(90)((), table.take([0, 2]))
+    assert [len(t) for t in got] == [1, 0]
+
+
+def test_ties_grow_with_the_documents(documents):
+    """Made-up near copies of one text: the ties of ten times as many are about ten times as many."""
+    rng = np.random.default_rng(7)
+    base = [f"w{i}" for i in range(300)]
+
+    def ties(n):
+        rows = []
+        for i in range(n):
+            words = list(base)
+            for at in rng.integers(0, 300, 3):
+                words[at] = f"x{i}"
+            rows.append((i, " ".join(words)))
+        docs = documents(rows)
+        common = docs.sparkSession.sparkContext.broadcast(np.packbits(jaccard.common_shingles(docs, 3)))
+        return jaccard.likely_links(docs, 3, 90, 16, common).count()
+
+    assert ties(1000) <= 15 * ties(100)
+
+
 def test_passages_of_many_documents_are_common(documents):
     passage = " ".join(f"p{i}" for i in range(30))
     rows = [(i, f"{passage} " + " ".join(f"w{i}x{j}" for j in range(20))) for i in range(60)]
@@ -105,6 +135,11 @@ def test_passages_of_many_documents_are_common(documents):
     assert share(passage) == 1 and share(" ".join(f"w3x{j}" for j in range(20))) == 0
 
 
+def test_repeated_rows_stay_as_many(documents):
+    got = jaccard.join(documents([(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (3, "x")])).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def test_no_documents(documents):
     assert substrings.remove_repeats(documents([])).count() == 0
     assert jaccard.join(documents([])).count() == 0

@@ -3,7 +3,8 @@
 A rank file (one base64 token and its rank per line) is turned into a
 ``tokenizers`` model.  Texts are cut at single spaces between visible
 characters, where no match of the split pattern can cross, so that each
-distinct piece is encoded once per task and then looked up.
+distinct piece is encoded once per task and then looked up.  For the same reason
+new pieces can be encoded as one text, and their tokens told apart by their sizes.
 
 * A null text is encoded as the empty text: no tokens.
 * Offsets are those of characters: a character whose bytes are split over
@@ -13,6 +14,7 @@ distinct piece is encoded once per task and then looked up.
 from __future__ import annotations
 
 import base64
+import os
 import re
 from array import array
 
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelab.llm import rows
 
-#: Pieces of text that a task remembers with their tokens, and the longest piece kept.
-CACHE_PIECES, CACHE_CHARS = 600_000, 48
+#: Pieces of text that a task remembers with their tokens (about 200 bytes each), and the longest piece kept.
+CACHE_PIECES, CACHE_CHARS = 250_000, 48
+#: Tokens that are decoded at once.
+DECODED = 1 << 18
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -59,36 +63,49 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
     return tokenizer.to_str()
 
 
-def _encoder(model: str):
-    """A function from a text to its token ids, as the bytes of 32-bit numbers."""
+def _encoder(model: str, sizes: np.ndarray):
+    """A function from texts to their token ids, as the bytes of 32-bit numbers.
+
+    ``sizes`` are the tokens' sizes in bytes.
+    """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(model)
-    boundary = re.compile(r"(?<=\S)(?= \S)")
-    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
-    beside = [pair for c in blanks for pair in (c + " ", " " + c)]
+    boundary, beside = re.compile(r"(?<=\S)(?= \S)"), re.compile(r"^\s|\s$|\s | \s")
     known: dict[str, bytes] = {}
 
-    def plain(text: str) -> bool:
-        """Whether every space stands alone between visible characters."""
-        return not (text[:1] in blanks or text[-1:] in blanks or any(pair in text for pair in beside))
-
-    def encode(text: str) -> bytes:
-        if plain(text):
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + piece for piece in rest]]
-        else:
-            pieces = boundary.split(text)
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            new = list({p for p in pieces if p not in known})
-        if len(known) > CACHE_PIECES:
+    def cut(text: str) -> list[str]:
+        # Quicker where every space stands alone between visible characters.
+        if beside.search(text):
+            return boundary.split(text)
+        first, *rest = text.split(" ")
+        return [first, *[" " + piece for piece in rest]]
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def learn(pieces: set[str]) -> None:
+        """Add pieces to the known ones.  Those after a text's first begin at a boundary, so they can be joined."""
+        inner = [piece for piece in pieces if piece[:1] == " " and piece[1:] and not piece[1].isspace()]
+        for piece in pieces.difference(inner):
+            known[piece] = ids_of(piece).tobytes()
+        if inner:
+            ids = ids_of("".join(inner))
+            ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(piece.encode()) for piece in inner])) + 1
+            ids, start = ids.tobytes(), 0
+            for piece, end in zip(inner, (4 * ends).tolist()):
+                known[piece] = ids[start:end]
+                start = end
+
+    def encode(texts: list[str]) -> list[bytes]:
+        cuts = list(map(cut, texts))
+        new = set().union(*cuts).difference(known)
+        if len(known) + len(new) > CACHE_PIECES:
             known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array("i", found.ids).tobytes()
-        ids = b"".join(map(known.__getitem__, pieces))
+            new = set().union(*cuts)
+        learn(new)
+        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in cuts]
         for piece in new:
             if len(piece) > CACHE_CHARS:
                 del known[piece]
@@ -111,10 +128,9 @@ def _lists(values: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(values), np.int32)))
 
 
-def _runs(column: pa.Array) -> list[list[int]]:
-    """The lists of a column; an empty one for null."""
-    numbers, ends = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
-    return [numbers[a:b].tolist() for a, b in zip(ends, ends[1:])]
+def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in the lists of a column, and how many are in each; none for null."""
+    return column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
 
 
 def encode(docs: DataFrame, rank_file: str, offsets: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -122,15 +138,15 @@ def encode(docs: DataFrame, rank_file: str, offsets: bool = False, id_column: st
     tokens' first and end characters (``starts``, ``ends``)."""
     spark: SparkSession = docs.sparkSession
     ranks = read_ranks(rank_file)
-    sent = spark.sparkContext.broadcast((tokenizer_json(ranks), [len(t) for t in sorted(ranks, key=ranks.get)] if offsets else None))
+    sent = spark.sparkContext.broadcast((tokenizer_json(ranks), np.array([len(t) for t in sorted(ranks, key=ranks.get)])))
 
     def make():
         model, sizes = sent.value
-        to_ids, sizes = _encoder(model), np.array(sizes) if offsets else None
+        to_ids = _encoder(model, sizes)
 
         def run(texts):
             texts = [t or "" for t in texts]
-            ids = [to_ids(t) for t in texts]
+            ids = to_ids(texts)
             if not offsets:
                 return [_lists(ids)]
             places = [character_offsets(t, sizes[np.frombuffer(i, np.int32)]) for t, i in zip(texts, ids)]
@@ -143,9 +159,20 @@ def encode(docs: DataFrame, rank_file: str, offsets: bool = False, id_column: st
 
 
 def _decoder(tokens: list[bytes]):
-    """A function from token ids to the bytes that they stand for."""
-    token = tokens.__getitem__
-    return lambda ids: b"".join(map(token, ids))
+    """A function from the token ids of several texts, and their numbers, to the texts' bytes."""
+    table, sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
+    starts = np.cumsum(sizes) - sizes
+
+    def part(ids: np.ndarray) -> bytes:
+        taken = sizes[ids]
+        return table[np.arange(taken.sum()) + np.repeat(starts[ids] - np.cumsum(taken) + taken, taken)].tobytes()
+
+    def decode(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        data = b"".join([part(ids[i : i + DECODED]) for i in range(0, len(ids), DECODED)])
+        ends = np.concatenate([[0], np.cumsum(sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+    return decode
 
 
 def decode(encoded: DataFrame, rank_file: str, keep: list[str], ids_column: str = "token_ids") -> DataFrame:
@@ -160,7 +187,7 @@ def decode(encoded: DataFrame, rank_file: str, keep: list[str], ids_column: str
 
     def make():
         to_bytes = _decoder(sent.value)
-        return lambda lists: [list(map(to_bytes, lists))]
+        return lambda lists: [to_bytes(*lists)]
 
     return rows.map_texts(encoded, keep, ids_column, [("decoded", "binary", pa.binary())], make, _runs)
 
@@ -174,11 +201,11 @@ def round_trip(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_
 
     def make():
         model, tokens = sent.value
-        to_ids, to_bytes = _encoder(model), _decoder(tokens)
+        to_ids, to_bytes = _encoder(model, np.array([len(t) for t in tokens])), _decoder(tokens)
 
         def run(texts):
-            ids = [to_ids(t or "") for t in texts]
-            return [_lists(ids), [to_bytes(np.frombuffer(i, np.int32).tolist()) for i in ids]]
+            ids = to_ids([t or "" for t in texts])
+            return [_lists(ids), to_bytes(np.frombuffer(b"".join(ids), np.int32), np.array([len(i) // 4 for i in ids]))]
 
         return run
 

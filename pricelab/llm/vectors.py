@@ -5,10 +5,11 @@ graph that leads from any vector to its neighbours; then the vectors of every
 shard are searched for in the graph of every other and their own.  A search
 keeps a beam of the best vectors met.  A beam that is full of links is widened
 for its query alone; all are widened until an audit finds nearly all links.  The
-audit compares queries with every vector of the shard until enough of them had
-a link to another vector; where links are so rare that it gets through all
-queries, its links are the result.  What is found is verified by cosine in
-double precision.
+audit has two samples of fixed size: queries that are compared with every vector
+of the shard, and, as these may have no links, vectors of the shard that are
+moved away until they only just link with where they were.  Should a graph
+fail the audit at any width, all vectors are compared.  What is found is verified
+by cosine in double precision.
 
 * Vectors that are null, zero, or hold null or non-finite numbers link with
   nothing and are their own component.  Others link within their length.
@@ -30,8 +31,8 @@ from pricelab.sources.tables import scratch_path
 
 #: Neighbours of a vector in a graph, and one in how many vectors is also in the layer above.
 NEIGHBOURS, LAYER_STEP = 16, 16
-#: First width of a beam, queries with links that an audit needs, and the mean share of their links to be found.
-BEAM, AUDIT, RECALL = 32, 128, 0.98
+#: First width of a beam, size of each sample of an audit, and the mean share of their links to be found.
+BEAM, AUDIT, RECALL = 32, 512, 0.98
 #: Fewest shards, and most vectors in one.
 SHARDS, SHARD_VECTORS = 8, 200_000
 
@@ -155,20 +156,19 @@ def descend(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray,
     return np.where(entries < upto, entries, -1) if (entries[:, 0] < upto).all() else np.zeros((len(queries), 1), np.int64)
 
 
-def _audit(vectors: np.ndarray, queries: np.ndarray, least: float, same: bool) -> tuple[np.ndarray, np.ndarray, bool]:
-    """All links of random queries, ``AUDIT`` or more of which have any, and whether these were all queries."""
-    order = np.random.default_rng(1).permutation(len(queries))
-    pairs, linked, at = [], 0, 0
-    while at < len(order) and linked < AUDIT:
-        part = order[at : at + AUDIT]
-        near = queries[part] @ vectors.T >= least
-        if same:
-            near[np.arange(len(part)), part] = False
-        q, v = np.nonzero(near)
-        pairs.append((part[q], v))
-        linked += int(near.any(1).sum())
-        at += len(part)
-    return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs]), at == len(order)
+def _moved(vectors: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """Unit vectors in random directions from ``vectors``, with a cosine of just over ``least`` to them."""
+    away = rng.normal(size=vectors.shape)
+    away -= np.einsum("kd,kd->k", away, vectors)[:, None] * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    near = least + (1 - least) / 50
+    return (near * vectors + np.sqrt(1 - near * near) * away).astype(np.float32)
+
+
+def _compared(vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs with a similarity of ``least`` or more, by comparing block by block."""
+    pairs = [np.nonzero(queries[i : i + AUDIT] @ vectors.T >= least) for i in range(0, len(queries), AUDIT)]
+    return np.concatenate([q + i * AUDIT for i, (q, _) in enumerate(pairs)]), np.concatenate([v for _, v in pairs])
 
 
 def links(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -177,33 +177,41 @@ def links(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, le
     ``same`` says that the queries are the vectors; a vector's pair with itself may then be missing.
     """
     least = least - 1e-5  # single precision; the caller verifies
-    true, other, whole = _audit(vectors, queries, least, same)
-    if whole:
-        return true, other
-    sample, wanted = np.unique(true, return_counts=True)
     batch, beam = max(16, min(512, 64_000_000 // len(vectors))), BEAM
-    entry = np.concatenate([descend(layers[:-1], vectors, queries[i : i + batch], len(vectors)) for i in range(0, len(queries), batch)])
 
-    def run(which: np.ndarray, beam: int):
+    def run(queries: np.ndarray, entry: np.ndarray, which: np.ndarray, beam: int):
         pairs = []
         for i in range(0, len(which), batch):
             part = which[i : i + batch]
             found, score = search(layers[-1], vectors, queries[part], entry[part], min(beam, len(vectors)))
             full = score[:, -1] >= least
             if beam < len(vectors) and full.any():
-                pairs += run(part[full], 4 * beam)
+                pairs += run(queries, entry, part[full], 4 * beam)
                 found, score, part = found[~full], score[~full], part[~full]
             a, b = np.nonzero(score >= least)
             pairs.append((part[a], found[a, b]))
         return pairs
 
+    def entries(queries: np.ndarray) -> np.ndarray:
+        return np.concatenate([descend(layers[:-1], vectors, queries[i : i + batch], len(vectors)) for i in range(0, len(queries), batch)])
+
+    rng = np.random.default_rng(1)
+    origin = rng.permutation(len(vectors))[:AUDIT]
+    sample = rng.permutation(len(queries))[:AUDIT]
+    probes = np.concatenate([queries[sample], _moved(vectors[origin], least, rng)])
+    true = probes @ vectors.T >= least
+    if same:
+        true[np.arange(len(sample)), sample] = False
+    wanted, start = true.sum(1), entries(probes)
     while True:
-        hits = np.concatenate([a[a != b] if same else a for a, b in run(sample, beam)])
-        found = np.bincount(hits, minlength=len(queries))[sample]
-        if np.minimum(1, found / wanted).mean() >= RECALL or beam >= len(vectors):
+        q, v = map(np.concatenate, zip(*run(probes, start, np.arange(len(probes)), beam)))
+        share = np.bincount(q, true[q, v], len(probes)) / np.maximum(wanted, 1)
+        if all(share[part][wanted[part] > 0].sum() >= RECALL * (wanted[part] > 0).sum() for part in (slice(len(sample)), slice(len(sample), None))):
             break
+        if beam >= len(vectors):
+            return _compared(vectors, queries, least)
         beam *= 2
-    pairs = run(np.arange(len(queries)), beam)
+    pairs = run(queries, entries(queries), np.arange(len(queries)), beam)
     return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs])
 
 

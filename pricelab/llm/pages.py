@@ -12,6 +12,7 @@ tells the blocks of the article from menus, adverts, notices and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,9 +33,17 @@ AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "brea
 #: Those of them that hold other articles than the page's own.  Other marked wrappers may hold the page's article.
 OTHERS = AROUND - {"form"}
 OTHERS_WORDS = {"ad", "ads", "advert", "advertisement", "comment", "comments", "disqus", "promo", "related", "reply", "replies", "sponsor", "sponsored"}
+#: Words that a marked name may have beside: ``site-footer`` and ``ad-box-left`` are marked, ``share-price`` isn't.
+LAYOUT_WORDS = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "column", "container", "content", "form", "frame",
+                "global", "group", "holder", "icons", "inner", "item", "items", "left", "links", "list", "main", "message", "modal", "module", "outer",
+                "overlay", "page", "panel", "posts", "primary", "right", "row", "secondary", "section", "signup", "site", "slot", "stories", "sub",
+                "thread", "top", "unit", "wrap", "wrapper"}
 #: Elements that can stand in a head; any other one ends it, as the end tag may be left out.
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 
+#: What is open outside any element.
+NOTHING = ("", 0, 0, 0, 0)
+
 #: Blocks of made-up pages, in page order: + for those of the article.
 LABELLED = """
 <nav><ul><li><a>- Home</a></li><li><a>- World news</a></li><li><a>- Contact</a></li></ul></nav><div class="ad">- Buy two and pay for one in all our shops this week only.</div>
@@ -46,17 +55,31 @@ LABELLED = """
 <form><p>- Leave your address and we will write to you about new recipes every week.</p></form><footer><p>- Printed with care by a small team in the old town, who would like to hear from you.</p></footer>
 <div><a>- Start</a> <a>- Products</a> <a>- Prices</a></div><div><p>+ Our workshop repairs clocks of any age, and we are glad to look at yours before you decide.</p><p>+ Most repairs take about two weeks, since some parts must be made by hand from brass.</p></div>
 <div><a>- Terms</a></div><div><a>- Imprint</a></div><div><a>- Older posts about clocks</a></div><div>- Tel. 555</div>
+<article><h1><a>+ A bridge is closed</a></h1><p>+ The old bridge over the canal stays closed until the spring, when its beams will be replaced.</p></article>
+<article><p>+ Three walks lead out of the village, and each of them takes about an hour at an easy pace.</p><p><a>+ The walk to the mill</a></p><p>+ It follows the stream and then climbs through a small wood until the sails come into view.</p><p>+ Bring water.</p></article>
+<div><a>- Contact us</a></div><div><p>+ The library opens at nine on weekdays, and readers may borrow up to ten books for a month.</p><p>+ Please return them.</p></div><div><a>- Back to the top</a></div>
+<div><p><a>- All notes</a></p><p>+ The well in the yard has been cleaned, and its water can be used for the gardens again from today.</p><p>+ Thank you.</p></div>
 <article><header><h1>- Section: travel</h1></header><p>+ Short.</p></article><div class="sidebar"><p>- Weather for the next five days in the whole region, with wind and rain by the hour.</p></div><article><h2>+ Notes</h2><footer>- Filed under travel</footer></article>
 """
 
 
+def marked(names: str, words: set[str]) -> bool:
+    """Whether one of the names is made of ``words`` and words of layout."""
+    for name in names.lower().split():
+        parts = {part for part in re.split(r"[^a-z]+", name) if part}
+        if parts & words and parts <= AROUND_WORDS | LAYOUT_WORDS:
+            return True
+    return False
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page as (text, words, words in links, around, article)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int, int]] = []
-        self.open: list[tuple[str, int, int, int]] = []  # tag, around (2 where other articles are), article, unseen
+        self.open: list[tuple[str, int, int, int, int]] = []  # tag, around (2 where other articles are), article, unseen, in a link
+        self.opened: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -66,7 +89,7 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, around, article, _ = self.open[-1] if self.open else ("", 0, 0, 0)
+            _, around, article, _, _ = self.open[-1] if self.open else NOTHING
             self.blocks.append((text, len(text.split()), self.linked, int(around > 0), article))
         self.parts, self.linked = [], 0
 
@@ -81,18 +104,22 @@ class Blocks(HTMLParser):
             return
         if tag == "p":
             self.close_to("p", {"article", "aside", "blockquote", "body", "div", "footer", "header", "li", "main", "section", "td"})
-        _, around, article, unseen = self.open[-1] if self.open else ("", 0, 0, 0)
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        _, around, article, unseen, linked = self.open[-1] if self.open else NOTHING
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag == "main" or (tag == "article" and around < 2):
             around = 0
         elif tag not in ("html", "body", "article"):
-            around = max(around, 2 * (tag in OTHERS or bool(named & OTHERS_WORDS)), int(tag in AROUND or bool(named & AROUND_WORDS)))
-        self.open.append((tag, around, int(article or tag in ("article", "main")), int(unseen or tag in UNSEEN)))
+            around = max(around, 2 * (tag in OTHERS or marked(names, OTHERS_WORDS)), int(tag in AROUND or marked(names, AROUND_WORDS)))
+        self.open.append((tag, around, int(article or tag in ("article", "main")), int(unseen or tag in UNSEEN), int(linked or tag == "a")))
+        self.opened[tag] += 1
 
     def close_to(self, tag, barriers=frozenset()) -> None:
         """Close the innermost ``tag`` and what is open within it."""
+        if not self.opened[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                self.opened.subtract(name for name, *_ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in barriers:
@@ -108,7 +135,7 @@ class Blocks(HTMLParser):
             self.close_to("head")
         if not (self.open and self.open[-1][3]):
             self.parts.append(data)
-            if any(tag == "a" for tag, *_ in self.open):
+            if self.open and self.open[-1][4]:
                 self.linked += len(data.split())
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -232,3 +233,33 @@ def test_articles_of_pages_with_an_open_head_or_a_marked_wrapper():
         f'<div class="with-header"><main>{article}<aside><p>More mills and rivers for you to read about today.</p></aside></main></div>',
     ):
         assert pages.main_text(html, tree) == story, html
+
+
+LONG = "The old mill by the river and its wheel were sold twice before anyone thought of repairing the roof."
+
+
+@pytest.mark.parametrize("html", [
+    f'<article><h1><a href="1">The mill</a></h1><p>{LONG}</p></article>',
+    f'<article><p><a href="1">The mill</a></p><p>{LONG}</p><p>It turns.</p></article>',
+    f'<article><p>{LONG}</p><p>Yes.</p><p><a href="1">The mill</a></p><p>{LONG}</p></article>',
+    f'<main><div class="share-price">Twelve crowns a share.</div><div class="notice-text"><p>{LONG}</p></div></main>',
+    f'<article><p>One.</p><p><a href="1">Two</a> <a href="2">three</a></p><p>Four.</p></article>',
+])
+def test_all_text_of_an_article_is_kept(html):
+    want = "\n".join(re.sub("<[^>]*>", "", block) for block in re.findall(r"<(?:p|h1|div[^>]*price[^>]*)>(.*?)</(?:p|h1|div)>", html))
+    around = f'<nav><a href="1">Home</a></nav><div class="ad">Buy now.</div>{html}<div class="site-footer"><p>{LONG}</p></div>'
+    assert pages.main_text(around, pages.train(pages.labelled_table())) == want
+
+
+def test_text_between_a_linked_and_a_short_line_is_kept():
+    html = f'<body><div><a href="1">Start</a></div><div><p>{LONG}</p><p>It turns.</p></div></body>'
+    assert pages.main_text(html, pages.train(pages.labelled_table())) == f"{LONG}\nIt turns."
+
+
+def test_many_unclosed_elements_take_linear_time():
+    seconds = []
+    for n in (3_000, 24_000):
+        start = time.process_time()
+        assert len(pages.Blocks("<div>text</i></span>" * n).blocks) == n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * seconds[0] + 0.5

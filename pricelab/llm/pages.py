@@ -57,6 +57,7 @@ LABELLED = """
 <div><a>- Terms</a></div><div><a>- Imprint</a></div><div><a>- Older posts about clocks</a></div><div>- Tel. 555</div>
 <article><h1><a>+ A bridge is closed</a></h1><p>+ The old bridge over the canal stays closed until the spring, when its beams will be replaced.</p></article>
 <article><p>+ Three walks lead out of the village, and each of them takes about an hour at an easy pace.</p><p><a>+ The walk to the mill</a></p><p>+ It follows the stream and then climbs through a small wood until the sails come into view.</p><p>+ Bring water.</p></article>
+<article><p><a>+ The walk to the chapel</a></p><p>+ It is the shortest.</p><p><a>+ The walk to the lake</a></p><ul><li><a>+ Its north shore</a></li><li><a>+ Its south shore</a></li><li>+ Both can be reached by bus, which leaves from the market every hour until six in the evening.</li></ul><p><a>+ A map of all walks</a></p></article>
 <div><a>- Contact us</a></div><div><p>+ The library opens at nine on weekdays, and readers may borrow up to ten books for a month.</p><p>+ Please return them.</p></div><div><a>- Back to the top</a></div>
 <div><p><a>- All notes</a></p><p>+ The well in the yard has been cleaned, and its water can be used for the gardens again from today.</p><p>+ Thank you.</p></div>
 <article><header><h1>- Section: travel</h1></header><p>+ Short.</p></article><div class="sidebar"><p>- Weather for the next five days in the whole region, with wind and rain by the hour.</p></div><article><h2>+ Notes</h2><footer>- Filed under travel</footer></article>

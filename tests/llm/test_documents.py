@@ -251,6 +251,15 @@ def test_all_text_of_an_article_is_kept(html):
     assert pages.main_text(around, pages.train(pages.labelled_table())) == want
 
 
+def test_articles_of_any_make_up_are_kept_whole():
+    rng, tree = random.Random(12), pages.train(pages.labelled_table())
+    for _ in range(500):
+        blocks = [(rng.choice(["Yes.", "The mill turns.", LONG, f"{LONG} {LONG}"]), rng.random() < 0.4) for _ in range(rng.randrange(1, 7))]
+        inner = "".join(f"<p><a>{text}</a></p>" if linked else f"<p>{text}</p>" for text, linked in blocks)
+        html = f"<div><a>Start</a></div><{(tag := rng.choice(['article', 'main']))}>{inner}</{tag}><footer>{LONG}</footer>"
+        assert pages.main_text(html, tree) == "\n".join(text for text, _ in blocks), html
+
+
 def test_text_between_a_linked_and_a_short_line_is_kept():
     html = f'<body><div><a href="1">Start</a></div><div><p>{LONG}</p><p>It turns.</p></div></body>'
     assert pages.main_text(html, pages.train(pages.labelled_table())) == f"{LONG}\nIt turns."

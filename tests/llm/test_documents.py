@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelab.llm import credentials, fingerprints, mixing, pages, shards, tokens, toxicity
+from pricelab.sources.tables import scratch_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = ["a  b", " a", "a ", "a \n b\n\n  c", "don't we'll 12 3a!?", "éè \U0001f600\U0001f601 中文", "  x \x1c y  z", "<|endoftext|>", "\t", "x" * 3000]
@@ -134,6 +135,27 @@ def test_mix_meets_its_targets(documents):
     assert mixing.mix(documents([])).count() == 0
 
 
+def test_rates_are_tilted_by_size_and_reach_the_targets(spark, documents):
+    """Against the same equations solved by halving."""
+    rng = random.Random(8)
+    sizes = spark.createDataFrame([(s, rng.randrange(1, 60)) for s in "abc" for _ in range(300)] + [("d", 0), (None, 5)], "source string, size bigint")
+    by = {s: [r.size for r in sizes.where(F.col("source").eqNullSafe(F.lit(s))).collect()] for s in ("a", "b", "c", None)}
+    share = {"a": 0.2, "b": 1.7, "c": 1.0, None: 2.0}
+    wanted = spark.createDataFrame([(s, sum(by[s]), share[s] * sum(by[s])) for s in by] + [("d", 0, 0.0)], "source string, source_size bigint, target double")
+    found = mixing.balance(sizes, wanted, scratch_path(spark, "test"))
+    rows = sizes.join(found.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).withColumn("rate", mixing.rate(2)).collect()
+    for s in by:
+        mean = sum(by[s]) / len(by[s])
+        low, high = -700.0, 700.0
+        for _ in range(200):
+            m = (low + high) / 2
+            given = sum(w * min(2.0, np.exp(min(m * w / mean, 700))) for w in by[s])
+            low, high = (m, high) if given < share[s] * sum(by[s]) else (low, m)
+        got = {r.size: r.rate for r in rows if r.source == s}
+        assert got == {w: pytest.approx(min(2.0, np.exp(min(m * w / mean, 700))), rel=1e-3) for w in by[s]}
+    assert [r.rate for r in rows if r.source == "d"] == [0.0]
+
+
 def test_fingerprints_estimate_similarity_and_containment():
     rng = random.Random(8)
     words = [str(rng.randrange(10**6)) for _ in range(30_000)]

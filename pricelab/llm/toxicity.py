@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,28 +92,41 @@ def _dictionary(words: list[bytes], size: int) -> bytes:
     return b"".join(reversed(windows)) or b" " + TAIL
 
 
-def fit(labelled: list[tuple[str | None, int]], ordinary_weight: float = 1.0) -> Model:
+def fit(labelled: Iterable[tuple[str | None, int]], ordinary_weight: float = 1.0) -> Model:
     """Dictionaries from three quarters of the labelled texts, threshold and scores from the rest.
 
     ``ordinary_weight`` is how many ordinary documents each of those given stands for, per toxic one.
+    Texts are taken one by one; what is counted are numbers of their words.
     """
-    labelled = sorted(labelled, key=lambda x: (x[0] or "", x[1]))
-    random.Random(1).shuffle(labelled)
-    learn, rest = labelled[len(labelled) // 4 :], labelled[: len(labelled) // 4]
-    groups = [[_words(t) for t, y in learn if y == label] for label in (1, 0)]
-    found = [Counter(w for words in g for w in set(words)) for g in groups]
-    n, m = (max(1, len(g)) for g in groups)
-    ratio = lambda w: (found[0][w] + 0.5) / n / ((found[1][w] + 0.5) / m)
-    marked = {w: k * math.log(ratio(w)) for w, k in found[0].items() if k >= 3 and ratio(w) >= 8}
-    telling = sorted(marked, key=lambda w: (-marked[w], w))
-    common = sorted(found[1].keys() - marked.keys(), key=lambda w: (-found[1][w], w))
-    held = [(_words(t), y) for t, y in rest]
+    number: dict[bytes, int] = {}
+    texts = []
+    for text, label in labelled:
+        words = _words(text)
+        ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words))
+        texts.append((text or "", label, ids))
+    texts = [(label, ids) for _, label, ids in sorted(texts, key=lambda x: x[:2])]
+    random.Random(1).shuffle(texts)
+    learn, rest = texts[len(texts) // 4 :], texts[: len(texts) // 4]
+    found, size = np.zeros((2, len(number)), np.int64), [0, 0]
+    for label, ids in learn:
+        found[label, np.unique(ids)] += 1
+        size[label] += 1
+    m, n = (max(1, s) for s in size)
+    ratio = (found[1] + 0.5) / n / ((found[0] + 0.5) / m)
+    words = np.array(list(number), object)
+    marks = (found[1] >= 3) & (ratio >= 8)
+    in_order = lambda which, weight: [words[i] for i in sorted(np.flatnonzero(which).tolist(), key=lambda i: (-weight[i], words[i]))]
+    telling = in_order(marks, found[1] * np.log(ratio))
+    common = in_order((found[0] > 0) & ~marks, found[0])
+    held = np.unique(np.concatenate([ids for _, ids in rest])) if rest else np.empty(0, np.int32)
+    saving = np.zeros(len(number), np.int64)
     best = None
     ordinary = _dictionary(common, ORDINARY_BYTES)
-    for size in TOXIC_BYTES:
-        toxic = _dictionary(telling, size)
+    for most in TOXIC_BYTES:
+        toxic = _dictionary(telling, most)
         distance = _distance(toxic, ordinary)
-        saved = [(np.array([distance(w) for w in words], int), y) for words, y in held]
+        saving[held] = [distance(w) for w in words[held]]
+        saved = [(saving[ids], y) for y, ids in rest]
         for threshold in range(2, 12):
             steps = Counter((_step(int((s >= threshold).sum()), len(s)), y) for s, y in saved)
             scores, level, loss = [], 0.0, 0.0
@@ -136,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in taken.items()]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
     rows_ = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toLocalIterator()
-    return fit([(r.text, r.toxic) for r in rows_], weight)
+    return fit(((r.text, r.toxic) for r in rows_), weight)
 
 
 def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pricelab.functions.dates import DateLike
 from pricelab.functions.numeric import round_half_even
 from pricelab.functions.symbols import normalize_symbols
 from pricelab.operators import correlation as corr
-from pricelab.operators import coverage, limits, periods, portfolio
+from pricelab.operators import coverage, exposure, forecasts, limits, periods, portfolio, splits
 from pricelab.operators import distribution as dist
 from pricelab.operators import drawdown as dd
 from pricelab.operators import returns as ret
@@ -217,6 +217,14 @@ def annual_volatility_long(spark: SparkSession, data_dir: str, symbols=None, sta
     return vol.annual_volatility_long(volatility_snapshot(spark, data_dir, symbols, start, end))
 
 
+def volatility_window_backtest(
+    spark: SparkSession, data_dir: str, symbols=None, start=None, end=None, windows=vol.WINDOWS, horizon: int = forecasts.HORIZON
+) -> DataFrame:
+    """How well each window's volatility foretells the next month's, per symbol."""
+    returns = ret.with_exact_returns(_bars(spark, data_dir, symbols, start, end))
+    return forecasts.volatility_window_backtest(returns, windows, horizon)
+
+
 # Distribution and correlation
 
 
@@ -301,6 +309,17 @@ def monthly_volume_ci(
     return vlm.monthly_volume_ci(rows, resamples=resamples, seed=seed)
 
 
+# Market
+
+
+def market_exposure(
+    spark: SparkSession, data_dir: str, symbols=None, start=None, end=None, trading_days: int = ret.TRADING_DAYS, risk_free_rate: float = ret.RISK_FREE_RATE
+) -> DataFrame:
+    """How each symbol moves with the market of all stored symbols, and what it earns and risks beyond."""
+    returns = ret.with_exact_returns(_bars(spark, data_dir, None, start, end))
+    return exposure.market_exposure(returns, symbols, trading_days, risk_free_rate)
+
+
 # Watchlist requests
 
 
@@ -392,6 +411,25 @@ def watchlist_min_variance_weights(spark: SparkSession, data_dir: str, min_cover
     return portfolio.min_variance_weights(_request_exact_returns(spark, data_dir, _requests(spark, data_dir)), min_coverage)
 
 
+def watchlist_diversifiers(
+    spark: SparkSession, data_dir: str, top: int = exposure.TOP, min_coverage: float = portfolio.MIN_COVERAGE, min_days: int = exposure.MIN_DAYS
+) -> DataFrame:
+    """The symbols outside each request that moved least with its portfolio."""
+    requests = _requests(spark, data_dir)
+    previous = F.lag("trade_date").over(ret.series_window())
+    returns = ret.with_exact_returns(_bars(spark, data_dir)).withColumn("previous_date", previous)
+    return exposure.diversifiers(_request_exact_returns(spark, data_dir, requests), requests, returns, top, min_coverage, min_days)
+
+
+def watchlist_stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose reports change once the landed payloads refresh the
+    price table.  The changed bars are written to a new table first."""
+    path = scratch_path(spark, "changed-bars")
+    incoming = pl.flatten_daily_payloads(read_table(spark, data_dir, "payloads"), deduplicate=False)
+    loading.changed_bars(incoming, _prices(spark, data_dir)).write.parquet(path)
+    return wl.stale_requests(_requests(spark, data_dir), spark.read.parquet(path))
+
+
 def watchlist_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume per request, symbol and month of year."""
     rows = wl.request_volume_rows(_requests(spark, data_dir), _prices(spark, data_dir))
@@ -476,6 +514,13 @@ def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.duplicate_price_keys(_prices(spark, data_dir))
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str, factors=splits.SPLIT_FACTORS, band: float = splits.SPLIT_BAND) -> DataFrame:
+    """Restate the price table on each symbol's latest share count, as a new table, and return it."""
+    path = scratch_path(spark, "prices-split-adjusted")
+    splits.split_adjusted(_prices(spark, data_dir), factors, band).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of market days on which a listed symbol lacks a usable close."""
     return coverage.price_gaps(_prices(spark, data_dir))

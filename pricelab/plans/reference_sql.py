@@ -665,6 +665,89 @@ SELECT list_id, list_pos, symbol, annual_volatility, risk_share
 FROM requests LEFT JOIN shares USING (list_id, symbol) ORDER BY list_id, list_pos"""
 
 
+MARKET_EXPOSURE = _with(BARS, EXACT_RETURNS.format(keys="symbol", source="bars")) + """,
+market AS (SELECT trade_date, avg(s) AS m FROM exact_returns WHERE s IS NOT NULL GROUP BY ALL),
+days AS (SELECT symbol, s, m FROM exact_returns JOIN market USING (trade_date) WHERE s IS NOT NULL),
+betas AS (
+    SELECT symbol, count(*) AS days, CASE WHEN count(*) > 2 AND min(m) < max(m) THEN covar_samp(s, m) / var_samp(m) END AS beta,
+        avg(s) AS mean_s, avg(m) AS mean_m, CASE WHEN min(s) < max(s) AND min(m) < max(m) THEN corr(s, m) END AS r
+    FROM days GROUP BY symbol
+),
+own AS (SELECT symbol, stddev_samp(s - beta * m) * sqrt(252) AS own_volatility FROM days JOIN betas USING (symbol) GROUP BY symbol)
+SELECT symbol, coalesce(days, 0) AS days, beta, (mean_s - 0.0425 / 252 - beta * (mean_m - 0.0425 / 252)) * 252 AS alpha,
+    CASE WHEN beta IS NOT NULL THEN r * r END AS r_squared, own_volatility
+FROM (SELECT DISTINCT symbol FROM bars) LEFT JOIN betas USING (symbol) LEFT JOIN own USING (symbol)"""
+
+# Bars with the last usable close before each (p), then the factor that lies near p / close.
+SPLIT_ADJUSTED_PRICES = """
+WITH numbers AS (
+    SELECT trade_date, symbol, volume, CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,
+        CASE WHEN NOT isnan(low) THEN low END AS low, CASE WHEN NOT isnan(close) THEN close END AS close
+    FROM prices
+),
+bars AS (
+    SELECT *, CASE WHEN close > 0 AND isfinite(close) THEN close END AS usable FROM numbers
+    QUALIFY row_number() OVER (
+        PARTITION BY trade_date, symbol ORDER BY close NULLS LAST, open NULLS LAST, high NULLS LAST, low NULLS LAST, volume NULLS LAST) = 1
+),
+previous AS (
+    SELECT *, last_value(usable IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p FROM bars
+),
+factors AS (SELECT unnest([2, 3, 4, 5, 10, 20, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20]::DOUBLE[]) AS f),
+found AS (
+    SELECT previous.*, coalesce(f, 1) AS split_factor FROM previous LEFT JOIN factors ON abs(ln(p / usable) - ln(f)) <= 0.1
+),
+shares AS (
+    SELECT *, coalesce(product(split_factor) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS a FROM found
+)
+SELECT trade_date, symbol, open / a AS open, high / a AS high, low / a AS low, close / a AS close,
+    CAST(round_even(volume * a, 0) AS BIGINT) AS volume, split_factor
+FROM shares"""
+
+VOLATILITY_WINDOW_BACKTEST = _with(BARS, EXACT_RETURNS.format(keys="symbol", source="bars")) + """,
+numbered AS (
+    SELECT symbol, r, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS i, count(*) OVER (PARTITION BY symbol) AS n
+    FROM exact_returns WHERE r IS NOT NULL
+),
+windows AS (SELECT unnest([20, 40, 60, 80, 100]) AS window_days),
+errors AS (
+    SELECT t.symbol, window_days, stddev_samp(o.r) FILTER (o.i <= t.i AND o.i > t.i - window_days) - stddev_samp(o.r) FILTER (o.i > t.i) AS error
+    FROM numbered t CROSS JOIN windows JOIN numbered o ON o.symbol = t.symbol AND o.i BETWEEN t.i - 99 AND t.i + 20
+    WHERE t.i BETWEEN 100 AND t.n - 20
+    GROUP BY t.symbol, t.i, window_days
+),
+figures AS (
+    SELECT symbol, window_days, count(error) AS tests, avg(error) AS mean_error, sqrt(avg(error * error)) AS rmse
+    FROM (SELECT DISTINCT symbol FROM bars) CROSS JOIN windows LEFT JOIN errors USING (symbol, window_days) GROUP BY ALL
+),
+best AS (
+    SELECT symbol, min(window_days) AS best_days
+    FROM figures JOIN (SELECT symbol, min(rmse) AS lowest FROM figures GROUP BY symbol) USING (symbol) WHERE rmse <= lowest + 1e-8 GROUP BY symbol
+)
+SELECT symbol, window_days, tests, mean_error, rmse, coalesce(window_days = best_days, false) AS best FROM figures LEFT JOIN best USING (symbol)"""
+
+# Each candidate's returns computed anew over each request's range.
+WATCHLIST_DIVERSIFIERS = _PORTFOLIO + """,
+spans AS (SELECT DISTINCT list_id, start_date, end_date FROM requests),
+others AS (
+    SELECT s.list_id, b.symbol, b.trade_date, b.close, lag(b.close) OVER (PARTITION BY s.list_id, b.symbol ORDER BY b.trade_date) AS prev
+    FROM spans s JOIN bars b ON b.trade_date >= s.start_date AND (s.end_date IS NULL OR b.trade_date <= s.end_date)
+    WHERE NOT EXISTS (FROM requests r WHERE r.list_id = s.list_id AND r.symbol = b.symbol)
+),
+pairs AS (
+    SELECT list_id, symbol, close / prev - 1 AS s, whole FROM others JOIN portfolio USING (list_id, trade_date)
+    WHERE close > 0 AND isfinite(close) AND prev > 0 AND isfinite(prev)
+),
+lengths AS (SELECT list_id, count(*) AS days FROM portfolio GROUP BY list_id),
+found AS (
+    SELECT list_id, symbol, covar_samp(s, whole) / stddev_samp(s) / stddev_samp(whole) AS correlation, count(*) AS shared_days, any_value(days) AS days
+    FROM pairs JOIN lengths USING (list_id) GROUP BY list_id, symbol
+    HAVING min(s) < max(s) AND min(whole) < max(whole) AND count(*) >= 20
+)
+SELECT list_id, CAST(row_number() OVER (PARTITION BY list_id ORDER BY correlation, symbol) AS INTEGER) AS rank, symbol, correlation, shared_days
+FROM found WHERE shared_days >= 0.9 * days QUALIFY rank <= 5"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference statements by job name."""
     return {
@@ -720,4 +803,8 @@ def all_sql() -> dict[str, str]:
         "fetch_scale_audit": FETCH_SCALE_AUDIT,
         "watchlist_portfolio_performance": WATCHLIST_PORTFOLIO_PERFORMANCE,
         "watchlist_risk_shares": WATCHLIST_RISK_SHARES,
+        "market_exposure": MARKET_EXPOSURE,
+        "split_adjusted_prices": SPLIT_ADJUSTED_PRICES,
+        "volatility_window_backtest": VOLATILITY_WINDOW_BACKTEST,
+        "watchlist_diversifiers": WATCHLIST_DIVERSIFIERS,
     }

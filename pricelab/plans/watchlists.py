@@ -125,3 +125,18 @@ def request_volume_rows(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .agg(F.sum("volume").alias("volume"))
     )
     return rows_in_requests(requests, daily, last_stored_year(prices))
+
+
+def stale_requests(requests: DataFrame, changed: DataFrame) -> DataFrame:
+    """The requests that name a symbol with a changed bar in their range: how
+    many bars are new and corrected, of how many symbols, and since when.
+
+    ``changed`` is read more than once: pass a written table of
+    :func:`pricelab.sources.loading.changed_bars`.
+    """
+    return rows_in_requests(requests, changed).groupBy("list_id").agg(
+        F.count_if("is_new").alias("new_bars"),
+        F.count_if(~F.col("is_new")).alias("corrected_bars"),
+        F.count_distinct("symbol").alias("changed_symbols"),
+        F.min("trade_date").alias("first_change"),
+    )

@@ -137,13 +137,32 @@ def merged_bars(incoming: DataFrame, prices: DataFrame) -> DataFrame:
     by open, high, low and volume.  The winner's columns stay together.  Merging
     the result with the same bars again changes nothing.
     """
+    best = _ranked_bars(incoming, prices).groupBy(*BAR_KEY).agg(F.min("rank").alias("best"))
+    return best.select(*BAR_KEY, *[F.col(f"best.{c}").alias(c) for c in BAR_FIELDS])
+
+
+def _ranked_bars(incoming: DataFrame, prices: DataFrame) -> DataFrame:
+    """All bars with their ``rank``: the lowest of a key stands."""
     value = [F.col(c) for c in BAR_FIELDS]
     arrivals = incoming.select(*BAR_KEY, *value, F.lit(0).alias("stored"), (-F.col("payload_seq")).alias("age"), "pos")
     stored = prices.select(*BAR_KEY, *value, F.lit(1).alias("stored"), F.lit(0).cast("bigint").alias("age"), F.lit(0).alias("pos"))
     missing = F.col("close").isNull()
     rank = F.struct((missing | F.isnan("close")).alias("useless"), "stored", "age", "pos", missing.alias("missing"), "close", "open", "high", "low", "volume")
-    best = arrivals.unionByName(stored).groupBy(*BAR_KEY).agg(F.min(rank).alias("best"))
-    return best.select(*BAR_KEY, *[F.col(f"best.{c}").alias(c) for c in BAR_FIELDS])
+    return arrivals.unionByName(stored).select(*BAR_KEY, rank.alias("rank"))
+
+
+def changed_bars(incoming: DataFrame, prices: DataFrame) -> DataFrame:
+    """The keys whose bar :func:`merged_bars` adds or alters, as ``trade_date,
+    symbol, is_new``.
+
+    The stored bar is the one that :func:`dedup_price_table` keeps.  One
+    aggregate finds both it and the merged bar, so the tables are shuffled once.
+    """
+    stored = F.when(F.col("rank.stored") == 1, F.col("rank"))
+    both = _ranked_bars(incoming, prices).groupBy(*BAR_KEY).agg(F.min("rank").alias("after"), F.min(stored).alias("before"))
+    value = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in BAR_FIELDS])
+    is_new = F.col("before").isNull()
+    return both.where(is_new | ~value("before").eqNullSafe(value("after"))).select(*BAR_KEY, is_new.alias("is_new"))
 
 
 def refresh_price_table(

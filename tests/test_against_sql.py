@@ -26,7 +26,8 @@ def test_job_matches_sql(spark, sf_mid, name):
 
 @pytest.mark.parametrize("name", ["risk_panel", "return_correlation", "return_histogram", "watchlist_return_stats",
                                   "max_drawdown_episode", "load_raw_bars", "classify_payloads", "loss_limit_backtest", "period_bars",
-                                  "price_gaps", "fetch_scale_audit", "watchlist_portfolio_performance", "watchlist_risk_shares"])
+                                  "price_gaps", "fetch_scale_audit", "watchlist_portfolio_performance", "watchlist_risk_shares",
+                                  "market_exposure", "split_adjusted_prices", "volatility_window_backtest", "watchlist_diversifiers"])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

@@ -3,9 +3,9 @@
 The formats are learnt by grammar inference.  Labelled credentials make a
 prefix tree over classes of characters; states whose continuations don't
 differ statistically (Hoeffding's bound) are merged, which leaves a small
-probabilistic automaton for each kind.  Every candidate token of every text is
-then scored by how much likelier it is under an automaton than as a string of
-random letters, per character.
+probabilistic automaton for each kind.  Every token of every text is then
+scored: it is a secret if it fits an automaton closely, and is far likelier
+there than as an ordinary word, by the pairs of characters in all texts.
 
 * A null or empty text has no secrets.
 * Spans are in code points, with the end exclusive.  Spans of the fixed
@@ -17,8 +17,10 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ ASSIGN = re.compile(
 #: Words of which one must occur, in either case, before an assignment is looked for.
 NAMES = ("passw", "secret", "token", "api")
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
-#: Tokens that are scored: long runs of credential characters that hold a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: Tokens that are scored: runs of credential characters, as short as the fixed patterns take them.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}")
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -64,6 +66,9 @@ def letter(c: str) -> str:
 CLASS_SIZE = {"0": 10, "a": 6, "g": 20, "A": 6, "G": 20}
 #: Bits of a character when all 64 characters of the usual alphabets are as likely.
 PLAIN_BITS = 6.0
+SHAPES = {i: letter(chr(i)) for i in range(128)}
+#: A token is a secret only if it is 2 ** 24 times likelier as one than as an ordinary word.
+ODDS_BITS = 24.0
 
 
 class Automaton:
@@ -173,25 +178,75 @@ def learn(labelled: dict[str, list[str]], least: int = 20) -> list[Automaton]:
     return [Automaton(sorted(values)).merged() for _, values in sorted(labelled.items()) if len(values) >= least]
 
 
-def learnt_spans(text: str, base: list[tuple[int, int, int]], automata: list[Automaton], most_bits: float = 5.2) -> list[tuple[int, int, int]]:
-    """Candidates that some automaton finds likely, apart from ``base``."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        if any(s < m.end() and m.start() < e for s, _, e in base):
-            continue
-        if any(a.bits(m[0]) <= min(most_bits, PLAIN_BITS) for a in automata):
-            found.append((m.start(), 3, m.end()))
-    return found
+#: Numbers of characters: letters in either case from 1, all digits 27, then the signs of credentials; 0 for all else.
+NUMBERS = bytes(
+    ord(c.lower()) - 96 if c.isalpha() else 27 if c.isdigit() else "+/_=-".find(c) + 28 if c in "+/_=-" else 0 for c in map(chr, range(128))
+) + bytes(128)
+N_NUMBERS = 33
+
+
+def _numbers(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode().translate(NUMBERS), np.uint8).astype(np.int64)
+
+
+def ordinary_bits(docs: DataFrame) -> np.ndarray:
+    """Bits of each character after each other one, from all texts without what the fixed patterns find."""
+    def count(batches):
+        total = np.zeros(N_NUMBERS**2, np.int64)
+        for part in rows.slices(batches):
+            for text in part.column(0).to_pylist():
+                if text:
+                    for start, _, end in reversed(base_spans(text)):
+                        text = f"{text[:start]} {text[end:]}"
+                    codes = _numbers(f" {text} ")
+                    total += np.bincount(codes[:-1] * N_NUMBERS + codes[1:], minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
+
+    counts = np.ones(N_NUMBERS**2)
+    for pair, n in docs.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        counts[pair] += n
+    table = counts.reshape(N_NUMBERS, N_NUMBERS)
+    bits = np.log2(table.sum(axis=1, keepdims=True) / table)
+    bits[:, 27] = PLAIN_BITS  # texts hold numbers of all kinds, which say nothing about words
+    return bits
+
+
+def judge(automata: list[Automaton], ordinary: np.ndarray, most_bits: float = 5.2) -> Callable[[str], bool]:
+    """Whether a token is a secret by its format."""
+    def fit(shape: str) -> float:
+        return min((a.bits(shape) for a in automata), default=PLAIN_BITS)
+
+    known = lru_cache(1 << 16)(fit)  # words share few shapes
+
+    def secret(token: str) -> bool:
+        shape = token.translate(SHAPES)
+        bits = known(shape) if len(shape) <= 64 else fit(shape)
+        if bits > min(most_bits, PLAIN_BITS):
+            return False
+        codes = _numbers(f" {token} ")
+        return float(ordinary[codes[:-1], codes[1:]].sum()) - bits * (len(token) + 1) >= ODDS_BITS
+
+    return secret
+
+
+def learnt_spans(text: str, base: list[tuple[int, int, int]], secret: Callable[[str], bool]) -> list[tuple[int, int, int]]:
+    """Tokens that are secrets by their format, apart from ``base``."""
+    found = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text) if secret(m[0])]
+    return [x for x in found if not any(s < x[2] and x[0] < e for s, _, e in base)]
 
 
 def find(docs: DataFrame, automata: list[Automaton], keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns and ``found``: the spans (start, kind, end) in order."""
+    ordinary = ordinary_bits(docs)
+
     def make():
+        secret = judge(automata, ordinary)
+
         def run(texts):
             made = []
             for text in texts:
                 base = base_spans(text) if text else []
-                spans = sorted(base + learnt_spans(text, base, automata)) if text else []
+                spans = sorted(base + learnt_spans(text, base, secret)) if text else []
                 made.append([{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans])
             return [made]
         return run
@@ -202,16 +257,18 @@ def find(docs: DataFrame, automata: list[Automaton], keep: list[str] | None = No
 
 def redact(docs: DataFrame, automata: list[Automaton], mark: str = "[secret]") -> DataFrame:
     """The same rows and columns with each secret in ``text`` replaced by ``mark``."""
-    columns = docs.columns
+    columns, ordinary = docs.columns, ordinary_bits(docs)
 
     def make():
+        secret = judge(automata, ordinary)
+
         def run(texts):
             made = []
             for text in texts:
                 if text:
                     base = base_spans(text)
                     parts, at = [], 0
-                    for start, _, end in sorted(base + learnt_spans(text, base, automata)):
+                    for start, _, end in sorted(base + learnt_spans(text, base, secret)):
                         if end > at:
                             parts += [text[at:start], mark] if start >= at else []
                             at = end

@@ -224,6 +224,23 @@ def test_rare_kinds_of_secrets_are_learnt_beside_frequent_ones(documents):
     assert len(credentials.learn(sample)) == 2
 
 
+def test_secrets_without_digits_and_short_ones_are_scored(documents):
+    """The credentials are made up for the test.  Ordinary words stay, in capitals and of hexadecimal letters too."""
+    rng = random.Random(3)
+    pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    prose = "the international decade of defaced facades began when an internationalization committee acceded to demands"
+    rows = [(i, f"{prose} AKIA{pick(capitals + '234567', 16)} {pick('0123456789abcdef', 32)} {prose}") for i in range(200)]
+    hidden = {1000 + i: "AKIB" + pick(capitals, 16) for i in range(20)} | {2000 + i: pick("0123456789", 7) + pick("abcdef", 7) for i in range(20)}
+    rows += [(i, f"see {token} here") for i, token in hidden.items()]
+    rows += [(3000, f"{prose} {prose.upper()} 2024-03-05 555123456 effaced"), (3001, "INTERNATIONALIZATION")]
+    docs = documents(rows)
+    found = credentials.find(docs, credentials.learn(credentials.labelled_credentials(docs))).collect()
+    learnt = {r.doc_id: [(s.start, s.end) for s in r.found if s.kind == "learnt"] for r in found}
+    assert all(not learnt[i] for i in (*range(200), 3000, 3001))
+    assert sum(learnt[i] == [(4, 4 + len(token))] for i, token in hidden.items()) >= 36
+
+
 def test_automata_tell_formats_apart():
     rng = random.Random(1)
     phone = ["%03d-%04d" % (rng.randrange(1000), rng.randrange(10_000)) for _ in range(200)]

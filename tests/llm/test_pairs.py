@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricelab.llm import components, jaccard, substrings, vectors
+from pricelab.llm import components, jaccard, membership, substrings, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -179,3 +179,13 @@ def test_rare_links_are_found_where_the_graph_does_not_lead_to_them(same):
     q, v = vectors.links([graph[:50], graph], rows, queries, 0.9, *[True] * same)
     got = {(a, b) for a, b in zip(q.tolist(), v.tolist()) if not same or a < b}
     assert got == ({(100, 700), (901, 1501), (1803, 2203)} if same else {(a, b) for a, *bs in ((5, 100, 700), (1007, 901, 1501), (2009, 1803, 2203)) for b in bs})
+
+
+def test_only_rows_that_may_be_named_need_a_join(spark):
+    wide = spark.range(20_000).selectExpr("if(id % 1000 = 999, null, id) doc_id", "repeat('x', 50) text")
+    ids = spark.createDataFrame([(i,) for i in (3, 4, 4, 77, 19_998, 50_000, None)], "doc_id bigint")
+    likely, others = membership.split(wide, ids, "doc_id")
+    found = [r.doc_id for r in likely.collect()]
+    assert likely.columns == others.columns == ["doc_id", "text"]
+    assert {3, 4, 77, 19_998} <= set(found) and len(found) < 20 and others.count() == 20_000 - len(found)
+    assert membership.split(wide, ids.limit(0), "doc_id")[1].count() == 20_000

@@ -118,6 +118,7 @@ def test_lowest_correlations_by_plain_pairs():
 def test_many_tiles_give_the_same_diversifiers(spark, sf_mid, monkeypatch):
     want = jobs.watchlist_diversifiers(spark, sf_mid).toPandas()
     monkeypatch.setattr(exposure, "TILE", 4)
+    monkeypatch.setattr(exposure, "CHUNK", 4)
     assert len(want) > 20 and frames_differ(jobs.watchlist_diversifiers(spark, sf_mid).toPandas(), want) is None
 
 

@@ -2,14 +2,12 @@
 
 A pair's correlation needs sums over the dates where both series have a
 return.  Instead of joining every series to every other on each date, the
-work is a blocked matrix product: dates are cut into blocks of consecutive
-days and each pool's sorted symbols into tiles; every (date block, tile a,
-tile b) becomes dense date x symbol matrices inside one task and yields the
-partial Gram sums of its pairs (NumPy matrix products).  A row is copied once
-per tile of its pool, so a task never holds more than two tiles of one date
-block, however many symbols there are.  The partial sums then aggregate per
-pair, map-side first.  Returns are whole hundredths, so every sum is an exact
-integer.
+work is a blocked matrix product: each pool's sorted symbols are cut into
+tiles, and every pair of tiles meets in one task as whole series, one row
+each.  There they become dense date x symbol matrices, a block of dates at a
+time, whose products are the sums of all their pairs, so the pairs themselves
+are never shuffled.  A task never holds more than two tiles and their pairs, however many symbols there are.
+Returns are whole hundredths, so every sum is an exact integer.
 """
 
 from __future__ import annotations
@@ -24,107 +22,36 @@ from pyspark.sql import types as T
 
 BLOCK_DAYS = 256
 TILE_SYMBOLS = 512
-PAIR_SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
 POOL = "_pool"
 
 
-def _gram_schema(pool_fields: list[T.StructField]) -> T.StructType:
-    fields = list(pool_fields)
-    fields += [T.StructField("symbol_a", T.StringType()), T.StructField("symbol_b", T.StringType())]
-    fields += [T.StructField(c, T.LongType()) for c in PAIR_SUMS]
-    return T.StructType(fields)
-
-
-def _dense(part: pd.DataFrame, day_idx: np.ndarray, n_days: int):
-    syms, sym_idx = np.unique(part["symbol"].to_numpy(), return_inverse=True)
-    val = np.zeros((n_days, len(syms)))
-    has = np.zeros((n_days, len(syms)))
-    val[day_idx, sym_idx] = part["k"].to_numpy(dtype=np.float64)
-    has[day_idx, sym_idx] = 1.0
-    return syms, val, has
-
-
-def _block_gram(pool: list[str]):
-    """Partial pair sums of one date block and tile pair: for a tile with
-    itself the pairs a <= b, otherwise every a of tile ``_ta`` with every b
-    of tile ``_tb`` (names sort across tiles, so a < b there too)."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        _, day_idx = np.unique(pdf["trade_date"].to_numpy(), return_inverse=True)
-        n_days = int(day_idx.max()) + 1
-        ta, tb = int(pdf["_ta"].iloc[0]), int(pdf["_tb"].iloc[0])
-        on_a = (pdf["_tile"] == ta).to_numpy()
-        on_b = (pdf["_tile"] == tb).to_numpy()
-        syms_a, val_a, has_a = _dense(pdf[on_a], day_idx[on_a], n_days)
-        syms_b, val_b, has_b = _dense(pdf[on_b], day_idx[on_b], n_days)
-        shared = has_a.T @ has_b
-        if ta == tb:
-            a, b = np.triu_indices(len(syms_a))
-        else:
-            a, b = (x.ravel() for x in np.indices((len(syms_a), len(syms_b))))
-        keep = shared[a, b] > 0
-        a, b = a[keep], b[keep]
-        out = {c: np.repeat(pdf[c].iloc[0], len(a)) for c in pool}
-        out.update(
-            symbol_a=syms_a[a],
-            symbol_b=syms_b[b],
-            n=shared[a, b].astype(np.int64),
-            sa=(val_a.T @ has_b)[a, b].astype(np.int64),
-            sb=(has_a.T @ val_b)[a, b].astype(np.int64),
-            saa=((val_a * val_a).T @ has_b)[a, b].astype(np.int64),
-            sbb=(has_a.T @ (val_b * val_b))[a, b].astype(np.int64),
-            sab=(val_a.T @ val_b)[a, b].astype(np.int64),
-        )
-        return pd.DataFrame(out, columns=[*pool, "symbol_a", "symbol_b", *PAIR_SUMS])
-
-    return run
-
-
-def pair_sums(
-    returns: DataFrame,
-    pool: Sequence[str] = (),
-    block_days: int = BLOCK_DAYS,
-    tile_symbols: int = TILE_SYMBOLS,
-    index: DataFrame | None = None,
-) -> DataFrame:
-    """Per pool and pair (a <= b), count and sums over their shared return dates.
-
-    ``index`` is the pool's symbol index of :func:`series_index` when the
-    caller has it already; otherwise it is built from ``returns``."""
-    pk = list(pool) if pool else [POOL]
-    base = returns if pool else returns.withColumn(POOL, F.lit(0))
-    index = series_index(base, pk) if index is None else index
-    tiles = index.select(
-        *pk,
-        "symbol",
-        F.floor(F.col("idx") / F.lit(tile_symbols)).cast("int").alias("_tile"),
-        F.ceil(F.col("cnt") / F.lit(tile_symbols)).cast("int").alias("_tiles"),
-    )
-    day = F.datediff(F.col("trade_date"), F.lit("1970-01-01").cast("date"))
-    rows = base.where(F.col("k").isNotNull()).select(
-        *pk, "symbol", "trade_date", "k", F.floor(day / F.lit(block_days)).alias("_block")
-    )
-    rows = rows.join(tiles, [*pk, "symbol"])
-    other = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_other")
-    rows = rows.select("*", other)
-    rows = rows.select(
-        *pk, "symbol", "trade_date", "k", "_block", "_tile",
-        F.least("_tile", "_other").alias("_ta"), F.greatest("_tile", "_other").alias("_tb"),
-    )
-    pool_fields = [rows.schema[c] for c in pk]
-    partial = rows.groupBy(*pk, "_block", "_ta", "_tb").applyInPandas(_block_gram(pk), _gram_schema(pool_fields))
-    return partial.groupBy(*pk, "symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in PAIR_SUMS])
-
-
-def series_index(returns: DataFrame, pk: list[str]) -> DataFrame:
-    """Distinct symbols per pool with a 0-based index in name order and the
-    pool's size.  Reads only the pool keys and symbols, so the planner prunes
-    the return windows out of this branch."""
-    syms = returns.select(*pk, "symbol").distinct()
-    by_pool = Window.partitionBy(*pk)
-    return syms.withColumn("idx", F.row_number().over(by_pool.orderBy("symbol")) - 1).withColumn(
-        "cnt", F.count(F.lit(1)).over(by_pool)
-    )
+def _dense(series: pd.DataFrame, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Returns by day from ``low`` to below ``high`` and series, 0 where there is none, and where there is one."""
+    val, has = np.zeros((high - low, len(series))), np.zeros((high - low, len(series)))
+    for i, (days, ks) in enumerate(zip(series["days"], series["ks"])):
+        a, b = np.searchsorted(days, (low, high))
+        val[days[a:b] - low, i], has[days[a:b] - low, i] = ks[a:b], 1.0
+    return val, has
+
+
+def _correlations(a: pd.DataFrame, b: pd.DataFrame, block_days: int) -> np.ndarray:
+    """The correlation of every series of ``a`` with every one of ``b``, NaN where there is none."""
+    n, sa, sb, saa, sbb, sab = np.zeros((6, len(a), len(b)))
+    known = [d for d in (*a["days"], *b["days"]) if len(d)]
+    first, last = min((d[0] for d in known), default=0), max((d[-1] for d in known), default=-1)
+    for low in range(first, last + 1, block_days):
+        val_a, has_a = _dense(a, low, low + block_days)
+        val_b, has_b = (val_a, has_a) if b is a else _dense(b, low, low + block_days)
+        n += has_a.T @ has_b
+        sa += val_a.T @ has_b
+        sb += has_a.T @ val_b
+        saa += (val_a * val_a).T @ has_b
+        sbb += has_a.T @ (val_b * val_b)
+        sab += val_a.T @ val_b
+    va, vb = n * saa - sa * sa, n * sbb - sb * sb
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = (n * sab - sa * sb) / np.sqrt(va) / np.sqrt(vb)
+    return np.where((n >= 2) & (va > 0) & (vb > 0), np.clip(ratio, -1.0, 1.0), np.nan)
 
 
 def return_correlation(
@@ -134,35 +61,44 @@ def return_correlation(
     pool (diagonal included) over the dates where both have a return.
 
     Every symbol with at least one bar takes part.  NULL under two shared dates
-    or when either side is constant on them.  Unrounded.  The pair sums are
-    formed once for a <= b and mirrored by an ``explode``, and one symbol
-    index serves both the tiles and the grid of all ordered pairs.
+    or when either side is constant on them.  Unrounded.
     """
     pk = list(pool) if pool else [POOL]
     base = returns if pool else returns.withColumn(POOL, F.lit(0))
-    idx = series_index(base, pk)
-    sums = pair_sums(base, pk, block_days, tile_symbols, index=idx)
-    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
-    cov = n * F.col("sab") - sa * sb
-    va = n * F.col("saa") - sa * sa
-    vb = n * F.col("sbb") - sb * sb
-    usable = (n >= 2) & (va > 0) & (vb > 0)
-    ratio = cov.cast("double") / F.sqrt(va.cast("double")) / F.sqrt(vb.cast("double"))
-    # Clamp rounding noise into [-1, 1]; greatest/least skip NULLs, so the
-    # clamp goes inside the condition.
-    corr = F.when(usable, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
-    a, b = F.col("symbol_a"), F.col("symbol_b")
-    both = F.when(a == b, F.array(F.struct(a.alias("x"), b.alias("y")))).otherwise(
-        F.array(F.struct(a.alias("x"), b.alias("y")), F.struct(b.alias("x"), a.alias("y")))
+    # A symbol without any return has a series too, an empty one.
+    day = F.when(F.col("k").isNotNull(), F.struct(F.unix_date("trade_date").alias("day"), "k"))
+    series = base.groupBy(*pk, "symbol").agg(F.sort_array(F.collect_list(day)).alias("series"))
+    by_pool = Window.partitionBy(*pk)
+    # Only names are numbered, so that no task has all series of a pool.
+    names = base.select(*pk, "symbol").distinct().select(
+        *pk, "symbol", (F.row_number().over(by_pool.orderBy("symbol")) - 1).alias("_idx"), F.count(F.lit(1)).over(by_pool).alias("_cnt")
+    )
+    tile = lambda n: F.floor(n / F.lit(tile_symbols)).cast("int")
+    tiled = series.join(names, [*pk, "symbol"]).select(
+        *pk, "symbol", F.col("series.day").alias("days"), F.col("series.k").alias("ks"), tile(F.col("_idx")).alias("_tile"),
+        F.explode(F.sequence(F.lit(0), tile(F.col("_cnt") - 1))).alias("_other"),
     )
-    values = sums.select(*pk, F.explode(both).alias("p"), corr.alias("correlation")).select(
-        *pk, F.col("p.x").alias("symbol_a"), F.col("p.y").alias("symbol_b"), "correlation"
+    meeting = tiled.select("*", F.least("_tile", "_other").alias("_ta"), F.greatest("_tile", "_other").alias("_tb"))
+
+    def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("symbol")
+        ta, tb = pdf["_ta"].iloc[0], pdf["_tb"].iloc[0]
+        a = pdf[pdf["_tile"] == ta]
+        b = a if ta == tb else pdf[pdf["_tile"] == tb]
+        found = _correlations(a, b, block_days)
+        x, y = np.repeat(a["symbol"].to_numpy(), len(b)), np.tile(b["symbol"].to_numpy(), len(a))
+        found = found.ravel()
+        if ta != tb:
+            x, y, found = np.concatenate([x, y]), np.concatenate([y, x]), np.concatenate([found, found])
+        out = {c: np.repeat(pdf[c].iloc[0], len(x)) for c in pk}
+        return pd.DataFrame({**out, "symbol_a": x, "symbol_b": y, "correlation": found})
+
+    schema = T.StructType(
+        [*(base.schema[c] for c in pk), T.StructField("symbol_a", T.StringType()), T.StructField("symbol_b", T.StringType()), T.StructField("correlation", T.DoubleType())]
     )
-    left = idx.select(*pk, F.col("symbol").alias("symbol_a"), F.explode(F.sequence(F.lit(0), F.col("cnt") - 1)).alias("j"))
-    right = idx.select(*pk, F.col("symbol").alias("symbol_b"), F.col("idx").alias("j"))
-    pairs = left.join(right, [*pk, "j"]).drop("j")
-    out = pairs.join(values, [*pk, "symbol_a", "symbol_b"], "left")
-    return out.select(*(list(pool)), "symbol_a", "symbol_b", "correlation")
+    found = meeting.groupBy(*pk, "_ta", "_tb").applyInPandas(correlate, schema)
+    # What has no correlation is NULL, not NaN.
+    return found.select(*pool, "symbol_a", "symbol_b", F.nanvl("correlation", F.lit(None).cast("double")).alias("correlation"))
 
 
 def _by_symbol(symbol: str, value: str, symbols: Sequence[str] | None, name: str) -> list[Column]:

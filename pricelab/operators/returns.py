@@ -31,14 +31,15 @@ def running_window(keys: Sequence[str] = SYMBOL) -> WindowSpec:
     return series_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+def with_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL, previous: Column | None = None) -> DataFrame:
     """Add ``k`` (return in whole hundredths) and ``daily_return``.
 
     NULL on a series' first bar and wherever this or the previous close is NULL
     or 0; the ratio is only formed when both are usable, so ANSI division
-    never fails.
+    never fails.  ``previous`` is the previous close where the bars have it
+    already: then nothing is sorted or moved.
     """
-    prev = F.lag("close").over(series_window(keys))
+    prev = F.lag("close").over(series_window(keys)) if previous is None else previous
     close = F.col("close")
     usable = (close != 0) & (prev != 0)
     log_ratio = F.when(usable, F.log(close / prev))
@@ -46,17 +47,17 @@ def with_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     return bars.withColumn("k", k).withColumn("daily_return", F.col("k") / F.lit(100.0))
 
 
-def with_exact_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+def with_exact_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL, previous: Column | None = None) -> DataFrame:
     """Add the unrounded ``simple_return`` (close / previous close - 1) and
     ``log_return`` of each bar.
 
     Both are NULL on a series' first bar and wherever this or the previous
-    close is not a positive, finite number.
+    close is not a positive, finite number.  ``previous`` as in :func:`with_returns`.
     """
     sound = lambda c: (c > 0) & (c < float("inf"))
     close, prev = F.col("close"), F.col("_prev")
     ratio = F.when(sound(close) & sound(prev), close / prev)
-    rows = bars.withColumn("_prev", F.lag("close").over(series_window(keys)))
+    rows = bars.withColumn("_prev", F.lag("close").over(series_window(keys)) if previous is None else previous)
     return rows.withColumns({"simple_return": ratio - 1, "log_return": F.log(ratio)}).drop("_prev")
 
 

@@ -82,6 +82,11 @@ def rows_in_requests(
     Open-ended requests run to ``last_year`` (default: the latest year in
     ``rows``; callers pass it from the stored table to avoid computing
     ``rows`` twice)."""
+    return _matched(requests, rows, last_year, share_requests).drop("start_date")
+
+
+def _matched(requests: DataFrame, rows: DataFrame, last_year: int | None, share_requests: int = SHARE_REQUESTS) -> DataFrame:
+    """As :func:`rows_in_requests`, with each request's ``start_date``."""
     if last_year is None:
         last_year = last_stored_year(rows)
     first_y = F.year("start_date")
@@ -105,14 +110,33 @@ def rows_in_requests(
     in_range = (F.col("trade_date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("trade_date") <= F.col("end_date"))
     )
-    return joined.where(in_range).drop("_year", "_share", "start_date", "end_date")
+    return joined.where(in_range).drop("_year", "_share", "end_date")
+
+
+def _bars_of(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    wanted = requests.select("symbol").distinct()
+    return finite_closes(dedup_bars(prices.join(wanted, "symbol", "left_semi")))
 
 
 def request_bars(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Deduplicated bars of each request's symbols within its range."""
-    wanted = requests.select("symbol").distinct()
-    bars = finite_closes(dedup_bars(prices.join(wanted, "symbol", "left_semi")))
-    return rows_in_requests(requests, bars, last_stored_year(prices))
+    return rows_in_requests(requests, _bars_of(requests, prices), last_stored_year(prices))
+
+
+def request_closes(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """``list_id, symbol, trade_date, close`` of each request's bars and
+    ``previous_close``, that of the bar before, NULL on a series' first bar.
+
+    The bar before is looked up once for each symbol, not for each request that
+    names it: only whether it lies in the range depends on the request.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = _bars_of(requests, prices).select(
+        "symbol", "trade_date", "close", F.lag("close").over(by_date).alias("_close_before"), F.lag("trade_date").over(by_date).alias("_day_before")
+    )
+    found = _matched(requests, closes, last_stored_year(prices))
+    previous = F.when(F.col("_day_before") >= F.col("start_date"), F.col("_close_before"))
+    return found.select("list_id", "symbol", "trade_date", "close", previous.alias("previous_close"))
 
 
 def request_volume_rows(requests: DataFrame, prices: DataFrame) -> DataFrame:

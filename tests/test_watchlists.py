@@ -94,3 +94,10 @@ def test_volume_intervals_are_those_of_each_range_alone(spark):
     assert got.keys() == want.keys() and len(got) > 20
     for key, values in want.items():
         assert got[key] == pytest.approx(values, rel=1e-12, nan_ok=True)
+
+
+def test_previous_closes_stay_within_each_range(spark, sf_small):
+    prices, requests = jobs._prices(spark, sf_small), jobs._requests(spark, sf_small)
+    closes = wl.request_closes(requests, prices)
+    want = wl.request_bars(requests, prices).withColumn("previous_close", F.lag("close").over(ret.series_window(wl.REQUEST)))
+    assert closes.count() > 0 and closes.exceptAll(want.select(closes.columns)).count() == want.select(closes.columns).exceptAll(closes).count() == 0

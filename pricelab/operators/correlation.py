@@ -12,6 +12,7 @@ Returns are whole hundredths, so every sum is an exact integer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,8 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelab.operators.returns import SYMBOL
+
 BLOCK_DAYS = 256
 TILE_SYMBOLS = 512
+#: Cells of the whole matrix that a task gathers, on average.
+TASK_CELLS = 500_000
 POOL = "_pool"
 
 
@@ -55,13 +60,22 @@ def _correlations(a: pd.DataFrame, b: pd.DataFrame, block_days: int) -> np.ndarr
 
 
 def return_correlation(
-    returns: DataFrame, pool: Sequence[str] = (), block_days: int = BLOCK_DAYS, tile_symbols: int = TILE_SYMBOLS
+    returns: DataFrame,
+    pool: Sequence[str] = (),
+    block_days: int = BLOCK_DAYS,
+    tile_symbols: int = TILE_SYMBOLS,
+    symbol_count: int | None = None,
+    keys: Sequence[str] = SYMBOL,
 ) -> DataFrame:
     """Pearson correlation of returns for every ordered pair of symbols of a
     pool (diagonal included) over the dates where both have a return.
 
     Every symbol with at least one bar takes part.  NULL under two shared dates
     or when either side is constant on them.  Unrounded.
+
+    With ``symbol_count``, the number of symbols of a single pool, there are as
+    many tasks as pairs of tiles, so that no task sorts the series of many.
+    ``keys`` are those of a series, as the rows are partitioned by.
     """
     pk = list(pool) if pool else [POOL]
     base = returns if pool else returns.withColumn(POOL, F.lit(0))
@@ -83,6 +97,10 @@ def return_correlation(
     def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("symbol")
         ta, tb = pdf["_ta"].iloc[0], pdf["_tb"].iloc[0]
+    if symbol_count is not None:
+        tiles = max(1, math.ceil(symbol_count / tile_symbols))
+        meeting = meeting.repartition(tiles * (tiles + 1) // 2, *pk, "_ta", "_tb")
+
         a = pdf[pdf["_tile"] == ta]
         b = a if ta == tb else pdf[pdf["_tile"] == tb]
         found = _correlations(a, b, block_days)
@@ -116,9 +134,19 @@ def returns_wide(returns: DataFrame, symbols: Sequence[str] | None = None) -> Da
     return valid.groupBy("trade_date").agg(*_by_symbol("symbol", "daily_return", symbols, "returns")).orderBy("trade_date")
 
 
-def correlation_matrix(correlations: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+def correlation_matrix(
+    correlations: DataFrame, symbols: Sequence[str] | None = None, symbol_count: int | None = None
+) -> DataFrame:
     """The pairwise correlations as a square table in name order: a row per
     symbol, and a column per symbol of ``symbols``, or a map ``correlations`` from
-    symbol to correlation when no symbols are named."""
+    symbol to correlation when no symbols are named.
+
+    The matrix grows with the square of the symbols.  With ``symbol_count``, their
+    number, so do the tasks, and each holds about ``TASK_CELLS`` cells."""
     cells = _by_symbol("symbol_b", "correlation", symbols, "correlations")
-    return correlations.groupBy(F.col("symbol_a").alias("symbol")).agg(*cells).orderBy("symbol")
+    rows = correlations.withColumnRenamed("symbol_a", "symbol")
+    if symbol_count is None:
+        return rows.groupBy("symbol").agg(*cells).orderBy("symbol")
+    tasks = max(1, math.ceil(symbol_count**2 / TASK_CELLS))
+    matrix = rows.repartition(tasks, "symbol").groupBy("symbol").agg(*cells)
+    return matrix.repartitionByRange(tasks, "symbol").sortWithinPartitions("symbol")

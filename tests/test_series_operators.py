@@ -217,6 +217,23 @@ def test_wide_layouts(returns, returns_pd):
     assert np.allclose([[np.nan if r.correlations[s] is None else r.correlations[s] for s in syms] for r in rows], m, equal_nan=True)
 
 
+def test_a_larger_matrix_has_more_tasks_not_larger_ones(returns, monkeypatch):
+    want = corr.correlation_matrix(corr.return_correlation(returns)).collect()
+    monkeypatch.setattr(corr, "TASK_CELLS", 1)
+    pairs = corr.return_correlation(returns, tile_symbols=1, symbol_count=len(want))
+    matrix = corr.correlation_matrix(pairs, symbol_count=len(want))
+    assert matrix.collect() == want and len(want) > 1
+    text = matrix._jdf.queryExecution().toString()
+    assert f", {len(want) ** 2}), REPARTITION_BY_NUM" in text
+    assert f", {len(want) * (len(want) + 1) // 2}), REPARTITION_BY_NUM" in text
+
+
+def test_quantiles_count_equal_returns_first(returns):
+    """A group's rows then need no object of their own, however many groups there are."""
+    plan = dist.return_quantiles(returns)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[symbol" in plan and plan.count("partial_count(1)") == 1
+
+
 def test_annual_figures_worked_by_hand(spark):
     """Returns of 1, 3 and 2 hundredths: mean 0.02, sample deviation 0.01."""
     returns = spark.createDataFrame([("AAA", k) for k in (None, 1, 3, 2)], "symbol string, k bigint")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bars of fetches that a task compares, on average.
+TASK_BARS = 250_000
+
 
 def price_gaps(prices: DataFrame) -> DataFrame:
     """Each run of market days on which a listed symbol has no usable close.
@@ -38,22 +43,27 @@ def price_gaps(prices: DataFrame) -> DataFrame:
     )
 
 
-def fetch_scale_audit(bars: DataFrame) -> DataFrame:
+def fetch_scale_audit(bars: DataFrame, bar_count: int | None = None) -> DataFrame:
     """Per fetch and symbol, how its closes compare with those that came first
     for the same days.
 
     ``bars`` are cleaned (see ``clean_raw_bars_rows``); rows with the same
     ``payload_seq`` and ``pos`` are copies.  A fetch is ``rescaled`` if more than
     half of the closes that can be compared differ.
+
+    The tasks grow in number with the bars, not in size.  ``bar_count`` is about how
+    many bars there are, where that is known; otherwise they are counted.
     """
+    tasks = max(1, math.ceil((bars.count() if bar_count is None else bar_count) / TASK_BARS))
     # Copies share their day, so one shuffle by day serves to drop them and to find each day's first bar.
-    bars = bars.select("payload_seq", "pos", "symbol", "trade_date", "close").repartition("trade_date", "symbol").distinct()
+    bars = bars.select("payload_seq", "pos", "symbol", "trade_date", "close").repartition(tasks, "trade_date", "symbol").distinct()
     arrival = Window.partitionBy("trade_date", "symbol").orderBy("payload_seq", "pos")
     rows = bars.select("*", F.row_number().over(arrival).alias("place"), F.first("close").over(arrival).alias("first_close"))
     sound = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
     ratio = F.when((F.col("place") > 1) & sound("close") & sound("first_close"), F.col("close") / F.col("first_close"))
     rows = rows.select("payload_seq", "symbol", ratio.alias("ratio"), (F.col("close") != F.col("first_close")).alias("differs"))
-    found = rows.groupBy("payload_seq", "symbol").agg(
+    # The bars of a fetch lie on different days: combining them before they meet would only take memory.
+    found = rows.repartition(tasks, "payload_seq", "symbol").groupBy("payload_seq", "symbol").agg(
         F.count(F.lit(1)).alias("bars"),
         F.count("ratio").alias("compared"),
         F.count_if(F.col("ratio").isNotNull() & F.col("differs")).alias("differing"),

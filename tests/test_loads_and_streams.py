@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from frames import frames_differ
+from pricelab.operators import coverage
 from pricelab.operators import volume as vlm
 from pricelab.schema import PAYLOAD_SCHEMA, PRICE_SCHEMA, RAW_BAR_SCHEMA
 from pricelab.sources import loading
@@ -200,6 +201,25 @@ def test_stream_load_raw_bars_first_arrival_across_restarts(spark, scratch):
     assert frames_differ(got.toPandas(), batch.select(*got.columns).toPandas()) is None
 
 
+def test_years_of_a_decade_share_one_state(spark, scratch):
+    rows = [(1, y, "AAA", f"{y}-03-02", 1.0, 1.0, 1.0, float(y), 1) for y in range(2018, 2025)]
+    spark.createDataFrame(rows + rows[:3], RAW_BAR_SCHEMA).write.parquet(f"{scratch}/landing")
+    bars = spark.readStream.schema(RAW_BAR_SCHEMA).parquet(f"{scratch}/landing")
+    query = sinks.start_append(loads.load_raw_bars_stream(bars), f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    assert max(states) == 2 and spark.read.parquet(f"{scratch}/out").count() == len(rows)
+
+
+def test_fetches_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    bars = loading.clean_raw_bars_rows(spark.createDataFrame(RAW, RAW_BAR_SCHEMA))
+    want = coverage.fetch_scale_audit(bars)
+    monkeypatch.setattr(coverage, "TASK_BARS", 1)
+    got = coverage.fetch_scale_audit(bars, 37)
+    assert got.rdd.getNumPartitions() == 37
+    assert frames_differ(got.toPandas(), want.toPandas()) is None
+
+
 def test_bootstrap_interval(spark):
     rng = np.random.default_rng(3)
     rows = [(dt.date(2023, 1, 1) + dt.timedelta(days=i), "AAA", 1.0, 1.0, 1.0, 1.0, int(v))

@@ -65,23 +65,28 @@ def return_stats(returns: DataFrame, keys: Sequence[str] = SYMBOL, requested: Da
     return requested.join(stats, list(keys), "left")
 
 
-def quantile_aggregate(value: str, quantiles=QUANTILES) -> Column:
+def quantile_aggregate(value: str, quantiles=QUANTILES, times: str | None = None) -> Column:
     """Exact quantiles of ``value`` as one aggregate, linearly interpolated
     between the order statistics at ``floor(h)`` and ``ceil(h)``,
-    h = (n - 1) q, NULLs ignored.
+    h = (n - 1) q, NULLs ignored.  ``times`` names a column that says how often a row counts.
 
     Spark's ``percentile`` keeps a count per distinct value and merges
     partial counts map-side, so no group's rows are sorted or held together;
     returns in whole hundredths have a few hundred distinct values per
     series, however long it is.
     """
-    return F.percentile(F.col(value), F.array(*[F.lit(float(q)) for q in quantiles]))
+    frequency = F.lit(1) if times is None else F.col(times)
+    return F.percentile(F.col(value), F.array(*[F.lit(float(q)) for q in quantiles]), frequency)
 
 
 def exact_quantiles(values: DataFrame, value: str, keys: Sequence[str], quantiles=QUANTILES) -> DataFrame:
     """``keys, _q0, _q1, ...``: exact quantiles of ``value`` per group with at
-    least one non-NULL value (see :func:`quantile_aggregate`)."""
-    agg = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(quantile_aggregate(value, quantiles).alias("_q"))
+    least one non-NULL value (see :func:`quantile_aggregate`).
+
+    Equal values are counted first: that needs no object for each group, so any
+    number of groups fits a task, and few rows are left to shuffle."""
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_times"))
+    agg = counts.groupBy(*keys).agg(quantile_aggregate(value, quantiles, "_times").alias("_q"))
     return agg.select(*keys, *[F.col("_q")[i].alias(f"_q{i}") for i in range(len(quantiles))])
 
 

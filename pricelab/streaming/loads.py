@@ -4,9 +4,10 @@ the whole stream.
 A bar is loaded the first time its (trade_date, symbol) arrives; later bars
 for that key are dropped, in the same micro-batch (the lowest payload_seq,
 then pos, wins) or in any later one.  The keys already loaded are the state
-of a stateful operator grouped by (symbol, year): a heavily traded symbol is
-spread over one group per year, and each group remembers at most one year of
-trading days, so no group grows with the length of the history.
+of a stateful operator grouped by symbol and decade: a group remembers at most
+ten years of trading days, so none grows with the length of the history, and a
+micro-batch with long histories calls for few groups, each of which costs time
+however few its bars.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _load_new_days(columns: list[str]):
     def run(key, batches, state: GroupState):
         loaded = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
         # The first arrival per day, folded in one Arrow batch at a time so a
-        # key holds at most one row per day of its year.
+        # key holds at most one row per day of its decade.
         pdf = None
         for part in batches:
             pdf = part if pdf is None else pd.concat([pdf, part], ignore_index=True)
@@ -71,10 +72,10 @@ def first_arrivals(bars: DataFrame) -> DataFrame:
     reduced to the first arrival of each (trade_date, symbol) over the whole
     stream.  Output mode append: a loaded bar is never revised."""
     keyed = bars.withColumn("day", F.datediff(F.col("trade_date"), F.lit(_EPOCH).cast("date"))).withColumn(
-        "year", F.year("trade_date")
+        "decade", F.floor(F.year("trade_date") / F.lit(10)).cast("int")
     )
     combined = keyed.mapInPandas(_first_per_day(), keyed.schema)
-    return combined.groupBy("symbol", "year").applyInPandasWithState(
+    return combined.groupBy("symbol", "decade").applyInPandasWithState(
         _load_new_days(list(PRICE_COLUMNS)), _OUT, LOADED_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

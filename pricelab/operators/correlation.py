@@ -81,26 +81,29 @@ def return_correlation(
     base = returns if pool else returns.withColumn(POOL, F.lit(0))
     # A symbol without any return has a series too, an empty one.
     day = F.when(F.col("k").isNotNull(), F.struct(F.unix_date("trade_date").alias("day"), "k"))
-    series = base.groupBy(*pk, "symbol").agg(F.sort_array(F.collect_list(day)).alias("series"))
+    series = base.groupBy(*dict.fromkeys([*pk, *keys])).agg(F.sort_array(F.collect_list(day)).alias("series"))
     by_pool = Window.partitionBy(*pk)
-    # Only names are numbered, so that no task has all series of a pool.
-    names = base.select(*pk, "symbol").distinct().select(
-        *pk, "symbol", (F.row_number().over(by_pool.orderBy("symbol")) - 1).alias("_idx"), F.count(F.lit(1)).over(by_pool).alias("_cnt")
-    )
+    place = [(F.row_number().over(by_pool.orderBy("symbol")) - 1).alias("_idx"), F.count(F.lit(1)).over(by_pool).alias("_cnt")]
+    if pool:
+        # Numbering the series themselves finds the rows of all pools once, not twice.
+        numbered = series.select(*pk, "symbol", "series", *place)
+    else:
+        # Only names are numbered, so that no task has all series.
+        numbered = series.join(base.select(*pk, "symbol").distinct().select(*pk, "symbol", *place), [*pk, "symbol"])
     tile = lambda n: F.floor(n / F.lit(tile_symbols)).cast("int")
-    tiled = series.join(names, [*pk, "symbol"]).select(
+    tiled = numbered.select(
         *pk, "symbol", F.col("series.day").alias("days"), F.col("series.k").alias("ks"), tile(F.col("_idx")).alias("_tile"),
         F.explode(F.sequence(F.lit(0), tile(F.col("_cnt") - 1))).alias("_other"),
     )
     meeting = tiled.select("*", F.least("_tile", "_other").alias("_ta"), F.greatest("_tile", "_other").alias("_tb"))
 
-    def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("symbol")
-        ta, tb = pdf["_ta"].iloc[0], pdf["_tb"].iloc[0]
     if symbol_count is not None:
         tiles = max(1, math.ceil(symbol_count / tile_symbols))
         meeting = meeting.repartition(tiles * (tiles + 1) // 2, *pk, "_ta", "_tb")
 
+    def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("symbol")
+        ta, tb = pdf["_ta"].iloc[0], pdf["_tb"].iloc[0]
         a = pdf[pdf["_tile"] == ta]
         b = a if ta == tb else pdf[pdf["_tile"] == tb]
         found = _correlations(a, b, block_days)

@@ -3,10 +3,11 @@
 A request's series is keyed by ``(list_id, symbol)``, so the same operators
 that serve single analyses run for all requests at once, and two requests
 naming one symbol are independent series.  Requests reach the bars by an
-equi-join on (symbol, year, share) followed by the range test.  The requests
+equi-join on (symbol, share) followed by the range test.  The requests
 that name one symbol are dealt into shares of about :data:`SHARE_REQUESTS`, and
 the symbol's bars are repeated once per share, so that no task makes all
-rows of a popular symbol.
+rows of a popular symbol.  A request's series lies in one share: operators keyed
+by :data:`SERIES` work where the join has put the rows, without moving them again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pricelab.operators.selection import dedup_bars, finite_closes
 from pricelab.operators.volatility import MIN_RANGE_DAYS
 
 REQUEST = ("list_id", "symbol")
+#: The same series, with the share that tells Spark where they lie.
+SERIES = (*REQUEST, "share")
 #: Requests naming one symbol that a join partition serves, on average.
 SHARE_REQUESTS = 256
 
@@ -67,50 +70,25 @@ def accepted_snapshot_requests(requests: DataFrame, min_days: int = MIN_RANGE_DA
     return requests.where(F.col("end_date").isNull() | (span >= min_days))
 
 
-def last_stored_year(prices: DataFrame) -> int | None:
-    """The year of the latest stored date: one small job that reads only the
-    date column."""
-    return prices.select(F.max(F.year("trade_date"))).scalar()
-
-
-def rows_in_requests(
-    requests: DataFrame, rows: DataFrame, last_year: int | None = None, share_requests: int = SHARE_REQUESTS
-) -> DataFrame:
+def rows_in_requests(requests: DataFrame, rows: DataFrame, share_requests: int = SHARE_REQUESTS) -> DataFrame:
     """Each row of ``rows`` (``trade_date, symbol, ...``) once per request that
-    names its symbol and covers its date, with ``list_id`` added.
+    names its symbol and covers its date, with ``list_id`` added."""
+    return _matched(requests, rows, share_requests).drop("start_date", "share")
 
-    Open-ended requests run to ``last_year`` (default: the latest year in
-    ``rows``; callers pass it from the stored table to avoid computing
-    ``rows`` twice)."""
-    return _matched(requests, rows, last_year, share_requests).drop("start_date")
 
-
-def _matched(requests: DataFrame, rows: DataFrame, last_year: int | None, share_requests: int = SHARE_REQUESTS) -> DataFrame:
-    """As :func:`rows_in_requests`, with each request's ``start_date``."""
-    if last_year is None:
-        last_year = last_stored_year(rows)
-    first_y = F.year("start_date")
-    last_y = F.least(F.coalesce(F.year("end_date"), last_year), last_year)
-    years = F.when(first_y <= last_y, F.sequence(first_y, last_y)).otherwise(F.array().cast("array<int>"))
+def _matched(requests: DataFrame, rows: DataFrame, share_requests: int = SHARE_REQUESTS) -> DataFrame:
+    """As :func:`rows_in_requests`, with each request's ``start_date`` and ``share``."""
     shares = requests.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / F.lit(share_requests)).alias("_shares"))
     req = requests.join(shares, "symbol").select(
-        "list_id",
-        "symbol",
-        "start_date",
-        "end_date",
-        F.pmod(F.xxhash64("list_id"), F.col("_shares")).alias("_share"),
-        F.explode(years).alias("_year"),
+        "list_id", "symbol", "start_date", "end_date", F.pmod(F.xxhash64("list_id"), F.col("_shares")).alias("share")
     )
     keyed = rows.join(shares, "symbol").select(
-        *rows.columns,
-        F.year("trade_date").alias("_year"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_shares") - 1)).alias("_share"),
+        *rows.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_shares") - 1)).alias("share")
     )
-    joined = keyed.join(req, ["symbol", "_year", "_share"])
     in_range = (F.col("trade_date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("trade_date") <= F.col("end_date"))
     )
-    return joined.where(in_range).drop("_year", "_share", "end_date")
+    return keyed.join(req, ["symbol", "share"]).where(in_range).drop("end_date")
 
 
 def _bars_of(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -119,12 +97,12 @@ def _bars_of(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def request_bars(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Deduplicated bars of each request's symbols within its range."""
-    return rows_in_requests(requests, _bars_of(requests, prices), last_stored_year(prices))
+    """Deduplicated bars of each request's symbols within its range, with their ``share``."""
+    return _matched(requests, _bars_of(requests, prices)).drop("start_date")
 
 
 def request_closes(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """``list_id, symbol, trade_date, close`` of each request's bars and
+    """``list_id, symbol, share, trade_date, close`` of each request's bars and
     ``previous_close``, that of the bar before, NULL on a series' first bar.
 
     The bar before is looked up once for each symbol, not for each request that
@@ -134,9 +112,9 @@ def request_closes(requests: DataFrame, prices: DataFrame) -> DataFrame:
     closes = _bars_of(requests, prices).select(
         "symbol", "trade_date", "close", F.lag("close").over(by_date).alias("_close_before"), F.lag("trade_date").over(by_date).alias("_day_before")
     )
-    found = _matched(requests, closes, last_stored_year(prices))
+    found = _matched(requests, closes)
     previous = F.when(F.col("_day_before") >= F.col("start_date"), F.col("_close_before"))
-    return found.select("list_id", "symbol", "trade_date", "close", previous.alias("previous_close"))
+    return found.select(*SERIES, "trade_date", "close", previous.alias("previous_close"))
 
 
 def request_volume_rows(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -148,7 +126,7 @@ def request_volume_rows(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("trade_date", "symbol")
         .agg(F.sum("volume").alias("volume"))
     )
-    return rows_in_requests(requests, daily, last_stored_year(prices))
+    return rows_in_requests(requests, daily)
 
 
 def stale_requests(requests: DataFrame, changed: DataFrame) -> DataFrame:

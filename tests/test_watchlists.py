@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricelab.operators import distribution as dist
 from pricelab.operators import returns as ret
 from pricelab.operators import volume as vlm
-from pricelab.plans import jobs
+from pricelab.plans import jobs, risk
 from pricelab.plans import watchlists as wl
 from pricelab.schema import PRICE_SCHEMA, WATCHLIST_SCHEMA
 
@@ -101,3 +101,17 @@ def test_previous_closes_stay_within_each_range(spark, sf_small):
     closes = wl.request_closes(requests, prices)
     want = wl.request_bars(requests, prices).withColumn("previous_close", F.lag("close").over(ret.series_window(wl.REQUEST)))
     assert closes.count() > 0 and closes.exceptAll(want.select(closes.columns)).count() == want.select(closes.columns).exceptAll(closes).count() == 0
+
+
+def test_series_of_requests_stay_where_the_join_puts_them(spark):
+    """Windows and aggregates of a request's series add no shuffle to those of the join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bars = wl.request_bars(wl.watchlist_requests(spark.createDataFrame(LISTS, WATCHLIST_SCHEMA)), _prices(spark))
+        shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert shuffles(risk.risk_table(bars, wl.SERIES)) == shuffles(bars) > 0
+        returns = ret.with_returns(bars, wl.SERIES)
+        assert shuffles(dist.return_quantiles(returns, wl.SERIES)) == shuffles(bars)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -94,6 +94,8 @@ def ingest_payloads_stream(payloads: DataFrame) -> DataFrame:
 
 
 def quarantine_stream(payloads: DataFrame) -> DataFrame:
-    """The faulty bars of a stream of landed payloads, as audited in batch."""
-    fresh = payloads.dropDuplicates(["payload_seq"])
-    return pl.audit_bars(fresh, deduplicate=False)
+    """The faulty bars of a stream of landed payloads, as audited in batch.
+
+    Copies of a payload have the same faulty bars, so only these are shuffled and
+    remembered, not every payload."""
+    return pl.audit_bars(payloads, deduplicate=False).dropDuplicates(["payload_seq", "pos"])

@@ -211,6 +211,22 @@ def test_years_of_a_decade_share_one_state(spark, scratch):
     assert max(states) == 2 and spark.read.parquet(f"{scratch}/out").count() == len(rows)
 
 
+def test_quarantine_remembers_faulty_bars_only(spark, scratch):
+    # Made up for the test: a payload with one faulty bar of two, delivered again after a restart, and sound ones.
+    bar = '{"1. open": "1", "2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"}'
+    body = lambda day: f'{{"Time Series (Daily)": {{"2024-01-02": {bar}, "{day}": {bar}}}}}'
+    at = dt.datetime(2024, 1, 5)
+    chunks = [[(i, "AAA", at, body("2024-02-31" if i == 3 else "2024-01-03")) for i in part] for part in (range(6), (3, 7))]
+    queries = []
+    def start(stream):
+        queries.append(sinks.start_append(loads.quarantine_stream(stream), f"{scratch}/out", f"{scratch}/ck"))
+        return queries[-1]
+    _run_in_chunks(spark, scratch, chunks, PAYLOAD_SCHEMA, start)
+    got = spark.read.parquet(f"{scratch}/out").select("payload_seq", "pos", "issue").collect()
+    assert [tuple(r) for r in got] == [(3, 1, "bad_date")]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for q in queries for p in q.recentProgress) == 1
+
+
 def test_fetches_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     bars = loading.clean_raw_bars_rows(spark.createDataFrame(RAW, RAW_BAR_SCHEMA))
     want = coverage.fetch_scale_audit(bars)

@@ -70,9 +70,12 @@ def _first_per_day():
 def first_arrivals(bars: DataFrame) -> DataFrame:
     """Streaming bars (``payload_seq, pos, trade_date, symbol`` and prices)
     reduced to the first arrival of each (trade_date, symbol) over the whole
-    stream.  Output mode append: a loaded bar is never revised."""
+    stream.  Output mode append: a loaded bar is never revised.
+
+    Checkpoints that remember days by year hold an int in their keys: Spark
+    refuses to go on from them, where it would otherwise load bars again."""
     keyed = bars.withColumn("day", F.datediff(F.col("trade_date"), F.lit(_EPOCH).cast("date"))).withColumn(
-        "decade", F.floor(F.year("trade_date") / F.lit(10)).cast("int")
+        "decade", F.floor(F.year("trade_date") / F.lit(10)).cast("bigint")
     )
     combined = keyed.mapInPandas(_first_per_day(), keyed.schema)
     return combined.groupBy("symbol", "decade").applyInPandasWithState(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import subprocess
+import sys
 import time
 import zlib
 
@@ -37,6 +40,50 @@ def test_tokens_match_tiktoken_and_decode_to_the_text(documents, corpus, rank_fi
             assert token in text[r.starts[i] : r.ends[i]].encode()
 
 
+def test_new_pieces_are_encoded_in_short_texts(rank_file, monkeypatch):
+    import tokenizers
+
+    ranks = tokens.read_ranks(rank_file)
+    real = tokenizers.Tokenizer.from_str(tokens.tokenizer_json(ranks))
+    sizes = np.array([len(t) for t in sorted(ranks, key=ranks.get)])
+    lengths = []
+
+    class Recorded:
+        @staticmethod
+        def from_str(model):
+            return Recorded
+
+        @staticmethod
+        def encode_batch_fast(texts, **options):
+            lengths.extend(map(len, texts))
+            return real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorded)
+    text = " ".join(f"w{i}" for i in range(3 * tokens.JOINED_PIECES))  # made up for the test
+    (ids,) = tokens._encoder("", sizes)([text])
+    assert np.frombuffer(ids, np.int32).tolist() == real.encode(text, add_special_tokens=False).ids
+    assert max(lengths) < len(text) / 2
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="memory is read from /proc")
+def test_memory_of_a_task_is_given_back():
+    """A worker that has held many small objects is small again for its next task."""
+    code = """
+import os, pyarrow as pa
+from pricelab.llm import rows
+used = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+before = used()
+held = [bytes(600 + i % 100) for i in range(200_000)]
+last = held[::1000]  # scattered, so that the heap can't just be cut at its end
+full = used()
+del held
+rows.release_memory()
+print(before, full, used())
+"""
+    before, full, after = map(float, subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.split())
+    assert full - before > 100 and after - before < (full - before) / 4
+
+
 def test_shards_are_a_random_permutation_that_grows_stably(documents, corpus):
     rows = [*corpus, *((200_000 + i, "copy") for i in range(3000)), (None, "no id")]
     got = shards.shuffle(documents(rows), shards=8, bucket_rows=50).select("record.doc_id", "record.text", "shard", "slot").collect()

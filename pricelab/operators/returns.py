@@ -61,14 +61,18 @@ def with_exact_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL, previous:
     return rows.withColumns({"simple_return": ratio - 1, "log_return": F.log(ratio)}).drop("_prev")
 
 
-def with_running(df: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+def with_running(
+    df: DataFrame, keys: Sequence[str] = SYMBOL, highest: Column | None = None, lowest: Column | None = None
+) -> DataFrame:
     """Add ``running_peak``, ``drawdown_pct`` and ``running_min_close``.
 
     The peak starts from 0 and skips NULL closes; the drawdown is 0 at a peak
     and on a NULL close; the running minimum is NULL until the first close.
+    ``highest`` and ``lowest`` are the extreme closes so far where the bars have
+    them already: then nothing is sorted or moved.
     """
     run = running_window(keys)
-    peak = F.greatest(F.max("close").over(run), F.lit(0.0))
+    peak = F.greatest(F.max("close").over(run) if highest is None else highest, F.lit(0.0))
     return (
         df.withColumn("running_peak", peak)
         .withColumn(
@@ -78,7 +82,7 @@ def with_running(df: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
                 round_half_even((F.try_divide(F.col("close"), F.col("running_peak")) - F.lit(1.0)) * F.lit(100.0), 2),
             ).otherwise(F.lit(0.0)),
         )
-        .withColumn("running_min_close", F.min("close").over(run))
+        .withColumn("running_min_close", F.min("close").over(run) if lowest is None else lowest)
     )
 
 

@@ -33,10 +33,19 @@ RISK_COLUMNS = (
 )
 
 
-def risk_table(bars: DataFrame, keys: Sequence[str] = SYMBOL, row_index: bool = True) -> DataFrame:
+def risk_table(bars: DataFrame, keys: Sequence[str] = SYMBOL, row_index: bool = True, known: bool = False) -> DataFrame:
     """Per bar: prices, the daily return, the series' annual figures repeated
     on every row, running peak, drawdown and running minimum close, led by a
-    0-based ``row_index`` within the series."""
+    0-based ``row_index`` within the series.
+
+    ``known`` says that the bars know their series, as those of
+    :func:`pricelab.plans.watchlists.request_bars` with ``running`` do: then nothing is sorted or moved.
+    """
+    lead = [F.col(c) for c in keys if c != "symbol"]
+    if known:
+        returns = with_returns(bars, keys, F.col("previous_close"))
+        df = with_running(returns, keys, F.col("highest_close"), F.col("lowest_close"))
+        return df.select(*lead, *["row_index"] * row_index, *RISK_COLUMNS)
     df = with_running(with_returns(bars, keys), keys)
     whole = Window.partitionBy(*keys)
     k = F.col("k")
@@ -45,7 +54,6 @@ def risk_table(bars: DataFrame, keys: Sequence[str] = SYMBOL, row_index: bool =
         .withColumn("_s1", F.sum(k).over(whole))
         .withColumn("_s2", F.sum(k * k).over(whole))
     )
-    lead = [F.col(c) for c in keys if c != "symbol"]
     if row_index:
         lead.append((F.row_number().over(series_window(keys)) - 1).cast("bigint").alias("row_index"))
     annual = annual_columns(F.col("_n"), F.col("_s1"), F.col("_s2"))

@@ -12,10 +12,11 @@ by :data:`SERIES` work where the join has put the rows, without moving them agai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.symbols import clean_symbol
+from pricelab.operators.returns import annual_columns, running_window, series_window, with_returns
 from pricelab.operators.selection import dedup_bars, finite_closes
 from pricelab.operators.volatility import MIN_RANGE_DAYS
 
@@ -24,6 +25,8 @@ REQUEST = ("list_id", "symbol")
 SERIES = (*REQUEST, "share")
 #: Requests naming one symbol that a join partition serves, on average.
 SHARE_REQUESTS = 256
+#: Bars of a symbol whose running extremes are kept together.
+BLOCK_BARS = 64
 
 
 def watchlist_requests(watchlists: DataFrame) -> DataFrame:
@@ -78,17 +81,30 @@ def rows_in_requests(requests: DataFrame, rows: DataFrame, share_requests: int =
 
 def _matched(requests: DataFrame, rows: DataFrame, share_requests: int = SHARE_REQUESTS) -> DataFrame:
     """As :func:`rows_in_requests`, with each request's ``start_date`` and ``share``."""
+    dealt, shares = _dealt(requests, share_requests)
+    return _in_shares(rows, shares).join(dealt, ["symbol", "share"]).where(_covers("trade_date", "trade_date")).drop("end_date")
+
+
+def _dealt(requests: DataFrame, share_requests: int = SHARE_REQUESTS) -> tuple[DataFrame, DataFrame]:
+    """Each request's symbols and range with their ``share``, and how many shares each symbol has."""
     shares = requests.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / F.lit(share_requests)).alias("_shares"))
-    req = requests.join(shares, "symbol").select(
+    dealt = requests.join(shares, "symbol").select(
         "list_id", "symbol", "start_date", "end_date", F.pmod(F.xxhash64("list_id"), F.col("_shares")).alias("share")
     )
-    keyed = rows.join(shares, "symbol").select(
+    return dealt, shares
+
+
+def _in_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each row once per share of its symbol."""
+    return rows.join(shares, "symbol").select(
         *rows.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_shares") - 1)).alias("share")
     )
-    in_range = (F.col("trade_date") >= F.col("start_date")) & (
-        F.col("end_date").isNull() | (F.col("trade_date") <= F.col("end_date"))
-    )
-    return keyed.join(req, ["symbol", "share"]).where(in_range).drop("end_date")
+
+
+def _covers(first: str | Column, last: str | Column) -> Column:
+    """Whether a request's range meets the days from ``first`` to ``last``."""
+    first, last = (F.col(c) if isinstance(c, str) else c for c in (first, last))
+    return (last >= F.col("start_date")) & (F.col("end_date").isNull() | (first <= F.col("end_date")))
 
 
 def _bars_of(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -96,9 +112,77 @@ def _bars_of(requests: DataFrame, prices: DataFrame) -> DataFrame:
     return finite_closes(dedup_bars(prices.join(wanted, "symbol", "left_semi")))
 
 
-def request_bars(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Deduplicated bars of each request's symbols within its range, with their ``share``."""
-    return _matched(requests, _bars_of(requests, prices)).drop("start_date")
+def request_bars(requests: DataFrame, prices: DataFrame, running: bool = False) -> DataFrame:
+    """Deduplicated bars of each request's symbols within its range, with their ``share``.
+
+    With ``running``, also what :func:`pricelab.plans.risk.risk_table` needs to know of a bar's series: ``row_index``,
+    ``previous_close``, ``highest_close`` and ``lowest_close`` so far, and the
+    annual figures.  No request's bars are sorted for it: a symbol's bars are
+    put in order once, in blocks, and a request only works out where it starts
+    and what the extremes were before each of its blocks.
+    """
+    bars = _bars_of(requests, prices)
+    if not running:
+        return _matched(requests, bars).drop("start_date")
+    dealt, shares = _dealt(requests)
+    placed = _placed(bars)
+    series = _series(dealt, _in_shares(_blocks(placed), shares))
+    found = _in_shares(placed.drop("n", "s1", "s2", "day_before"), shares).join(series, ["symbol", "share"]).where(_covers("trade_date", "trade_date"))
+    index = F.col("place") - F.col("start_place")
+    block = F.col("block") - F.col("start_block")
+    so_far = lambda pick, name: F.when(block == 0, F.get(f"start_{name}", index)).otherwise(pick(F.get(f"block_{name}", block - 1), F.col(name)))
+    return found.select(
+        *SERIES, *[c for c in bars.columns if c != "symbol"], index.cast("bigint").alias("row_index"),
+        F.when(index > 0, F.col("close_before")).alias("previous_close"),
+        so_far(F.greatest, "highest").alias("highest_close"), so_far(F.least, "lowest").alias("lowest_close"),
+        "annual_return", "annual_volatility", "sharpe_ratio",
+    )
+
+
+def _placed(bars: DataFrame) -> DataFrame:
+    """Each symbol's bars with their ``place`` from 0 and their ``block``, the bar
+    before, the sums of all returns so far and the extremes of the block so far."""
+    by_date, run, k = series_window(), running_window(), F.col("k")
+    rows = with_returns(bars).select(
+        *bars.columns, (F.row_number().over(by_date) - 1).alias("place"),
+        F.lag("close").over(by_date).alias("close_before"), F.lag("trade_date").over(by_date).alias("day_before"),
+        F.count(k).over(run).alias("n"), *[F.coalesce(F.sum(x).over(run), F.lit(0)).alias(name) for x, name in ((k, "s1"), (k * k, "s2"))],
+    ).withColumn("block", F.floor(F.col("place") / BLOCK_BARS).cast("int"))
+    in_block = running_window(("symbol", "block"))
+    return rows.withColumns({"highest": F.max("close").over(in_block), "lowest": F.min("close").over(in_block)})
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """One row per symbol and block, with its bars in ``days``."""
+    day = F.struct("trade_date", "close", "place", "n", "s1", "s2", "day_before")
+    return placed.groupBy("symbol", "block").agg(
+        F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"), F.sort_array(F.collect_list(day)).alias("days")
+    )
+
+
+def _series(dealt: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per request and symbol with bars in its range: where it starts, the
+    running extremes of its first block's bars and of its blocks, and its annual figures."""
+    whole = (F.col("first_day") >= F.col("start_date")) & (F.col("end_date").isNull() | (F.col("last_day") <= F.col("end_date")))
+    within = F.filter("days", lambda day: _covers(day["trade_date"], day["trade_date"]))
+    parts = blocks.join(dealt, ["symbol", "share"]).where(_covers("first_day", "last_day"))
+    parts = parts.withColumn("days", F.when(whole, F.col("days")).otherwise(within)).where(F.size("days") > 0)
+    first, last, closes = F.get("days", F.lit(0)), F.element_at("days", -1), F.col("days.close")
+    is_first = first["day_before"].isNull() | (first["day_before"] < F.col("start_date"))
+    start = F.struct("block", first["place"].alias("place"), *[first[c].alias(c) for c in ("n", "s1", "s2")], closes.alias("closes"))
+    request = (*SERIES, "start_date", "end_date")
+    series = parts.select(
+        *request, F.when(is_first, start).alias("start"), F.struct("block", *[last[c].alias(c) for c in ("n", "s1", "s2")]).alias("end"),
+        F.struct("block", F.array_max(closes).alias("highest"), F.array_min(closes).alias("lowest")).alias("part"),
+    ).groupBy(*request).agg(F.max("start").alias("start"), F.max("end").alias("end"), F.sort_array(F.collect_list("part")).alias("parts"))
+    # The return of a series' first bar is not one of its own, so it is left out with all before it.
+    sums = [F.col(f"end.{c}") - F.col(f"start.{c}") for c in ("n", "s1", "s2")]
+    so_far = lambda values, pick: F.transform(values, lambda _, i: pick(F.slice(values, 1, i + 1)))
+    return series.select(
+        *request, F.col("start.block").alias("start_block"), F.col("start.place").alias("start_place"), *annual_columns(*sums),
+        so_far(F.col("start.closes"), F.array_max).alias("start_highest"), so_far(F.col("start.closes"), F.array_min).alias("start_lowest"),
+        so_far(F.col("parts.highest"), F.array_max).alias("block_highest"), so_far(F.col("parts.lowest"), F.array_min).alias("block_lowest"),
+    )
 
 
 def request_closes(requests: DataFrame, prices: DataFrame) -> DataFrame:

@@ -115,3 +115,26 @@ def test_series_of_requests_stay_where_the_join_puts_them(spark):
         assert shuffles(dist.return_quantiles(returns, wl.SERIES)) == shuffles(bars)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("block_bars", [1, 4, 64])
+def test_risk_tables_of_requests_need_no_sorted_bars(spark, monkeypatch, block_bars):
+    """What a bar's series held so far comes out as if each request's bars had been put in order."""
+    monkeypatch.setattr(wl, "BLOCK_BARS", block_bars)
+    rng = random.Random(5)
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(150)]
+    # Made up for the test: missing days, closes without a value or of 0, and ranges that begin and end anywhere.
+    rows = [(day, s, 1.0, 1.0, 1.0, rng.choice([None, 0.0, *[float(rng.randint(1, 99))] * 8]), 100) for s in ("AAA", "BBB") for day in days if rng.random() < 0.8]
+    ranges = [sorted(rng.choices(days, k=2)) for _ in range(40)]
+    lists = [(i, ["AAA", "BBB"], start, end if i % 5 else None, TS) for i, (start, end) in enumerate(ranges)]
+    requests = wl.watchlist_requests(spark.createDataFrame(lists, WATCHLIST_SCHEMA))
+    prices = spark.createDataFrame(rows, PRICE_SCHEMA)
+    want = risk.risk_table(wl.request_bars(requests, prices), wl.SERIES)
+    got = risk.risk_table(wl.request_bars(requests, prices, running=True), wl.SERIES, known=True)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_risk_panel_sorts_nothing_after_its_join(spark, sf_small):
+    plan = jobs.watchlist_risk_panel(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    after = plan[: plan.index("Join")]
+    assert "Sort" not in after and "Window" not in after and "Exchange" not in after

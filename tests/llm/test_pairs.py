@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -189,3 +190,21 @@ def test_only_rows_that_may_be_named_need_a_join(spark):
     assert likely.columns == others.columns == ["doc_id", "text"]
     assert {3, 4, 77, 19_998} <= set(found) and len(found) < 20 and others.count() == 20_000 - len(found)
     assert membership.split(wide, ids.limit(0), "doc_id")[1].count() == 20_000
+
+
+def test_signatures_are_gathered_for_few_documents_at_once(monkeypatch):
+    class Docs:
+        """Keeps the function that would run in tasks."""
+
+        def mapInArrow(self, function, schema):
+            self.collect = function
+            return self
+
+        select = groupBy = applyInArrow = lambda self, *_: self
+
+    docs, sizes, stars = Docs(), [], jaccard._stars
+    jaccard.likely_links(docs, 3, 90, 4, SimpleNamespace(value=np.zeros(1 << (jaccard.BUCKET_BITS - 3), np.uint8)))
+    monkeypatch.setattr(jaccard, "_stars", lambda signature, owner: sizes.append(len(np.unique(owner))) or stars(signature, owner))
+    texts = pa.array([" ".join(f"{i}-{k}" for k in range(40)) for i in range(4000)])  # made up for the test
+    assert list(docs.collect(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])))
+    assert sum(sizes) == 4000 and max(sizes) <= 1024

@@ -113,6 +113,14 @@ def labelled_rows(n=900):
     return rows
 
 
+def test_training_gives_memory_back(spark, documents, monkeypatch):
+    done = []
+    monkeypatch.setattr(toxicity, "fit", lambda labelled, weight: done.append(len(list(labelled))))
+    monkeypatch.setattr(toxicity.rows, "release_memory", lambda: done.append("released"))
+    toxicity.train(documents([(1, "one"), (2, "two")]), spark.createDataFrame([(1, 0), (2, 1)], "doc_id bigint, toxic int"))
+    assert done == [2, "released"]
+
+
 def test_toxic_texts_score_high_on_held_out_documents(spark, documents):
     rows = labelled_rows()
     labels = spark.createDataFrame([(i, y if i % 50 else None, "z") for i, _, y in rows if i % 3], "doc_id bigint, toxic int, text string")

@@ -39,6 +39,26 @@ def test_components_of_nothing(spark):
     assert components.components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_a_round_of_components_has_few_tasks(spark):
+    """Spark's driver keeps account of every task, so a step takes no more shuffles than it needs."""
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    context = spark.sparkContext
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("components", "")
+        components.components(spark.createDataFrame([(0, i) for i in range(1, 200)], "a bigint, b bigint"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    # A star is right from the start: its links are written, and one round changes nothing.
+    assert 0 < sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) <= 180
+
+
 def plain_removal(rows, size=13):
     words = {i: WORD.findall(t or "") for i, t in rows}
     first = {}
